@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from creditflow.policy import DEFAULT_TEMPLATE, ContractTemplate
 
@@ -39,9 +40,9 @@ def _normalizer(form: str):
     return run
 
 
-normalize_nfkd = pandas_udf(_normalizer("NFKD"), "string")
+normalize_nfkd = pandas_udf(_normalizer("NFKD"), StringType())
 normalize_nfkd.__doc__ = "Unicode NFKD of a string column (NULL stays NULL)."
-normalize_nfc = pandas_udf(_normalizer("NFC"), "string")
+normalize_nfc = pandas_udf(_normalizer("NFC"), StringType())
 normalize_nfc.__doc__ = "Unicode NFC of a string column (NULL stays NULL)."
 
 

@@ -73,11 +73,11 @@ class ContractTemplate:
                 "Strony umowy:", f"Pozyczkodawca: {self.lender}", "Pozyczkobiorca: "]
 
     def lines_between(self) -> list[str]:
-        return ["", "", "Warunki kredytu:", f"Kwota kredytu: {self.amount_text}",
+        return ["", "Warunki kredytu:", f"Kwota kredytu: {self.amount_text}",
                 f"Okres kredytowania: {self.term_text}", "Stopa oprocentowania: "]
 
     def lines_after_rate(self) -> list[str]:
-        return ["", "", "Zobowiazania pozyczkobiorcy:", "1. Splacanie raty kredytu terminowo",
+        return ["", "Zobowiazania pozyczkobiorcy:", "1. Splacanie raty kredytu terminowo",
                 "2. Utrzymanie pozytywnej historii kredytowej", "", "Zobowiazania pozyczkodawcy:",
                 "1. Udzielenie kredytu na okreslonych warunkach",
                 "2. Zapewnienie obslugi kredytu i informowania o ewentualnych zmianach",

@@ -1,0 +1,41 @@
+"""Tables maintained by a stream, one version per micro-batch.
+
+Version ``n`` is computed from the newest version before ``n`` and the
+batch, written to a staging folder and renamed into place. A replayed batch
+finds its version already written and leaves the table unchanged, so the
+merge is exactly-once without transactional storage.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from creditflow.sinks import fs
+from creditflow.sinks.files import write_batch
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, keep_versions: int = 2):
+        self.spark = spark
+        self.root = root
+        self.keep_versions = keep_versions
+        self._written: list[int] = []
+
+    def versions(self) -> list[int]:
+        return sorted(int(d.split("=", 1)[1]) for d in fs.child_dirs(self.spark, self.root)
+                      if d.startswith("batch_id="))
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        vs = [v for v in self.versions() if before is None or v < before]
+        return self.spark.read.parquet(f"{self.root}/batch_id={vs[-1]}") if vs else None
+
+    def has(self, version: int) -> bool:
+        return fs.exists(self.spark, f"{self.root}/batch_id={version}")
+
+    def write(self, df: DataFrame, version: int) -> None:
+        if write_batch(df, self.root, version, "parquet"):
+            self._written.append(version)
+            # Drop versions this process wrote earlier, keeping the newest few.
+            for old in self._written[:-self.keep_versions]:
+                fs.delete_own(self.spark, f"{self.root}/batch_id={old}")
+            self._written = self._written[-self.keep_versions:]
