@@ -49,10 +49,10 @@ def backfill_parquet_to_sql(spark: SparkSession, data_dir: str, url: str | None
                             table: str = "Decision") -> DataFrame:
     """Copy the Parquet decision log into the SQL table ``Decision``."""
     url = url or _db(new_job_dir(spark, "backfill"))
-    props = {"createTableColumnTypes": "Outstanding_Debt VARCHAR(48)"}
     rows = stored.backfill_rows(spark, data_dir)
+    # The debt is stored as its exact text: SQL floats cannot hold NaN.
     jdbc.append_rows(rows.withColumn("Outstanding_Debt", F.col("Outstanding_Debt").cast("string")),
-                     url, table, props)
+                     url, table)
     t = jdbc.scan_jdbc(spark, url, table)
     return t.select(F.col("proc_time").cast("timestamp"), "ID",
                     F.col("Outstanding_Debt").cast("float"), "Credit_Mix",
