@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, IntegerType, StringType, StructField, StructType
 
@@ -22,38 +22,43 @@ _PARSE_SCHEMA = StructType(APPLICATION_SCHEMA.fields + [StructField(_CORRUPT, St
 _QUOTED_DEBT = r'"Outstanding_Debt"\s*:\s*"'
 
 
-def decode_application(value: Column) -> Column:
-    """Decode a UTF-8 JSON payload into ``struct<ID, Outstanding_Debt,
-    Credit_Mix, Num_Credit_Card, Interest_Rate, corrupt, malformed>``.
+def with_decoded_application(df: DataFrame, value: str = "value", into: str = "app") -> DataFrame:
+    """Add a struct column ``into`` decoding the UTF-8 JSON payload in
+    ``value``: ``ID, Outstanding_Debt, Credit_Mix, Num_Credit_Card,
+    Interest_Rate, corrupt, malformed``.
 
     Keys match exactly, extra keys are ignored, a missing key or JSON null is
     NULL. Integer fields take only integral JSON numbers that fit 32 bits; a
     quoted number is NULL in any numeric field. ``corrupt`` flags a non-empty
     payload that is not a JSON object (``malformed``) or has a field of the
-    wrong type; NULL and empty payloads are neither.
+    wrong type; NULL and empty payloads are neither. The payload is parsed
+    once into its own column, so the fields never repeat the parse.
     """
-    text = value.cast("string")
-    parsed = F.from_json(text, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    raw_debt = parsed["Outstanding_Debt"]
+    raw = F.col(value)
+    parsed = df.withColumn("_json", F.from_json(
+        raw.cast("string"), _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}))
+    j = F.col("_json")
+    text = raw.cast("string")
+    raw_debt = j["Outstanding_Debt"]
     special_debt = F.isnan(raw_debt) | (F.abs(raw_debt) == F.lit(float("inf")))
     quoted_special = F.coalesce(special_debt & text.rlike(_QUOTED_DEBT), F.lit(False))
-    debt = F.when(quoted_special, F.lit(None).cast("float")).otherwise(raw_debt)
-    empty = value.isNull() | (F.length(value) == 0)
-    bad_field = parsed[_CORRUPT].isNotNull() | quoted_special
-    all_null = (parsed["ID"].isNull() & raw_debt.isNull() & parsed["Credit_Mix"].isNull()
-                & parsed["Num_Credit_Card"].isNull() & parsed["Interest_Rate"].isNull())
+    empty = raw.isNull() | (F.length(raw) == 0)
+    bad_field = j[_CORRUPT].isNotNull() | quoted_special
+    all_null = (j["ID"].isNull() & raw_debt.isNull() & j["Credit_Mix"].isNull()
+                & j["Num_Credit_Card"].isNull() & j["Interest_Rate"].isNull())
     # Only payloads whose parse failed outright are re-checked for being an object.
     malformed = F.when(empty, F.lit(False)).when(
         bad_field & all_null, F.json_object_keys(text).isNull()).otherwise(F.lit(False))
-    return F.struct(
-        parsed["ID"].alias("ID"),
-        debt.alias("Outstanding_Debt"),
-        parsed["Credit_Mix"].alias("Credit_Mix"),
-        parsed["Num_Credit_Card"].alias("Num_Credit_Card"),
-        parsed["Interest_Rate"].alias("Interest_Rate"),
+    decoded = F.struct(
+        j["ID"].alias("ID"),
+        F.when(quoted_special, F.lit(None).cast("float")).otherwise(raw_debt).alias("Outstanding_Debt"),
+        j["Credit_Mix"].alias("Credit_Mix"),
+        j["Num_Credit_Card"].alias("Num_Credit_Card"),
+        j["Interest_Rate"].alias("Interest_Rate"),
         F.when(empty, F.lit(False)).otherwise(bad_field).alias("corrupt"),
         malformed.alias("malformed"),
     )
+    return parsed.withColumn(into, decoded).drop("_json")
 
 
 def encode_application(id_: Column, debt: Column, mix: Column, cards: Column,

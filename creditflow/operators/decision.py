@@ -44,17 +44,33 @@ def leaf(debt: Column, mix: Column, cards: Column, interest: Column,
             .when(high & (interest > F.lit(policy.interest_high_debt_limit)), "L8"))
 
 
+LEAF_CLASS = {"L1": "Poor", "L2": "Good", "L3": "Standard", "L4": "Standard",
+              "L5": "Poor", "L6": "Poor", "L7": "Standard", "L8": "Poor"}
+
+
+def _lookup(table: dict, key: Column) -> Column:
+    """Value for ``key`` in a constant map (NULL for a NULL or unknown key).
+    The map is one folded literal, which keeps generated code small."""
+    pairs = [F.lit(x) for kv in table.items() for x in kv]
+    return F.try_element_at(F.create_map(*pairs), key)
+
+
+def _leaf_reasons(policy: CreditPolicy) -> dict:
+    return {"L1": policy.reason_diversified, "L5": policy.reason_too_many_cards,
+            "L6": policy.reason_interest_for_mix, "L8": policy.reason_interest_for_debt}
+
+
+def _leaf_rates(policy: CreditPolicy) -> dict:
+    return {"L2": policy.rate_good, "L3": policy.rate_standard,
+            "L4": policy.rate_standard, "L7": policy.rate_standard}
+
+
 def leaf_class(lf: Column) -> Column:
-    return (F.when(lf == "L2", "Good")
-            .when(lf.isin("L3", "L4", "L7"), "Standard")
-            .when(lf.isin("L1", "L5", "L6", "L8"), "Poor"))
+    return _lookup(LEAF_CLASS, lf)
 
 
 def leaf_reason(lf: Column, policy: CreditPolicy = DEFAULT_POLICY) -> Column:
-    return (F.when(lf == "L1", policy.reason_diversified)
-            .when(lf == "L5", policy.reason_too_many_cards)
-            .when(lf == "L6", policy.reason_interest_for_mix)
-            .when(lf == "L8", policy.reason_interest_for_debt))
+    return _lookup(_leaf_reasons(policy), lf)
 
 
 def leaf_rate(lf: Column, rate_good: Column, rate_standard: Column) -> Column:
@@ -69,8 +85,7 @@ def score(df: DataFrame, policy: CreditPolicy = DEFAULT_POLICY, debt: str = "Out
     return (df.withColumn("leaf", lf)
             .withColumn("credit_class", leaf_class(F.col("leaf")))
             .withColumn("approved", F.col("credit_class").isin(*APPROVED_CLASSES))
-            .withColumn("offered_rate", leaf_rate(F.col("leaf"), F.lit(policy.rate_good),
-                                                  F.lit(policy.rate_standard)))
+            .withColumn("offered_rate", _lookup(_leaf_rates(policy), F.col("leaf")))
             .withColumn("reason", leaf_reason(F.col("leaf"), policy)))
 
 
@@ -78,10 +93,8 @@ def decision_array(policy: CreditPolicy = DEFAULT_POLICY, lf: str = "leaf") -> C
     """``[class, rate text]`` for approvals, ``[class, refusal text]`` for
     refusals, NULL when undefined. Rates are written as their shortest text."""
     c = F.col(lf)
-    second = (F.when(c == "L2", F.lit(rate_text(policy.rate_good)))
-              .when(c.isin("L3", "L4", "L7"), F.lit(rate_text(policy.rate_standard)))
-              .otherwise(leaf_reason(c, policy)))
-    return F.when(c.isNotNull(), F.array(leaf_class(c), second))
+    second = {**{k: rate_text(v) for k, v in _leaf_rates(policy).items()}, **_leaf_reasons(policy)}
+    return F.when(c.isNotNull(), F.array(leaf_class(c), _lookup(second, c)))
 
 
 def filter_approved(df: DataFrame, class_col: str = "credit_class") -> DataFrame:
@@ -114,20 +127,14 @@ def custom_scorer(df: DataFrame, fn: Callable[..., list],
             .drop("_scored"))
 
 
-LEAF_CLASS = {"L1": "Poor", "L2": "Good", "L3": "Standard", "L4": "Standard",
-              "L5": "Poor", "L6": "Poor", "L7": "Standard", "L8": "Poor"}
-
-
 def tree_row_function(policy: CreditPolicy = DEFAULT_POLICY) -> Callable[..., list]:
     """The policy's tree as a plain Python row function, for ``custom_scorer``.
 
     It returns ``[class, rate]`` or ``[class, refusal text]`` and, like any
     row function, raises on a NULL it has to compare.
     """
-    reasons = {"L1": policy.reason_diversified, "L5": policy.reason_too_many_cards,
-               "L6": policy.reason_interest_for_mix, "L8": policy.reason_interest_for_debt}
-    rates = {"L2": policy.rate_good, "L3": policy.rate_standard,
-             "L4": policy.rate_standard, "L7": policy.rate_standard}
+    reasons = _leaf_reasons(policy)
+    rates = _leaf_rates(policy)
 
     def decide(debt, mix, cards, interest):
         if not debt <= policy.debt_limit:

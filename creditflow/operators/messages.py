@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.functions.json_codec import APPLICATION_FIELDS, decode_application
+from creditflow.functions.json_codec import APPLICATION_FIELDS, with_decoded_application
 from creditflow.operators.decision import decision_array, score
 from creditflow.policy import DEFAULT_POLICY, CreditPolicy
 
@@ -28,8 +28,10 @@ def flatten_messages(messages: DataFrame, keep_value: bool = False) -> DataFrame
             (F.col("value").isNull() | (F.length("value") == 0)).alias("empty_payload")]
     if keep_value:
         cols.append(F.col("value"))
-    decoded = messages.select(*cols, decode_application(F.col("value")).alias("_p"))
-    return decoded.select(*[c for c in decoded.columns if c != "_p"], "_p.*")
+    names = ["topic", "partition", "offset", "proc_time", "empty_payload"] + (["value"] if keep_value else [])
+    decoded = with_decoded_application(messages.select(*cols, F.col("value").alias("_value")),
+                                       "_value", "_p")
+    return decoded.select(*names, "_p.*")
 
 
 def distinct_records(messages: DataFrame, keep_value: bool = False) -> DataFrame:

@@ -43,8 +43,11 @@ def scan_application_lines(lines: DataFrame) -> DataFrame:
     schema = ", ".join(f"{f} string" for f in FIELDS)
     data = lines.withColumn("line", clean_line(F.col("line"))).where(
         (F.col("line_no") != 1) & (F.col("line") != ""))
-    parsed = F.from_csv(F.col("line"), schema, _CSV_OPTIONS)
+    # Parse once and expand the struct through a generator: the optimizer
+    # would otherwise re-parse the line for every field it reads.
+    parsed = data.select("source_file", "line_no", "line",
+                         F.inline(F.array(F.from_csv(F.col("line"), schema, _CSV_OPTIONS))))
     n_fields = F.size(F.split(F.regexp_replace("line", _QUOTED_FIELD, ""), ";", -1))
-    return data.select("source_file", "line_no", "line",
-                       *[F.when(parsed[f] != "", parsed[f]).alias(f) for f in FIELDS],
-                       n_fields.alias("n_fields"))
+    return parsed.select("source_file", "line_no", "line",
+                         *[F.when(F.col(f) != "", F.col(f)).alias(f) for f in FIELDS],
+                         n_fields.alias("n_fields"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditflow.functions.encodings import unpack_decision_array, unpack_decision_string
-from creditflow.functions.json_codec import decode_application, encode_application
+from creditflow.functions.json_codec import encode_application, with_decoded_application
 from creditflow.functions.numbers import parse_decimal_comma, parse_int32
 from creditflow.functions.text import contract_file_name, normalize_nfkd, rate_percent, rate_text
 from creditflow.functions.timefmt import format_utc_seconds, parse_utc_seconds, utc_day
@@ -39,7 +39,7 @@ PAYLOADS = [
 def test_decode(spark):
     df = spark.createDataFrame([(i, None if p[0] is None else p[0].encode()) for i, p in enumerate(PAYLOADS)],
                                "i int, value binary")
-    got = {r["i"]: r["d"] for r in df.select("i", decode_application(F.col("value")).alias("d")).collect()}
+    got = {r["i"]: r["d"] for r in with_decoded_application(df, "value", "d").collect()}
     for i, p in enumerate(PAYLOADS):
         d = got[i]
         debt = d["Outstanding_Debt"]
@@ -57,7 +57,7 @@ def test_encode_roundtrip(spark):
     df = spark.createDataFrame([("C1", 809.98, "Góod", 3, 12), (None, 1e-3, None, -1, 0)],
                                "ID string, d double, m string, c int, n int")
     enc = df.select(encode_application(F.col("ID"), F.col("d"), F.col("m"), F.col("c"), F.col("n")).alias("v"))
-    back = enc.select(decode_application(F.col("v").cast("binary")).alias("x")).select("x.*").collect()
+    back = with_decoded_application(enc.select(F.col("v").cast("binary").alias("v")), "v", "x").select("x.*").collect()
     assert back[0]["ID"] == "C1" and back[0]["Credit_Mix"] == "Góod" and not back[0]["corrupt"]
     assert back[1]["ID"] is None and back[1]["Num_Credit_Card"] == -1 and not back[1]["corrupt"]
 
