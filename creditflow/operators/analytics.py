@@ -152,8 +152,9 @@ def replayed(messages: DataFrame) -> DataFrame:
 
 
 def id_variants(records: DataFrame) -> DataFrame:
-    """IDs that differ only in ASCII case or surrounding spaces."""
-    normal = F.upper(F.trim(F.col("ID")))
+    """IDs that differ only in ASCII case or surrounding spaces. Only ASCII
+    letters are upper-cased; other characters are kept as they are."""
+    normal = F.translate(F.trim(F.col("ID")), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
     raw = (records.where(F.col("ID").isNotNull())
            .groupBy("ID").agg(F.count(F.lit(1)).alias("n")).withColumn("normal_id", normal))
     return (raw.groupBy("normal_id")
@@ -178,3 +179,9 @@ def quality_by_day(messages: DataFrame, scored: DataFrame) -> DataFrame:
     return (raw.join(rec, "day")
             .select("day", "rows", "records", (F.col("rows") - F.col("records")).alias("copies"),
                     "empty_payloads", "malformed", "corrupt", "scored", "rejected"))
+
+
+def rejects_by_day(rejects: DataFrame) -> DataFrame:
+    """Quarantined records per UTC day and reason."""
+    return (rejects.groupBy(utc_day(F.col("proc_time")).alias("day"), "reason")
+            .agg(F.count(F.lit(1)).alias("records")))

@@ -39,7 +39,7 @@ def policy_segments(policies: DataFrame) -> DataFrame:
 def policy_at(df: DataFrame, policies: DataFrame, ts: str = "proc_time") -> DataFrame:
     """Add ``policy_code``, ``rate_good`` and ``rate_standard`` of the policy
     in force at ``ts``; where none is, NULL code and the default rates."""
-    segs = policy_segments(policies).cache()
+    segs = policy_segments(policies)
     inside = (F.col(ts) >= F.col("seg_start")) & (
         F.col("seg_end").isNull() | (F.col(ts) < F.col("seg_end")))
     if segs.count() <= MAX_BROADCAST_SEGMENTS:

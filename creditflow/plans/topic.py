@@ -44,6 +44,12 @@ def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rejects(_messages(spark, data_dir))
 
 
+def message_rejects_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined topic records per day and reason, for watching the
+    producers' data quality over time."""
+    return analytics.rejects_by_day(_rejects(_messages(spark, data_dir)))
+
+
 def decision_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each decision as array, 'class,second' and 'class, second'."""
     d = scored_decisions(spark, data_dir)

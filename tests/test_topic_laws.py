@@ -207,3 +207,20 @@ def test_contract_laws(spark, sf):
     names = stored.join_names(spark, _dir(sf))
     approved = topic.filter_approved(spark, _dir(sf))
     assert names.count() == approved.count()
+
+
+@pytest.mark.parametrize("sf", SETS)
+def test_rejects_by_day_sum_to_rejects(spark, sf):
+    per_day = topic.message_rejects_by_day(spark, _dir(sf)).collect()
+    rejects = topic.message_rejects(spark, _dir(sf)).collect()
+    assert sum(r["records"] for r in per_day) == len(rejects)
+    assert Counter(r["reason"] for r in rejects) == Counter(
+        {k: sum(r["records"] for r in per_day if r["reason"] == k) for k in {r["reason"] for r in per_day}})
+
+
+def test_id_variants_fold_ascii_only(spark):
+    from creditflow.operators.analytics import id_variants
+    rows = [("c1",), ("C1",), (" C1",), ("ł1",), ("Ł1",), ("ł1",)]
+    df = spark.createDataFrame(rows, "ID string")
+    got = {r["normal_id"]: (r["variants"], r["records"], r["canonical_records"]) for r in id_variants(df).collect()}
+    assert got == {"C1": (3, 3, 1)}
