@@ -7,6 +7,7 @@ share of all records, and a window would put all of them in one task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,9 +102,11 @@ def refused_then_approved(decisions: DataFrame) -> DataFrame:
     before that approval. Two aggregations joined on ID, no per-borrower
     window."""
     cls = F.get(F.col("Decision"), 0)
+    # The slim per-record table feeds three branches that prune different
+    # columns, so it is kept once instead of decoding the topic three times.
     rows = decisions.where(F.col("ID").isNotNull()).select(
         "ID", order_key().alias("k"), (cls == "Poor").alias("poor"),
-        cls.isin("Good", "Standard").alias("ok"))
+        cls.isin("Good", "Standard").alias("ok")).persist(StorageLevel.MEMORY_AND_DISK)
     first_refusal = rows.where("poor").groupBy("ID").agg(F.min("k").alias("fr"))
     after = (rows.where("ok").join(first_refusal, "ID")
              .where(F.col("k") > F.col("fr"))
