@@ -99,27 +99,31 @@ def top_borrowers(scored: DataFrame, n: int = 10) -> DataFrame:
 
 def refused_then_approved(decisions: DataFrame) -> DataFrame:
     """Borrowers refused and later approved, with the wait and the refusals
-    before that approval. Two aggregations joined on ID, no per-borrower
-    window."""
+    before that approval. Records without an ID form one group of their own.
+    Two aggregations joined back on ID (NULL-safe), no per-borrower window."""
     cls = F.get(F.col("Decision"), 0)
     # The slim per-record table feeds three branches that prune different
     # columns, so it is kept once instead of decoding the topic three times.
-    rows = decisions.where(F.col("ID").isNotNull()).select(
+    rows = decisions.select(
         "ID", order_key().alias("k"), (cls == "Poor").alias("poor"),
         cls.isin("Good", "Standard").alias("ok")).persist(StorageLevel.MEMORY_AND_DISK)
     first_refusal = rows.where("poor").groupBy("ID").agg(F.min("k").alias("fr"))
-    after = (rows.where("ok").join(first_refusal, "ID")
-             .where(F.col("k") > F.col("fr"))
-             .groupBy("ID").agg(F.min("k").alias("fa"), F.first("fr").alias("fr")))
-    before = (rows.where("poor").join(after.select("ID", "fa"), "ID")
-              .where(F.col("k") < F.col("fa")).groupBy("ID")
+    r, f = rows.alias("r"), first_refusal.alias("f")
+    after = (r.where("r.ok").join(f, F.col("r.ID").eqNullSafe(F.col("f.ID")))
+             .where(F.col("r.k") > F.col("f.fr"))
+             .groupBy(F.col("r.ID").alias("ID"))
+             .agg(F.min("r.k").alias("fa"), F.first("f.fr").alias("fr")))
+    a = after.alias("a")
+    before = (r.where("r.poor").join(a, F.col("r.ID").eqNullSafe(F.col("a.ID")))
+              .where(F.col("r.k") < F.col("a.fa")).groupBy(F.col("r.ID").alias("ID"))
               .agg(F.count(F.lit(1)).alias("refusals_before")))
-    return (after.join(before, "ID")
-            .select("ID", F.col("fr.proc_time").alias("first_refusal"),
-                    F.col("fa.proc_time").alias("first_approval_after"),
-                    F.floor((F.unix_micros("fa.proc_time") - F.unix_micros("fr.proc_time"))
+    b = before.alias("b")
+    return (a.join(b, F.col("a.ID").eqNullSafe(F.col("b.ID")))
+            .select(F.col("a.ID").alias("ID"), F.col("a.fr.proc_time").alias("first_refusal"),
+                    F.col("a.fa.proc_time").alias("first_approval_after"),
+                    F.floor((F.unix_micros("a.fa.proc_time") - F.unix_micros("a.fr.proc_time"))
                             / 1_000_000).cast("long").alias("wait_seconds"),
-                    "refusals_before"))
+                    "b.refusals_before"))
 
 
 def late_records(records: DataFrame, bucket_size: int = 1 << 20) -> DataFrame:

@@ -115,37 +115,43 @@ def decisions(spark):
 def test_per_borrower_brute_force(spark, decisions, sf):
     by_id = defaultdict(list)
     for r in decisions[sf]:
-        if r["ID"] is not None:
-            by_id[r["ID"]].append(r)
+        by_id[r["ID"]].append(r)
 
     def key(r):
         return (r["proc_time"], r["partition"], r["offset"])
     latest = {r["ID"]: r for r in topic.latest_decision_per_borrower(spark, _dir(sf)).collect()}
     summary = {r["ID"]: r for r in topic.borrower_decision_summary(spark, _dir(sf)).collect()}
     rta = {r["ID"]: r for r in topic.refused_then_approved(spark, _dir(sf)).collect()}
-    assert latest.keys() == by_id.keys() == summary.keys()
+    assert latest.keys() == summary.keys() == by_id.keys() - {None}
     for i, rows in by_id.items():
         rows.sort(key=key)
         w = rows[-1]
+        classes = [r["Decision"][0] for r in rows]
+        if i is None:
+            _check_refused_then_approved(rta, i, rows, classes)
+            continue
         assert (latest[i]["offset"], latest[i]["partition"], latest[i]["applications"]) == \
             (w["offset"], w["partition"], len(rows))
         c = Counter(r["Decision"][0] for r in rows)
         s = summary[i]
         assert (s["good"], s["standard"], s["poor"]) == (c["Good"], c["Standard"], c["Poor"])
         assert s["first_time"] == rows[0]["proc_time"] and s["last_time"] == rows[-1]["proc_time"]
-        classes = [r["Decision"][0] for r in rows]
-        if "Poor" in classes:
-            first = classes.index("Poor")
-            after = [j for j in range(first + 1, len(rows)) if classes[j] in ("Good", "Standard")]
-            if after:
-                a = after[0]
-                t = rta[i]
-                assert t["first_refusal"] == rows[first]["proc_time"]
-                assert t["first_approval_after"] == rows[a]["proc_time"]
-                assert t["refusals_before"] == classes[:a].count("Poor")
-                assert t["wait_seconds"] == int((rows[a]["proc_time"] - rows[first]["proc_time"]).total_seconds() // 1)
-                continue
-        assert i not in rta
+        _check_refused_then_approved(rta, i, rows, classes)
+
+
+def _check_refused_then_approved(rta, i, rows, classes):
+    if "Poor" in classes:
+        first = classes.index("Poor")
+        after = [j for j in range(first + 1, len(rows)) if classes[j] in ("Good", "Standard")]
+        if after:
+            a = after[0]
+            t = rta[i]
+            assert t["first_refusal"] == rows[first]["proc_time"]
+            assert t["first_approval_after"] == rows[a]["proc_time"]
+            assert t["refusals_before"] == classes[:a].count("Poor")
+            assert t["wait_seconds"] == int((rows[a]["proc_time"] - rows[first]["proc_time"]).total_seconds() // 1)
+            return
+    assert i not in rta
 
 
 @pytest.mark.parametrize("sf", SETS)
