@@ -13,14 +13,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table as a file stream: files named ``<name>.parquet`` (or files
-    inside a folder of that name) are picked up as they arrive, each once."""
+    """A table as a file stream; each file is read once, also across
+    restarts (the checkpoint remembers which). The table may be a folder
+    ``<name>.parquet/`` of part files, or a single file ``<name>.parquet``
+    with later arrivals saved under the same name in subfolders."""
+    from creditflow.sinks import fs
+
     base = data_dir.rstrip("/")
     schema = read_table(spark, data_dir, name).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
+    if fs.child_dirs(spark, base) and name + ".parquet" in fs.child_dirs(spark, base):
+        return reader.parquet(f"{base}/{name}.parquet")
+    return (reader.option("pathGlobFilter", f"{name}.parquet")
+            .option("recursiveFileLookup", "true").parquet(base))
 
 
 def scan_parquet_dir(spark: SparkSession, folder: str) -> DataFrame:

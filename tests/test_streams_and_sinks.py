@@ -48,19 +48,25 @@ def test_parquet_stream_equals_batch_and_resumes(spark, batch_decisions):
 
 def test_late_file_with_replayed_copies_is_deduplicated(spark, topic_copy):
     job = tempfile.mkdtemp(prefix="job-")
-    streams.stream_decisions_to_parquet(spark, topic_copy, job_dir=job)
-    # A second export replaying part of the topic arrives later as another file.
-    part = spark.read.parquet(os.path.join(topic_copy, "loan_messages.parquet")).limit(500)
+    first = streams.stream_decisions_to_parquet(spark, topic_copy, job_dir=job).count()
+    base = spark.read.parquet(os.path.join(topic_copy, "loan_messages.parquet"))
+    # A later export: 500 replayed copies of delivered records plus 300 new
+    # records (made up for the test by moving offsets past the topic's end).
+    copies = base.orderBy("partition", "offset").limit(500)
+    fresh = (base.orderBy("partition", "offset").limit(300)
+             .withColumn("offset", F.col("offset") + 10_000_000)
+             .withColumn("timestamp", F.col("timestamp") + F.expr("INTERVAL 120 DAYS")))
     extra = tempfile.mkdtemp(prefix="extra-")
-    part.coalesce(1).write.mode("overwrite").parquet(extra)
+    copies.unionByName(fresh).coalesce(1).write.mode("overwrite").parquet(extra)
     src = [f for f in os.listdir(extra) if f.endswith(".parquet")][0]
-    sub = os.path.join(topic_copy, "loan_messages.parquet")
-    os.makedirs(topic_copy + "/later", exist_ok=True)
+    os.makedirs(os.path.join(topic_copy, "later"), exist_ok=True)
     shutil.copy(os.path.join(extra, src), os.path.join(topic_copy, "later", "loan_messages.parquet"))
     out = streams.stream_decisions_to_parquet(spark, topic_copy, job_dir=job)
     keys = [(r[0], r[1]) for r in out.select("partition", "offset").collect()]
     assert len(keys) == len(set(keys))
-    assert os.path.exists(sub)
+    from creditflow.operators.messages import decision_rows, scored_records
+    new_scored = decision_rows(scored_records(fresh)).count()
+    assert 0 < new_scored and len(keys) == first + new_scored
 
 
 def test_csv_stream_round_trip(spark, batch_decisions):
