@@ -22,8 +22,8 @@ def read_text_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
     """Raw files as numbered lines. Each file is read whole by one task
     (line numbers need the file's order), so this suits files of ordinary
     size; the line table is the scalable input."""
-    files = (spark.read.option("wholetext", "true").option("pathGlobFilter", pattern)
-             .text(folder).select(F.col("_metadata.file_path").alias("source_file"), "value"))
+    files = (spark.read.option("pathGlobFilter", pattern).text(folder, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("source_file"), "value"))
     return files.select("source_file", F.posexplode(F.split("value", "\n")).alias("pos", "line")) \
         .select("source_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 

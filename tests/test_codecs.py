@@ -162,3 +162,26 @@ def test_decision_strings(spark):
     ua = unpack_decision_array(F.col("Decision"))
     assert [tuple(r) for r in arr.select(*[c.alias(n) for n, c in ua.items()]).collect()] == [
         ("Good", 0.055, None), ("Poor", None, None), (None, None, None)]
+
+
+def test_name_files(spark, tmp_path):
+    from creditflow.operators.contracts import names_last_wins
+    from creditflow.sources.names import read_name_files
+    # Made-up lookup lines for the test: a correction, an empty name, an empty id.
+    (tmp_path / "names.csv").write_text("1;Anna\n2;Łucja Żółć\n1;Ewa\r\n;Nobody\n3;\n\n", encoding="utf-8")
+    lines = read_name_files(spark, str(tmp_path))
+    got = sorted((r["borrower_id"] or "", r["full_name"] or "", r["line_no"]) for r in lines.collect())
+    assert got == [("", "Nobody", 4), ("1", "Anna", 1), ("1", "Ewa", 3), ("2", "Łucja Żółć", 2), ("3", "", 5)]
+    lk = {r["borrower_id"]: r["full_name"] for r in names_last_wins(lines).collect()}
+    assert lk == {"1": "Ewa", "2": "Łucja Żółć", "3": None}
+
+
+def test_raw_application_files(spark, tmp_path):
+    from creditflow.sources.applications import read_text_lines
+    # Made-up application file: header, one good line, one short line.
+    (tmp_path / "apps.csv").write_text(
+        "ID;a;b;c;d;e;Num_Credit_Card;Interest_Rate;i;j;k;l;m;Credit_Mix;Outstanding_Debt\n"
+        "C1;x;x;x;x;x;3;12;x;x;x;x;x;Good;809,98\r\nC2;x\n", encoding="utf-8")
+    typed = project_positional(scan_application_lines(read_text_lines(spark, str(tmp_path))))
+    got = {r["line_no"]: (r["ID"], r["Outstanding_Debt"], r["valid"]) for r in typed.collect()}
+    assert got == {2: ("C1", 809.98, True), 3: ("C2", None, False)}
