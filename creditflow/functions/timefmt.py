@@ -7,7 +7,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SECOND_US = 1_000_000
-_HOUR_US = 3_600_000_000
 _DAY_US = 86_400_000_000
 _SECONDS_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 
@@ -17,11 +16,6 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / _DAY_US).cast("int"))
 
 
-def utc_hour_start(ts: Column) -> Column:
-    """Start of the UTC clock hour holding a timestamp."""
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / _HOUR_US) * _HOUR_US)
-
-
 def format_utc_seconds(ts: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' in UTC; fractions are dropped, not rounded."""
     secs = F.pmod(F.floor(F.unix_micros(ts) / _SECOND_US), F.lit(86_400))

@@ -35,24 +35,28 @@ def _db(job_dir: str) -> str:
 
 # --- SQL tables -----------------------------------------------------------
 
+def _append_backfill(rows: DataFrame, url: str, table: str, num_partitions: int | None = None) -> None:
+    # The debt is stored as its exact text: SQL floats cannot hold NaN.
+    jdbc.append_rows(rows.withColumn("Outstanding_Debt", F.col("Outstanding_Debt").cast("string")),
+                     url, table, num_partitions=num_partitions)
+
+
 def backfill_folder_to_sql(spark: SparkSession, folder: str, url: str, table: str = "Decision",
                            num_partitions: int | None = None) -> None:
-    """Append every row of a Parquet decision folder to a SQL table with the
-    decision as 'class, second' (a plain append: rerunning appends again)."""
-    rows = scan_parquet_dir(spark, folder)
+    """Append every row of a Parquet decision folder (its ``*.parquet``
+    files, not recursive) to a SQL table with the decision as 'class,
+    second'. A plain append: rerunning appends everything again."""
     from creditflow.functions.encodings import decision_comma_space
+    rows = scan_parquet_dir(spark, folder)
     out = rows.select(*hist.LOG_COLUMNS[:-1], decision_comma_space(F.col("Decision")).alias("Decision"))
-    jdbc.append_rows(out, url, table, num_partitions=num_partitions)
+    _append_backfill(out, url, table, num_partitions)
 
 
 def backfill_parquet_to_sql(spark: SparkSession, data_dir: str, url: str | None = None,
                             table: str = "Decision") -> DataFrame:
     """Copy the Parquet decision log into the SQL table ``Decision``."""
     url = url or _db(new_job_dir(spark, "backfill"))
-    rows = stored.backfill_rows(spark, data_dir)
-    # The debt is stored as its exact text: SQL floats cannot hold NaN.
-    jdbc.append_rows(rows.withColumn("Outstanding_Debt", F.col("Outstanding_Debt").cast("string")),
-                     url, table)
+    _append_backfill(stored.backfill_rows(spark, data_dir), url, table)
     t = jdbc.scan_jdbc(spark, url, table)
     return t.select(F.col("proc_time").cast("timestamp"), "ID",
                     F.col("Outstanding_Debt").cast("float"), "Credit_Mix",

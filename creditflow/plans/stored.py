@@ -14,7 +14,7 @@ from creditflow.operators import contracts as ct
 from creditflow.operators import history as hist
 from creditflow.operators.decision import filter_approved as _approved
 from creditflow.operators.policy import policy_at, rate_for_class
-from creditflow.plans.topic import filter_approved, scored_records, _messages
+from creditflow.plans.topic import filter_approved, messages_table, scored_records
 from creditflow.sources.tables import read_table
 
 
@@ -184,7 +184,7 @@ def backfill_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def policy_asof_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decisions with the rates of the policy in force at the record time."""
-    s = scored_records(_messages(spark, data_dir)).where(F.col("leaf").isNotNull())
+    s = scored_records(messages_table(spark, data_dir)).where(F.col("leaf").isNotNull())
     s = policy_at(s.select("partition", "offset", "proc_time", "leaf", "credit_class"),
                   _policies(spark, data_dir))
     rate = (F.when(F.col("leaf") == "L2", F.col("rate_good"))
@@ -195,7 +195,7 @@ def policy_asof_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def policy_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approvals and mean offered rate if each policy applied to every record."""
-    s = scored_records(_messages(spark, data_dir))
+    s = scored_records(messages_table(spark, data_dir))
     c = s.agg(F.count(F.when(F.col("credit_class") == "Good", 1)).alias("good"),
               F.count(F.when(F.col("credit_class") == "Standard", 1)).alias("standard")).first()
     good, standard = F.lit(c["good"]).cast("long"), F.lit(c["standard"]).cast("long")

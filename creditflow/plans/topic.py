@@ -8,46 +8,45 @@ from pyspark.sql import functions as F
 from creditflow.functions.encodings import decision_comma, decision_comma_space
 from creditflow.functions.text import rate_text
 from creditflow.operators import analytics
-from creditflow.operators.decision import custom_scorer as _custom_scorer
 from creditflow.operators.decision import decision_array, filter_approved as _approved
-from creditflow.operators.decision import score, tree_row_function
 from creditflow.operators.messages import (decision_rows, distinct_records, message_rejects as _rejects,
                                            scored_records)
 from creditflow.policy import DEFAULT_POLICY
 from creditflow.sources.tables import MESSAGE_TABLE, read_table
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def messages_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The application topic's records, as stored."""
     return read_table(spark, data_dir, MESSAGE_TABLE)
 
 
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode each distinct record's payload against the application schema."""
-    return distinct_records(_messages(spark, data_dir)).select(
+    return distinct_records(messages_table(spark, data_dir)).select(
         "partition", "offset", "ID", "Outstanding_Debt", "Credit_Mix", "Num_Credit_Card",
         "Interest_Rate", "corrupt")
 
 
 def credit_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaf, class, approval, offered rate and refusal reason per record."""
-    return scored_records(_messages(spark, data_dir)).select(
+    return scored_records(messages_table(spark, data_dir)).select(
         "partition", "offset", "leaf", "credit_class", "approved", "offered_rate", "reason")
 
 
 def scored_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decision log of the topic, computed in batch."""
-    return decision_rows(scored_records(_messages(spark, data_dir)))
+    return decision_rows(scored_records(messages_table(spark, data_dir)))
 
 
 def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that cannot be scored, with raw payload and reason."""
-    return _rejects(_messages(spark, data_dir))
+    return _rejects(messages_table(spark, data_dir))
 
 
 def message_rejects_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined topic records per day and reason, for watching the
     producers' data quality over time."""
-    return analytics.rejects_by_day(_rejects(_messages(spark, data_dir)))
+    return analytics.rejects_by_day(_rejects(messages_table(spark, data_dir)))
 
 
 def decision_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,47 +68,32 @@ def credit_decision_custom_rates(spark: SparkSession, data_dir: str, rate_good:
                                  rate_standard: float = 0.095) -> DataFrame:
     """Scoring with offered rates given as parameters."""
     policy = DEFAULT_POLICY.with_rates(rate_good, rate_standard)
-    s = scored_records(_messages(spark, data_dir), policy).where(F.col("leaf").isNotNull())
+    s = scored_records(messages_table(spark, data_dir), policy).where(F.col("leaf").isNotNull())
     text = (F.when(F.col("leaf") == "L2", F.lit(rate_text(policy.rate_good)))
             .when(F.col("approved"), F.lit(rate_text(policy.rate_standard))))
     return s.select("partition", "offset", "credit_class", "offered_rate",
                     text.alias("rate_text"), "Decision")
 
 
-def custom_scorer(spark: SparkSession, data_dir: str, fn=None) -> DataFrame:
-    """Score with a user row function (by default the tree as Python);
-    rows on which it fails are left out here and listed by
-    ``custom_scorer_rejects``."""
-    rows = distinct_records(_messages(spark, data_dir))
-    out = _custom_scorer(rows, fn or tree_row_function())
-    return out.where(F.col("error").isNull()).select("partition", "offset", "Decision")
-
-
-def custom_scorer_rejects(spark: SparkSession, data_dir: str, fn=None) -> DataFrame:
-    rows = distinct_records(_messages(spark, data_dir))
-    out = _custom_scorer(rows, fn or tree_row_function())
-    return out.where(F.col("error").isNotNull()).select("partition", "offset", "error")
-
-
 def decision_leaf_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per tree leaf and rejects, with shares."""
-    return analytics.leaf_counts(scored_records(_messages(spark, data_dir)))
+    return analytics.leaf_counts(scored_records(messages_table(spark, data_dir)))
 
 
 def approval_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily records, approvals, refusals, rejects and mean offered rate."""
-    return analytics.approval_by_day(scored_records(_messages(spark, data_dir)))
+    return analytics.approval_by_day(scored_records(messages_table(spark, data_dir)))
 
 
 def message_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rows, replayed copies, broken payloads, corrupt fields, outcomes."""
-    m = _messages(spark, data_dir)
+    m = messages_table(spark, data_dir)
     return analytics.quality_by_day(m, scored_records(m))
 
 
 def decisions_by_credit_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcomes per raw credit-mix spelling."""
-    return analytics.outcomes_by_mix(scored_records(_messages(spark, data_dir)))
+    return analytics.outcomes_by_mix(scored_records(messages_table(spark, data_dir)))
 
 
 def borrower_decision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +108,7 @@ def latest_decision_per_borrower(spark: SparkSession, data_dir: str) -> DataFram
 
 def top_borrowers_by_applications(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The n borrowers who applied most often, exactly ranked."""
-    return analytics.top_borrowers(scored_records(_messages(spark, data_dir)), n)
+    return analytics.top_borrowers(scored_records(messages_table(spark, data_dir)), n)
 
 
 def refused_then_approved(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,27 +118,27 @@ def refused_then_approved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records older than an earlier offset of their partition, and by how much."""
-    m = _messages(spark, data_dir).select("topic", "partition", "offset",
+    m = messages_table(spark, data_dir).select("topic", "partition", "offset",
                                           F.col("timestamp").alias("proc_time"))
     return analytics.late_records(m.dropDuplicates(["topic", "partition", "offset"]))
 
 
 def replayed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records delivered more than once, with their copies."""
-    m = _messages(spark, data_dir).select("topic", "partition", "offset", "timestamp")
+    m = messages_table(spark, data_dir).select("topic", "partition", "offset", "timestamp")
     return analytics.replayed(m)
 
 
 def id_variants_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Borrower IDs that differ only in case or surrounding spaces."""
-    return analytics.id_variants(distinct_records(_messages(spark, data_dir)))
+    return analytics.id_variants(distinct_records(messages_table(spark, data_dir)))
 
 
 def approx_distinct_borrowers_by_day(spark: SparkSession, data_dir: str,
                                      rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct borrowers per day."""
     from creditflow.functions.timefmt import utc_day
-    r = distinct_records(_messages(spark, data_dir)).where(F.col("ID").isNotNull())
+    r = distinct_records(messages_table(spark, data_dir)).where(F.col("ID").isNotNull())
     return r.groupBy(utc_day(F.col("proc_time")).alias("day")).agg(
         F.approx_count_distinct("ID", rsd).alias("borrowers"))
 
@@ -179,7 +163,7 @@ def approx_top_borrowers(spark: SparkSession, data_dir: str, share: float = 0.01
     shuffle carries one row per (task, borrower) and a hot borrower costs no
     more than any other; the totals are exact, which the estimate allows.
     """
-    r = distinct_records(_messages(spark, data_dir)).where(F.col("ID").isNotNull())
+    r = distinct_records(messages_table(spark, data_dir)).where(F.col("ID").isNotNull())
     counts = r.groupBy("ID").agg(F.count(F.lit(1)).alias("records"))
     total = r.agg(F.count(F.lit(1))).scalar()
     return counts.where(F.col("records") >= total * F.lit(share)).select("ID", "records")

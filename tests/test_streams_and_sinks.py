@@ -145,6 +145,11 @@ def test_sql_jobs(spark):
     assert len(ids) == len(set(ids)) == log_rows + entries
     back = jobs.backfill_parquet_to_sql(spark, d, url=jdbc.embedded_url("backfilltest"))
     assert Counter(rows_of(back)) == Counter(rows_of(stored.backfill_rows(spark, d)))
+    folder = tempfile.mkdtemp(prefix="log-") + "/decisions"
+    spark.read.parquet(f"{d}/decision_log.parquet").drop("log_file").repartition(3).write.parquet(folder)
+    url2 = jdbc.embedded_url("backfillfolder")
+    jobs.backfill_folder_to_sql(spark, folder, url2)
+    assert jdbc.scan_jdbc(spark, url2, "Decision").count() == log_rows
     url = jdbc.embedded_url("repairtest")
     jdbc.append_rows(spark.read.parquet(f"{d}/decision_entries.parquet"), url, "decision_entries")
     report = jobs.decision_table_duplicates(spark, d, repair=True, url=url)

@@ -177,7 +177,7 @@ def test_top_and_heavy_hitters(spark, sf):
 def test_approximations_within_bounds(spark, decisions, sf):
     from datetime import timezone
     recs = topic.json_decode(spark, _dir(sf)).join(
-        topic._messages(spark, _dir(sf)).select("partition", "offset", "timestamp").distinct(),
+        topic.messages_table(spark, _dir(sf)).select("partition", "offset", "timestamp").distinct(),
         ["partition", "offset"]).where("ID is not null").collect()
     exact = defaultdict(set)
     for r in recs:
