@@ -183,3 +183,26 @@ def test_custom_scorer_agrees_with_tree(spark):
     want = Counter(rows_of(topic.scored_decisions(spark, d), ["partition", "offset", "Decision"]))
     assert got == want
     assert spark.read.parquet(f"{job}/rejects").count() == topic.message_rejects(spark, d).count()
+
+
+def test_hourly_counts_take_records_three_days_late(spark):
+    topic_dir = tempfile.mkdtemp(prefix="topic-")
+    shutil.copy(os.path.join(_dir("odd"), "loan_messages.parquet"), topic_dir)
+    job = tempfile.mkdtemp(prefix="job-")
+    before = streams.stream_hourly_class_counts(spark, topic_dir, job_dir=job)
+    before_total = before.agg(F.sum("decisions")).first()[0]
+    base = spark.read.parquet(os.path.join(topic_dir, "loan_messages.parquet"))
+    newest = base.agg(F.max("timestamp")).first()[0]
+    # Made-up late arrivals: 50 new records stamped three days before the newest one.
+    late = (base.orderBy("partition", "offset").limit(50)
+            .withColumn("offset", F.col("offset") + 20_000_000)
+            .withColumn("timestamp", F.lit(newest) - F.expr("INTERVAL 3 DAYS")))
+    extra = tempfile.mkdtemp(prefix="late-")
+    late.coalesce(1).write.mode("overwrite").parquet(extra)
+    src = [f for f in os.listdir(extra) if f.endswith(".parquet")][0]
+    os.makedirs(os.path.join(topic_dir, "later"), exist_ok=True)
+    shutil.copy(os.path.join(extra, src), os.path.join(topic_dir, "later", "loan_messages.parquet"))
+    from creditflow.operators.messages import decision_rows, scored_records
+    late_scored = decision_rows(scored_records(late)).count()
+    after = streams.stream_hourly_class_counts(spark, topic_dir, job_dir=job)
+    assert after.agg(F.sum("decisions")).first()[0] == before_total + late_scored
