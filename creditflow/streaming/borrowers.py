@@ -3,62 +3,64 @@ borrower, and the latest approval that decides each contract."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditflow.operators.analytics import latest_per_borrower
+from creditflow.operators.analytics import latest_per_borrower, order_key
 from creditflow.operators.contracts import contracts, latest_approval
 from creditflow.operators.decision import filter_approved
 from creditflow.sinks.console import print_batch
 from creditflow.sinks.documents import text_renderer, write_documents
 from creditflow.sinks.files import write_batch
-from creditflow.streaming.state import VersionedTable
-
-
-def _key(prefix: str) -> F.Column:
-    return F.struct(*[F.col(f"{prefix}.{c}") for c in ("proc_time", "partition", "offset")])
-
-
-def merge_latest(prev: DataFrame | None, batch: DataFrame, counted: str | None = None) -> DataFrame:
-    """Keep, per ID, the later row by (proc_time, partition, offset); add the
-    ``counted`` column across both sides. Both inputs hold one row per ID,
-    so the join has no hot keys."""
-    if prev is None:
-        return batch
-    newer = F.col("p.ID").isNull() | (F.col("n.ID").isNotNull() & (_key("n") > _key("p")))
-    cols = []
-    for c in batch.columns:
-        if c == "ID":
-            cols.append(F.coalesce("n.ID", "p.ID").alias("ID"))
-        elif c == counted:
-            cols.append((F.coalesce(F.col(f"p.{c}"), F.lit(0))
-                         + F.coalesce(F.col(f"n.{c}"), F.lit(0))).alias(c))
-        else:
-            cols.append(F.when(newer, F.col(f"n.{c}")).otherwise(F.col(f"p.{c}")).alias(c))
-    return prev.alias("p").join(batch.alias("n"), F.col("p.ID") == F.col("n.ID"), "full_outer").select(*cols)
+from creditflow.streaming.state import DeltaTable
+
+DECISION_STATE = ["proc_time", "partition", "offset", "credit_class", "Decision"]
+APPROVAL_STATE = ["proc_time", "partition", "offset", "credit_class", "offered_rate"]
+
+
+def merge_latest_decisions(rows: DataFrame) -> DataFrame:
+    """One row per ID: the latest decision, applications summed."""
+    return (rows.groupBy("ID")
+            .agg(F.max_by(F.struct(*DECISION_STATE), order_key()).alias("w"),
+                 F.sum("applications").alias("applications"))
+            .select("ID", *[F.col(f"w.{c}").alias(c) for c in DECISION_STATE], "applications"))
+
+
+def merge_latest_approvals(rows: DataFrame) -> DataFrame:
+    """One row per ID: the latest approval."""
+    return (rows.groupBy("ID").agg(F.max_by(F.struct(*APPROVAL_STATE), order_key()).alias("w"))
+            .select("ID", *[F.col(f"w.{c}").alias(c) for c in APPROVAL_STATE]))
+
+
+def borrower_table(spark: SparkSession, root: str) -> DeltaTable:
+    return DeltaTable(spark, root, merge_latest_decisions)
+
+
+def approval_table(spark: SparkSession, root: str) -> DeltaTable:
+    return DeltaTable(spark, root, merge_latest_approvals)
 
 
 class LatestPerBorrower:
-    """``foreachBatch`` sink merging each batch's latest decision per
-    borrower into a versioned table."""
+    """``foreachBatch`` sink: each batch's latest decision per borrower
+    becomes a delta of the borrower table."""
 
-    def __init__(self, table: VersionedTable):
+    def __init__(self, table: DeltaTable):
         self.table = table
 
     def __call__(self, decisions: DataFrame, batch_id: int) -> None:
-        if self.table.has(batch_id):
-            return
-        merged = merge_latest(self.table.read(before=batch_id),
-                              latest_per_borrower(decisions), counted="applications")
-        self.table.write(merged, batch_id)
+        self.table.append(latest_per_borrower(decisions), batch_id)
 
 
 class ContractIssuer:
-    """``foreachBatch`` sink for contracts: merge the batch's latest approval
-    per borrower into a versioned table, then render documents for borrowers
-    whose winning approval changed and record those without a name."""
+    """``foreachBatch`` sink for contracts. The batch's latest approval per
+    borrower is compared with the stored one (reading only the key buckets
+    of the batch); where it is newer, the document is rendered again or the
+    borrower recorded as a reject, and the new winners become the batch's
+    delta. The delta is written last, so a replayed batch either redoes all
+    steps (documents are replaced, rejects skipped) or none."""
 
-    def __init__(self, table: VersionedTable, names: DataFrame, documents_root: str,
+    def __init__(self, table: DeltaTable, names: DataFrame, documents_root: str,
                  rejects_folder: str, manifest_folder: str, renderer=text_renderer,
                  console_rows: int = 20):
         self.table = table
@@ -72,22 +74,32 @@ class ContractIssuer:
     def __call__(self, decisions: DataFrame, batch_id: int) -> None:
         if self.console_rows:
             print_batch(decisions, batch_id, self.console_rows)
-        if self.table.has(batch_id):
+        if self.table.has_delta(batch_id):
             return
         approved = filter_approved(decisions.select(
             "partition", "offset", "proc_time", "ID",
             F.get(F.col("Decision"), 0).alias("credit_class"),
             F.get(F.col("Decision"), 1).try_cast("double").alias("offered_rate")))
-        batch_latest = latest_approval(approved)
-        prev = self.table.read(before=batch_id)
-        merged = merge_latest(prev, batch_latest).persist()
-        changed = merged.join(batch_latest.select("ID", "proc_time", "partition", "offset"),
-                              ["ID", "proc_time", "partition", "offset"], "left_semi")
+        batch = latest_approval(approved).persist(StorageLevel.MEMORY_AND_DISK)
+        # At most one entry per bucket: a bounded list for partition pruning.
+        buckets = [r[0] for r in batch.select(self.table.bucket_of(F.col("ID"))).distinct().collect()]
+        prev = self.table.read(before=batch_id, buckets=buckets)
+        if prev is None:
+            changed = batch
+        else:
+            n, p = batch.alias("n"), prev.withColumn("_stored", F.lit(True)).alias("p")
+            newer = F.col("p._stored").isNull() | (
+                F.struct("n.proc_time", "n.partition", "n.offset")
+                > F.struct("p.proc_time", "p.partition", "p.offset"))
+            changed = (n.join(p, F.col("n.ID").eqNullSafe(F.col("p.ID")), "left")
+                       .where(newer).select("n.*"))
+        changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
         lookup = self.names.select(F.col("borrower_id").alias("ID"))
         write_batch(changed.join(lookup, "ID", "left_anti")
                     .select("ID", "proc_time", "partition", "offset", F.lit("no_name").alias("reason")),
                     self.rejects_folder, batch_id)
         manifest = write_documents(contracts(changed, self.names), self.documents_root, self.renderer)
         write_batch(manifest, self.manifest_folder, batch_id)
-        self.table.write(merged, batch_id)
-        merged.unpersist()
+        self.table.append(changed, batch_id)
+        changed.unpersist()
+        batch.unpersist()

@@ -1,41 +1,84 @@
-"""Tables maintained by a stream, one version per micro-batch.
+"""Per-key tables maintained by a stream: a base snapshot plus one delta
+folder per micro-batch.
 
-Version ``n`` is computed from the newest version before ``n`` and the
-batch, written to a staging folder and renamed into place. A replayed batch
-finds its version already written and leaves the table unchanged, so the
-merge is exactly-once without transactional storage.
+A micro-batch writes only its own rows (a delta), so its cost follows the
+batch, not the table. Reading merges the newest base with the deltas after
+it; every ``compact_every`` batches the merged view becomes a new base. Both
+are partitioned by a hash bucket of the key, so looking up the keys of one
+batch reads only the buckets those keys fall in. Deltas and bases appear
+atomically and a replayed batch finds its delta already written, so the
+table is exactly-once without transactional storage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditflow.sinks import fs
 from creditflow.sinks.files import write_batch
 
+BUCKET = "key_bucket"
+
 
-class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, keep_versions: int = 2):
+class DeltaTable:
+    def __init__(self, spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame],
+                 key: str = "ID", buckets: int = 64, compact_every: int = 20):
         self.spark = spark
         self.root = root
-        self.keep_versions = keep_versions
-        self._written: list[int] = []
+        self.merge = merge
+        self.key = key
+        self.buckets = buckets
+        self.compact_every = compact_every
+
+    def bucket_of(self, key: F.Column) -> F.Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
 
-    def versions(self) -> list[int]:
-        return sorted(int(d.split("=", 1)[1]) for d in fs.child_dirs(self.spark, self.root)
+    def _ids(self, kind: str) -> list[int]:
+        return sorted(int(d.split("=", 1)[1]) for d in fs.child_dirs(self.spark, f"{self.root}/{kind}")
                       if d.startswith("batch_id="))
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        vs = [v for v in self.versions() if before is None or v < before]
-        return self.spark.read.parquet(f"{self.root}/batch_id={vs[-1]}") if vs else None
+    def has_delta(self, batch_id: int) -> bool:
+        return fs.exists(self.spark, f"{self.root}/deltas/batch_id={batch_id}")
+
+    def _paths(self, before: int | None) -> list[str]:
+        bases = [b for b in self._ids("base") if before is None or b < before]
+        base = bases[-1] if bases else -1
+        deltas = [d for d in self._ids("deltas") if d > base and (before is None or d < before)]
+        paths = [f"{self.root}/base/batch_id={base}"] if base >= 0 else []
+        paths += [f"{self.root}/deltas/batch_id={d}" for d in deltas]
+        # An empty batch leaves a folder without bucket partitions.
+        return [p for p in paths if fs.child_dirs(self.spark, p)]
+
+    def read(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame | None:
+        """The merged table from batches before ``before`` (all if None),
+        optionally only the given key buckets."""
+        paths = self._paths(before)
+        if not paths:
+            return None
+        rows = self._union(paths)
+        if buckets is not None:
+            rows = rows.where(F.col(BUCKET).isin(buckets))
+        return self.merge(rows.drop(BUCKET))
+
+    def _union(self, paths: list[str]) -> DataFrame:
+        frames = [self.spark.read.parquet(p) for p in paths]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
 
-    def has(self, version: int) -> bool:
-        return fs.exists(self.spark, f"{self.root}/batch_id={version}")
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Write one batch's rows as its delta, then compact when due."""
+        write_batch(rows.withColumn(BUCKET, self.bucket_of(F.col(self.key))),
+                    f"{self.root}/deltas", batch_id, partition_by=BUCKET)
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
 
-    def write(self, df: DataFrame, version: int) -> None:
-        if write_batch(df, self.root, version, "parquet"):
-            self._written.append(version)
-            # Drop versions this process wrote earlier, keeping the newest few.
-            for old in self._written[:-self.keep_versions]:
-                fs.delete_own(self.spark, f"{self.root}/batch_id={old}")
-            self._written = self._written[-self.keep_versions:]
+    def compact(self, batch_id: int) -> None:
+        merged = self.read(before=batch_id + 1)
+        if merged is not None:
+            write_batch(merged.withColumn(BUCKET, self.bucket_of(F.col(self.key))),
+                        f"{self.root}/base", batch_id, partition_by=BUCKET)

@@ -206,3 +206,36 @@ def test_hourly_counts_take_records_three_days_late(spark):
     late_scored = decision_rows(scored_records(late)).count()
     after = streams.stream_hourly_class_counts(spark, topic_dir, job_dir=job)
     assert after.agg(F.sum("decisions")).first()[0] == before_total + late_scored
+
+
+@pytest.fixture(scope="module")
+def topic_in_parts(spark):
+    """The odd topic as five part files cut by record time, plus the name
+    lookup, so a stream reads it in five micro-batches."""
+    d = tempfile.mkdtemp(prefix="parts-")
+    m = spark.read.parquet(os.path.join(_dir("odd"), "loan_messages.parquet"))
+    secs = m.withColumn("s", F.unix_micros("timestamp"))
+    bounds = secs.approxQuantile("s", [0.2, 0.4, 0.6, 0.8], 0.0)
+    edges = [float("-inf"), *bounds, float("inf")]
+    for i in range(5):
+        part = secs.where((F.col("s") > edges[i]) & (F.col("s") <= edges[i + 1])).drop("s")
+        part.coalesce(1).write.parquet(f"{d}/tmp{i}")
+        src = [f for f in os.listdir(f"{d}/tmp{i}") if f.endswith(".parquet")][0]
+        os.makedirs(f"{d}/loan_messages.parquet", exist_ok=True)
+        shutil.copy(f"{d}/tmp{i}/{src}", f"{d}/loan_messages.parquet/part-{i}.parquet")
+        os.utime(f"{d}/loan_messages.parquet/part-{i}.parquet", (1_000_000 + i, 1_000_000 + i))
+    shutil.copy(os.path.join(_dir("odd"), "borrower_names.parquet"), d)
+    return d
+
+
+def test_multi_batch_borrower_table_and_contracts(spark, topic_in_parts):
+    d = topic_in_parts
+    cols = ["ID", "proc_time", "partition", "offset", "credit_class", "Decision", "applications"]
+    s = streams.stream_latest_per_borrower(spark, d, max_files_per_trigger=1, compact_every=2)
+    assert Counter(rows_of(s, cols)) == Counter(rows_of(topic.latest_decision_per_borrower(spark, d), cols))
+    job = tempfile.mkdtemp(prefix="job-")
+    ccols = ["ID", "full_name", "offered_rate", "file_name", "contract_text"]
+    c = streams.stream_contracts(spark, d, job_dir=job, max_files_per_trigger=1, compact_every=2)
+    assert Counter(rows_of(c, ccols)) == Counter(rows_of(stored.contract_rows(spark, d), ccols))
+    assert len(os.listdir(f"{job}/approvals/deltas")) >= 5
+    assert os.path.isdir(f"{job}/approvals/base")
