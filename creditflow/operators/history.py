@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,3 +120,22 @@ def confusion(log: DataFrame, policy: CreditPolicy = DEFAULT_POLICY) -> DataFram
                        ).agg(F.count(F.lit(1)).alias("rows"))
     total = log.agg(F.count(F.lit(1))).scalar()
     return counts.withColumn("share", F.col("rows") / total)
+
+
+def monitor_counts(table: Callable[[], DataFrame], every_seconds: float = 5.0,
+                   samples: int | None = None, emit: Callable[[str], None] = print) -> list[tuple]:
+    """Sample a table's row count every ``every_seconds`` until ``samples``
+    have been taken (forever when None), printing each as
+    'yyyy-MM-dd HH:mm:ss  <count>'. Each sample is one distributed count;
+    only the single result row reaches the driver."""
+    taken = []
+    while samples is None or len(taken) < samples:
+        started = time.monotonic()
+        row = count_sample(table()).select(
+            format_utc_seconds(F.col("counted_at")).alias("t"), "row_count").first()
+        taken.append((row["t"], row["row_count"]))
+        emit(f"{row['t']}  {row['row_count']}")
+        if samples is not None and len(taken) >= samples:
+            break
+        time.sleep(max(0.0, every_seconds - (time.monotonic() - started)))
+    return taken

@@ -129,12 +129,16 @@ def compact_decision_log(spark: SparkSession, data_dir: str, small_files: int =
 # --- application files ---------------------------------------------------
 
 def replay_application_files(spark: SparkSession, data_dir: str, job_dir: str | None = None,
-                             servers: str | None = None, topic: str = TOPIC) -> DataFrame:
+                             servers: str | None = None, topic: str = TOPIC,
+                             raw_folder: str | None = None) -> DataFrame:
     """Stream the application file lines as they arrive: publish one keyed
     JSON message per valid data line (to Kafka when ``servers`` is given,
-    else to an envelope folder) and quarantine the rest."""
+    else to an envelope folder) and quarantine the rest. The lines come from
+    the line table, or from raw ``*.csv`` files dropped into ``raw_folder``."""
+    from creditflow.sources.applications import stream_text_lines
     job_dir = job_dir or new_job_dir(spark, "replay")
-    lines = stream_table(spark, data_dir, file_plans.LINES_TABLE)
+    lines = (stream_text_lines(spark, raw_folder) if raw_folder
+             else stream_table(spark, data_dir, file_plans.LINES_TABLE))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = apps.typed_lines(batch).persist()

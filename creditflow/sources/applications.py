@@ -28,6 +28,19 @@ def read_text_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
         .select("source_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 
 
+def stream_text_lines(spark: SparkSession, folder: str, pattern: str = "*.csv",
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw files as numbered lines, as a stream: each file arriving in the
+    folder is read once, also across restarts of a checkpointed query."""
+    reader = spark.readStream.option("pathGlobFilter", pattern).option("wholetext", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.format("text").load(folder).select(
+        F.col("_metadata.file_path").alias("source_file"), "value")
+    return files.select("source_file", F.posexplode(F.split("value", "\n")).alias("pos", "line")) \
+        .select("source_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+
+
 def clean_line(line: F.Column) -> F.Column:
     """A line without its trailing carriage return."""
     return F.regexp_replace(line, "\r$", "")

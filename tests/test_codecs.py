@@ -185,3 +185,30 @@ def test_raw_application_files(spark, tmp_path):
     typed = project_positional(scan_application_lines(read_text_lines(spark, str(tmp_path))))
     got = {r["line_no"]: (r["ID"], r["Outstanding_Debt"], r["valid"]) for r in typed.collect()}
     assert got == {2: ("C1", 809.98, True), 3: ("C2", None, False)}
+
+
+def test_monitor_samples(spark, sf001):
+    from creditflow.operators.history import monitor_counts
+    printed = []
+    def table():
+        return spark.read.parquet(f"{sf001}/decision_entries.parquet")
+
+    got = monitor_counts(table, every_seconds=0.2, samples=2, emit=printed.append)
+    n = spark.read.parquet(f"{sf001}/decision_entries.parquet").count()
+    assert [c for _, c in got] == [n, n] and len(printed) == 2
+    assert len(got[0][0]) == 19 and got[0][0][4] == "-" and got[0][0][13] == ":"
+
+
+def test_stream_raw_files(spark, tmp_path):
+    from creditflow.sources.applications import stream_text_lines
+    src = tmp_path / "in"
+    src.mkdir()
+    # Made-up application file for the test.
+    (src / "a.csv").write_text("h\nC1;x;x;x;x;x;3;12;x;x;x;x;x;Good;809,98\n", encoding="utf-8")
+    lines = stream_text_lines(spark, str(src))
+    q = (project_positional(scan_application_lines(lines)).writeStream.format("memory")
+         .queryName("raw_lines").option("checkpointLocation", str(tmp_path / "ck"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    rows = spark.sql("SELECT line_no, ID, valid FROM raw_lines").collect()
+    assert [tuple(r) for r in rows] == [(2, "C1", True)]
