@@ -22,7 +22,6 @@ from creditflow.session import new_job_dir
 from creditflow.sinks import jdbc
 from creditflow.sinks.documents import write_documents
 from creditflow.sinks.files import read_batches, write_batch
-from creditflow.sources.kafka import ENVELOPE_COLUMNS
 from creditflow.sources.tables import MESSAGE_TABLE, read_table, scan_parquet_dir, stream_table
 from creditflow.streaming.scoring import start
 

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from creditflow.plans import files, jobs, oracle, stored, topic
+from creditflow.plans import files, oracle, stored, topic
 
 from conftest import duck, rows_of
 

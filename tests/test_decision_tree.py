@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from creditflow.operators.decision import (LEAF_CLASS, decision_array, leaf, score,
+from creditflow.operators.decision import (LEAF_CLASS, decision_array, score,
                                            tree_row_function)
 from creditflow.policy import DEFAULT_POLICY
 
