@@ -129,11 +129,14 @@ def compact_decision_log(spark: SparkSession, data_dir: str, small_files: int =
 
 def replay_application_files(spark: SparkSession, data_dir: str, job_dir: str | None = None,
                              servers: str | None = None, topic: str = TOPIC,
-                             raw_folder: str | None = None) -> DataFrame:
+                             raw_folder: str | None = None, partitions: int = 4) -> DataFrame:
     """Stream the application file lines as they arrive: publish one keyed
-    JSON message per valid data line (to Kafka when ``servers`` is given,
-    else to an envelope folder) and quarantine the rest. The lines come from
-    the line table, or from raw ``*.csv`` files dropped into ``raw_folder``."""
+    JSON message per valid data line and quarantine the rest. Messages go to
+    Kafka when ``servers`` is given, else to the envelope folder
+    ``<job_dir>/topic/loan_messages.parquet``, which the scoring streams read
+    like a topic. The lines come from the line table, or from raw ``*.csv``
+    files dropped into ``raw_folder``. Returns the published rows."""
+    from creditflow.sinks.topic_folder import publish_batch
     from creditflow.sources.applications import stream_text_lines
     job_dir = job_dir or new_job_dir(spark, "replay")
     lines = (stream_text_lines(spark, raw_folder) if raw_folder
@@ -146,6 +149,8 @@ def replay_application_files(spark: SparkSession, data_dir: str, job_dir: str |
         if servers:
             from creditflow.sources.kafka import publish
             publish(published, servers, topic)
+        else:
+            publish_batch(published, f"{job_dir}/topic/loan_messages.parquet", topic, partitions, batch_id)
         write_batch(published, f"{job_dir}/published", batch_id)
         typed.unpersist()
 
@@ -230,3 +235,13 @@ def score_with_trained_tree(spark: SparkSession, data_dir: str, model_dir: str |
                         & F.col("Interest_Rate").isNotNull())
     return tree_model.predict(model, usable).select(
         "partition", "offset", "predicted_class", F.col("credit_class").alias("fixed_class"))
+
+
+def score_replayed_files(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """The whole pipeline without a broker: replay the application files
+    into a topic folder, then score that topic as a stream. Returns the
+    decision log of the replayed messages."""
+    from creditflow.plans.streams import stream_credit_decisions
+    job_dir = job_dir or new_job_dir(spark, "replay-and-score")
+    replay_application_files(spark, data_dir, job_dir=f"{job_dir}/replay")
+    return stream_credit_decisions(spark, f"{job_dir}/replay/topic", job_dir=f"{job_dir}/score")

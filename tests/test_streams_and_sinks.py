@@ -239,3 +239,17 @@ def test_multi_batch_borrower_table_and_contracts(spark, topic_in_parts):
     assert Counter(rows_of(c, ccols)) == Counter(rows_of(stored.contract_rows(spark, d), ccols))
     assert len(os.listdir(f"{job}/approvals/deltas")) >= 5
     assert os.path.isdir(f"{job}/approvals/base")
+
+
+def test_replayed_files_score_like_the_files(spark):
+    d = _dir("sf0.001")
+    job = tempfile.mkdtemp(prefix="job-")
+    published = jobs.replay_application_files(spark, d, job_dir=job)
+    topic_dir = f"{job}/topic"
+    env = spark.read.parquet(f"{topic_dir}/loan_messages.parquet")
+    assert env.count() == published.count()
+    assert env.select("partition", "offset").distinct().count() == env.count()
+    scored = streams.stream_credit_decisions(spark, topic_dir)
+    cols = ["ID", "Credit_Mix", "Num_Credit_Card", "Interest_Rate", "Decision"]
+    want = jobs.score_application_files(spark, d)
+    assert Counter(rows_of(scored, cols)) == Counter(rows_of(want, cols))
