@@ -70,15 +70,18 @@ class DeltaTable:
             out = out.unionByName(f)
         return out
 
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        # One writer per bucket: a file per bucket, not one per task and bucket.
+        b = rows.withColumn(BUCKET, self.bucket_of(F.col(self.key)))
+        return b.repartition(F.col(BUCKET))
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Write one batch's rows as its delta, then compact when due."""
-        write_batch(rows.withColumn(BUCKET, self.bucket_of(F.col(self.key))),
-                    f"{self.root}/deltas", batch_id, partition_by=BUCKET)
+        write_batch(self._bucketed(rows), f"{self.root}/deltas", batch_id, partition_by=BUCKET)
         if (batch_id + 1) % self.compact_every == 0:
             self.compact(batch_id)
 
     def compact(self, batch_id: int) -> None:
         merged = self.read(before=batch_id + 1)
         if merged is not None:
-            write_batch(merged.withColumn(BUCKET, self.bucket_of(F.col(self.key))),
-                        f"{self.root}/base", batch_id, partition_by=BUCKET)
+            write_batch(self._bucketed(merged), f"{self.root}/base", batch_id, partition_by=BUCKET)
