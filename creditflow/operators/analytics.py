@@ -7,11 +7,11 @@ share of all records, and a window would put all of them in one task.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditflow.functions.timefmt import utc_day
+from creditflow.session import checkpoint_root
 from creditflow.policy import LEAVES
 
 
@@ -102,11 +102,13 @@ def refused_then_approved(decisions: DataFrame) -> DataFrame:
     before that approval. Records without an ID form one group of their own.
     Two aggregations joined back on ID (NULL-safe), no per-borrower window."""
     cls = F.get(F.col("Decision"), 0)
+    checkpoint_root(decisions.sparkSession)
     # The slim per-record table feeds three branches that prune different
-    # columns, so it is kept once instead of decoding the topic three times.
+    # columns; it is written once to the checkpoint folder instead of
+    # decoding the topic three times.
     rows = decisions.select(
         "ID", order_key().alias("k"), (cls == "Poor").alias("poor"),
-        cls.isin("Good", "Standard").alias("ok")).persist(StorageLevel.MEMORY_AND_DISK)
+        cls.isin("Good", "Standard").alias("ok")).checkpoint()
     first_refusal = rows.where("poor").groupBy("ID").agg(F.min("k").alias("fr"))
     r, f = rows.alias("r"), first_refusal.alias("f")
     after = (r.where("r.ok").join(f, F.col("r.ID").eqNullSafe(F.col("f.ID")))

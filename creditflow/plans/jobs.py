@@ -18,7 +18,7 @@ from creditflow.operators.decision import tree_row_function
 from creditflow.operators.messages import distinct_records, scored_records
 from creditflow.plans import files as file_plans
 from creditflow.plans import stored
-from creditflow.session import new_job_dir
+from creditflow.session import checkpoint_root, new_job_dir
 from creditflow.sinks import jdbc
 from creditflow.sinks.documents import write_documents
 from creditflow.sinks.files import read_batches, write_batch
@@ -188,7 +188,8 @@ def reissue_contracts_from_table(spark: SparkSession, data_dir: str,
     borrowers with a name line, rejects for the others."""
     job_dir = job_dir or new_job_dir(spark, "reissue")
     root = job_dir.split(":", 1)[1] if job_dir.startswith("file:") else job_dir
-    rows = stored.reissue_contract_rows(spark, data_dir).persist()
+    checkpoint_root(spark)
+    rows = stored.reissue_contract_rows(spark, data_dir).checkpoint()
     write_documents(rows, f"{root}/documents").write.parquet(f"{job_dir}/manifest")
     stored.reissue_contract_rejects(spark, data_dir).write.parquet(f"{job_dir}/rejects")
     return rows
@@ -214,8 +215,10 @@ def train_credit_tree(spark: SparkSession, data_dir: str, model_dir: str | None
     """Fit a depth-5 tree on the stored decisions, save it, and predict the
     training rows."""
     model_dir = model_dir or f"{new_job_dir(spark, 'tree')}/model"
-    rows = tree_model.training_rows(read_table(spark, data_dir, "decision_log")).persist()
-    model = tree_model.fit_tree(rows)
+    rows = tree_model.training_rows(read_table(spark, data_dir, "decision_log"))
+    cached = rows.persist()
+    model = tree_model.fit_tree(cached)
+    cached.unpersist()
     model.write().overwrite().save(model_dir)
     out = tree_model.predict(model, rows).select("proc_time", "ID", "log_file", "stored_class",
                                                  "predicted_class")
