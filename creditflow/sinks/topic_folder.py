@@ -3,29 +3,31 @@ without a broker: the same columns a Kafka source delivers."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.sinks.files import write_batch
 
-OFFSETS_PER_BATCH = 1 << 32
+# Offsets are batch_id * 2^44 plus Spark's monotonically increasing id, which
+# stays below 2^44 while a batch has at most 2^11 tasks of under 2^33 rows.
+OFFSETS_PER_BATCH = 1 << 44
+MAX_TASKS = 1 << 11
 
 
 def envelopes(messages: DataFrame, topic: str, partitions: int, batch_id: int,
               key: str = "msg_key", value: str = "value") -> DataFrame:
-    """Envelope rows for one published batch. The partition follows the key
-    (so one key keeps its order); offsets grow with the batch and are unique
-    within a partition; the timestamp is the publish time."""
+    """Envelope rows for one published batch. The partition follows the key;
+    offsets are unique, grow from batch to batch and, within a batch, in each
+    task's order, without a shuffle: a key holding most of the messages does
+    not end up in one task. The timestamp is the publish time."""
+    if messages.rdd.getNumPartitions() > MAX_TASKS:
+        messages = messages.coalesce(MAX_TASKS)
     part = F.pmod(F.xxhash64(F.col(key)), F.lit(partitions)).cast("int")
-    keyed = messages.select(F.col(key).cast("binary").alias("key"),
-                            F.col(value).cast("binary").alias("value"), part.alias("partition"))
-    # Numbering runs per topic partition within one micro-batch, which the
-    # trigger size bounds.
-    pos = F.row_number().over(Window.partitionBy("partition").orderBy("key", "value")) - 1
-    return keyed.select("key", "value", F.lit(topic).alias("topic"), "partition",
-                        (F.lit(batch_id).cast("long") * OFFSETS_PER_BATCH + pos).alias("offset"),
-                        F.current_timestamp().alias("timestamp"),
-                        F.lit(0).alias("timestampType"))
+    offset = F.lit(batch_id).cast("long") * OFFSETS_PER_BATCH + F.monotonically_increasing_id()
+    return messages.select(F.col(key).cast("binary").alias("key"),
+                           F.col(value).cast("binary").alias("value"), F.lit(topic).alias("topic"),
+                           part.alias("partition"), offset.alias("offset"),
+                           F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
 
 
 def publish_batch(messages: DataFrame, folder: str, topic: str, partitions: int, batch_id: int) -> bool:
