@@ -30,13 +30,22 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
 def compact_folder(spark: SparkSession, folder: str,
                    target_file_bytes: int = TARGET_FILE_BYTES) -> str:
     """Rewrite ``folder`` into files of about ``target_file_bytes``;
-    returns where the replaced files were moved."""
+    returns where the replaced files were moved.
+
+    A folder written by the stream sinks (one ``batch_id=<n>`` folder per
+    micro-batch) keeps that layout: all rows move into the folder of the
+    newest batch, so the sink's next batch appends beside it."""
     folder = folder.rstrip("/")
     files = max(1, math.ceil(folder_bytes(spark, folder) / target_file_bytes))
     tag = uuid.uuid4().hex[:8]
     staging = f"{folder}.compacting-{tag}"
-    (spark.read.option("pathGlobFilter", "*.parquet").parquet(folder)
-     .repartition(files).write.mode("error").parquet(staging))
+    batches = [int(d.split("=", 1)[1]) for d in fs.child_dirs(spark, folder) if d.startswith("batch_id=")]
+    if batches:
+        rows = spark.read.parquet(folder).drop("batch_id")
+        rows.repartition(files).write.mode("error").parquet(f"{staging}/batch_id={max(batches)}")
+    else:
+        (spark.read.option("pathGlobFilter", "*.parquet").parquet(folder)
+         .repartition(files).write.mode("error").parquet(staging))
     replaced = f"{folder}.replaced-{tag}"
     if not fs.rename(spark, folder, replaced):
         fs.delete_own(spark, staging)

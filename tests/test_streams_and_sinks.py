@@ -253,3 +253,23 @@ def test_replayed_files_score_like_the_files(spark):
     cols = ["ID", "Credit_Mix", "Num_Credit_Card", "Interest_Rate", "Decision"]
     want = jobs.score_application_files(spark, d)
     assert Counter(rows_of(scored, cols)) == Counter(rows_of(want, cols))
+
+
+def test_sink_folder_compacts_and_keeps_appending(spark, topic_in_parts):
+    from creditflow.operators.compaction import compact_folder
+    src = tempfile.mkdtemp(prefix="topic-")
+    os.makedirs(f"{src}/loan_messages.parquet")
+    parts = sorted(os.listdir(f"{topic_in_parts}/loan_messages.parquet"))
+    for p in parts[:3]:
+        shutil.copy(f"{topic_in_parts}/loan_messages.parquet/{p}", f"{src}/loan_messages.parquet/{p}")
+    job = tempfile.mkdtemp(prefix="job-")
+    first = streams.stream_decisions_to_parquet(spark, src, job_dir=job).count()
+    folder = f"{job}/decisions"
+    compact_folder(spark, folder)
+    assert [d for d in os.listdir(folder) if d.startswith("batch_id=")] and \
+        spark.read.parquet(folder).drop("batch_id").count() == first
+    for p in parts[3:]:
+        shutil.copy(f"{topic_in_parts}/loan_messages.parquet/{p}", f"{src}/loan_messages.parquet/{p}")
+    out = streams.stream_decisions_to_parquet(spark, src, job_dir=job)
+    cols = ["partition", "offset", "Decision"]
+    assert Counter(rows_of(out, cols)) == Counter(rows_of(topic.scored_decisions(spark, topic_in_parts), cols))
