@@ -152,6 +152,9 @@ def test_sql_jobs(spark):
     assert jdbc.scan_jdbc(spark, url2, "Decision").count() == log_rows
     url = jdbc.embedded_url("repairtest")
     jdbc.append_rows(spark.read.parquet(f"{d}/decision_entries.parquet"), url, "decision_entries")
+    parts = jdbc.scan_jdbc(spark, url, "decision_entries", partition_column="entry_id", lower=0,
+                           upper=entries, num_partitions=4)
+    assert parts.rdd.getNumPartitions() == 4 and parts.count() == entries
     report = jobs.decision_table_duplicates(spark, d, repair=True, url=url)
     removed = sum(r["copies"] - 1 for r in report.collect())
     assert jdbc.scan_jdbc(spark, url, "decision_entries").count() == entries - removed
