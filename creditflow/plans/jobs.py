@@ -175,8 +175,7 @@ def write_contract_documents(spark: SparkSession, data_dir: str, job_dir: str |
     """Render and write one document per contract row; returns the manifest."""
     from creditflow.sinks.documents import text_renderer
     job_dir = job_dir or new_job_dir(spark, "documents")
-    root = job_dir.split(":", 1)[1] if job_dir.startswith("file:") else job_dir
-    manifest = write_documents(stored.contract_rows(spark, data_dir), root,
+    manifest = write_documents(stored.contract_rows(spark, data_dir), job_dir,
                                renderer or text_renderer, logo, signature)
     manifest.write.parquet(f"{job_dir}/manifest")
     return spark.read.parquet(f"{job_dir}/manifest")
@@ -187,10 +186,9 @@ def reissue_contracts_from_table(spark: SparkSession, data_dir: str,
     """Re-issue contracts from the SQL decision table: documents for
     borrowers with a name line, rejects for the others."""
     job_dir = job_dir or new_job_dir(spark, "reissue")
-    root = job_dir.split(":", 1)[1] if job_dir.startswith("file:") else job_dir
     checkpoint_root(spark)
     rows = stored.reissue_contract_rows(spark, data_dir).checkpoint()
-    write_documents(rows, f"{root}/documents").write.parquet(f"{job_dir}/manifest")
+    write_documents(rows, f"{job_dir}/documents").write.parquet(f"{job_dir}/manifest")
     stored.reissue_contract_rejects(spark, data_dir).write.parquet(f"{job_dir}/rejects")
     return rows
 

@@ -19,6 +19,19 @@ from pyspark.sql import DataFrame
 MANIFEST_SCHEMA = "ID string, file_name string, path string, bytes long, status string"
 
 
+def mounted_path(location: str) -> str:
+    """The file-system path of a folder given as a path or ``file:`` URI.
+    Documents are written with plain file I/O from the executors, so other
+    schemes (hdfs://, s3a://) must be reached through a mount."""
+    if location.startswith("file://"):
+        return location[len("file://"):]
+    if location.startswith("file:"):
+        return location[len("file:"):]
+    if "://" in location:
+        raise ValueError(f"documents need a mounted file-system path, not {location}")
+    return location
+
+
 def text_renderer(text: str, logo: bytes | None = None, signature: bytes | None = None) -> bytes:
     """Default renderer: the contract as UTF-8 text. The images are placed by
     a layout renderer; plain text has nowhere to put them."""
@@ -49,6 +62,7 @@ def write_documents(contracts: DataFrame, root: str,
     """Render ``contract_text`` of each row and write it at
     ``root/file_name``, replacing an earlier document; returns the manifest
     (lazily: the documents are written when it is evaluated)."""
+    root = mounted_path(root)
 
     def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
