@@ -276,3 +276,14 @@ def test_sink_folder_compacts_and_keeps_appending(spark, topic_in_parts):
     out = streams.stream_decisions_to_parquet(spark, src, job_dir=job)
     cols = ["partition", "offset", "Decision"]
     assert Counter(rows_of(out, cols)) == Counter(rows_of(topic.scored_decisions(spark, topic_in_parts), cols))
+
+
+def test_documents_under_file_uri_stay_in_place(spark):
+    from creditflow.sinks.documents import mounted_path, write_documents
+    root = tempfile.mkdtemp(prefix="docs-")
+    rows = stored.contract_rows(spark, _dir("sf0.001")).limit(3)
+    manifest = write_documents(rows, "file:" + root).collect()
+    assert manifest and all(m["path"].startswith(root) and os.path.isfile(m["path"]) for m in manifest)
+    assert mounted_path("file:///data/x") == "/data/x"
+    with pytest.raises(ValueError):
+        mounted_path("hdfs://nn/x")
