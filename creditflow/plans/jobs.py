@@ -137,13 +137,14 @@ def replay_application_files(spark: SparkSession, data_dir: str, job_dir: str |
     like a topic. The lines come from the line table, or from raw ``*.csv``
     files dropped into ``raw_folder``. Returns the published rows."""
     from creditflow.sinks.topic_folder import publish_batch
-    from creditflow.sources.applications import stream_text_lines
+    from creditflow.sources.applications import number_lines, stream_text_lines
     job_dir = job_dir or new_job_dir(spark, "replay")
     lines = (stream_text_lines(spark, raw_folder) if raw_folder
              else stream_table(spark, data_dir, file_plans.LINES_TABLE))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = apps.typed_lines(batch).persist()
+        numbered = number_lines(batch) if raw_folder else batch
+        typed = apps.typed_lines(numbered).persist()
         published = apps.publishable(typed)
         write_batch(apps.line_rejects(typed), f"{job_dir}/rejects", batch_id)
         if servers:

@@ -18,27 +18,52 @@ _CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
 _QUOTED_FIELD = r'"(?:[^"]|"")*"'
 
 
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Number the lines of text rows ``(source_file, block, line)`` read in
+    splits, without a task holding a whole file.
+
+    Each split counts its lines; a prefix sum over the splits of a file (a
+    table with one row per split) gives every split its first line number,
+    and a row's position inside its split completes it.
+    """
+    from pyspark.sql import Window
+
+    rows = raw.withColumn("seq", F.monotonically_increasing_id())
+    blocks = rows.groupBy("source_file", "block").agg(F.count(F.lit(1)).alias("n"),
+                                                      F.min("seq").alias("first"))
+    earlier = Window.partitionBy("source_file").orderBy("block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    blocks = blocks.select("source_file", "block", "first",
+                           F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return (rows.join(blocks, ["source_file", "block"])
+            .select("source_file",
+                    (F.col("before") + F.col("seq") - F.col("first") + 1).cast("long").alias("line_no"),
+                    "line"))
+
+
+def _text_columns(df: DataFrame) -> DataFrame:
+    return df.select(F.col("_metadata.file_path").alias("source_file"),
+                     F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
+
+
 def read_text_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """Raw files as numbered lines. Each file is read whole by one task
-    (line numbers need the file's order), so this suits files of ordinary
-    size; the line table is the scalable input."""
-    files = (spark.read.option("pathGlobFilter", pattern).text(folder, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("source_file"), "value"))
-    return files.select("source_file", F.posexplode(F.split("value", "\n")).alias("pos", "line")) \
-        .select("source_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    """Raw files as numbered lines ``(source_file, line_no, line)``, read in
+    parallel splits. Only '\n' ends a line; a trailing '\r' stays for
+    ``clean_line`` to remove."""
+    return number_lines(_text_columns(
+        spark.read.option("pathGlobFilter", pattern).option("lineSep", "\n").text(folder)))
 
 
 def stream_text_lines(spark: SparkSession, folder: str, pattern: str = "*.csv",
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw files as numbered lines, as a stream: each file arriving in the
-    folder is read once, also across restarts of a checkpointed query."""
-    reader = spark.readStream.option("pathGlobFilter", pattern).option("wholetext", "true")
+    """Raw files as a stream of unnumbered text rows ``(source_file, block,
+    line)``: each file arriving in the folder is read once, also across
+    restarts of a checkpointed query. A micro-batch holds whole files, so
+    ``number_lines`` on the batch gives the line numbers."""
+    reader = spark.readStream.option("pathGlobFilter", pattern).option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.format("text").load(folder).select(
-        F.col("_metadata.file_path").alias("source_file"), "value")
-    return files.select("source_file", F.posexplode(F.split("value", "\n")).alias("pos", "line")) \
-        .select("source_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    return _text_columns(reader.format("text").load(folder))
 
 
 def clean_line(line: F.Column) -> F.Column:

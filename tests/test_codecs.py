@@ -200,15 +200,31 @@ def test_monitor_samples(spark, sf001):
 
 
 def test_stream_raw_files(spark, tmp_path):
-    from creditflow.sources.applications import stream_text_lines
+    from creditflow.plans.jobs import replay_application_files
     src = tmp_path / "in"
     src.mkdir()
-    # Made-up application file for the test.
+    # Made-up application files for the test.
     (src / "a.csv").write_text("h\nC1;x;x;x;x;x;3;12;x;x;x;x;x;Good;809,98\n", encoding="utf-8")
-    lines = stream_text_lines(spark, str(src))
-    q = (project_positional(scan_application_lines(lines)).writeStream.format("memory")
-         .queryName("raw_lines").option("checkpointLocation", str(tmp_path / "ck"))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    rows = spark.sql("SELECT line_no, ID, valid FROM raw_lines").collect()
-    assert [tuple(r) for r in rows] == [(2, "C1", True)]
+    (src / "b.csv").write_text("h\n\nC2;x;x;x;x;x;4;30;x;x;x;x;x;Bad;10\r\nshort\n", encoding="utf-8")
+    out = replay_application_files(spark, "", job_dir=str(tmp_path / "job"), raw_folder=str(src))
+    got = sorted((r["source_file"].rsplit("/", 1)[1], r["line_no"], r["ID"]) for r in out.collect())
+    assert got == [("a.csv", 2, "C1"), ("b.csv", 3, "C2")]
+    rejects = spark.read.parquet(str(tmp_path / "job" / "rejects")).collect()
+    assert [(r["line_no"], r["reason"]) for r in rejects] == [(4, "short_row")]
+
+
+def test_line_numbers_across_splits(spark, tmp_path):
+    from creditflow.sources.applications import read_text_lines
+    # Made-up file long enough to be cut into several splits.
+    lines = [f"C{i};x;{'y' * (i % 50)}" for i in range(20000)]
+    lines[5] = ""
+    (tmp_path / "big.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        df = read_text_lines(spark, str(tmp_path))
+        assert df.rdd.getNumPartitions() > 4
+        got = {r["line_no"]: r["line"] for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == {i + 1: line for i, line in enumerate(lines)}
