@@ -80,9 +80,7 @@ def append_decision_rows(spark: SparkSession, data_dir: str, url: str | None = N
     name, each with a new ``entry_id`` above the table's largest."""
     url = url or _db(new_job_dir(spark, "append"))
     _entries_to_sql(spark, data_dir, url, table)
-    top = jdbc.scan_jdbc(spark, url, f'(SELECT MAX("entry_id") AS m FROM {table}) t').first()["M"] \
-        if url.startswith("jdbc:derby:") else \
-        jdbc.scan_jdbc(spark, url, table).agg(F.max("entry_id")).first()[0]
+    top = jdbc.scan_jdbc(spark, url, table).agg(F.max("entry_id")).first()[0]
     log = read_table(spark, data_dir, "decision_log")
     given = log.select(
         (F.lit(int(top or 0) + 1) + F.monotonically_increasing_id()).alias("entry_id"),
