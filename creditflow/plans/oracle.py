@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating the results of some jobs
+"""Independent SQL (DuckDB dialect) stating the results of some jobs
 independently of their Spark plans; the tests run both and compare. Each
 ``sql/<job>.sql`` file reads the input tables as views named after them."""
 

@@ -1,4 +1,4 @@
-"""Jobs whose result the reference SQL states, run in Spark and in DuckDB
+"""Jobs whose result the SQL in plans/sql states, run in Spark and in DuckDB
 over the same tables and compared as multisets (or in order where the order
 is part of the result)."""
 

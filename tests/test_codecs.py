@@ -15,6 +15,7 @@ from creditflow.functions.timefmt import format_utc_seconds, parse_utc_seconds,
 from creditflow.operators.applications import line_rejects, project_positional
 from creditflow.sources.applications import scan_application_lines
 
+# Payloads made up for the test, deliberately broken ones included:
 # (payload, ID, debt, mix, cards, interest, corrupt, malformed)
 PAYLOADS = [
     ('{"ID": "C1", "Outstanding_Debt": 809.98, "Credit_Mix": "Good", "Num_Credit_Card": 3, "Interest_Rate": 12}',
@@ -62,6 +63,8 @@ def test_encode_roundtrip(spark):
     assert back[1]["ID"] is None and back[1]["Num_Credit_Card"] == -1 and not back[1]["corrupt"]
 
 
+# Application file lines made up for the test: headers, quoting, bad numbers,
+# short and empty lines.
 LINES = [
     ("a.csv", 1, "ID;x;x;x;x;x;Num_Credit_Card;Interest_Rate;x;x;x;x;x;Credit_Mix;Outstanding_Debt;x;x;x"),
     ("a.csv", 2, "C1;r;May;18;\"Sales; retail \"\"senior\"\"\";1;3;12;1;1;1;1;1;Good;809,98;1;a;1\r"),
