@@ -30,6 +30,10 @@ JOBS = {
     "stored_rate_policy_check": stored.stored_rate_policy_check,
     "rate_percent": stored.rate_percent,
     "name_lookup_report": stored.name_lookup_report,
+    "scan_applications_csv": files.scan_applications_csv,
+    "project_positional": files.project_positional,
+    "application_line_rejects": files.application_line_rejects,
+    "score_application_files": files.score_application_files,
 }
 ORDERED = {"decision_history", "preview_decisions"}
 
