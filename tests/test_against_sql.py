@@ -38,8 +38,14 @@ JOBS = {
     "credit_decision": topic.credit_decision,
     "message_rejects": topic.message_rejects,
     "decision_leaf_counts": topic.decision_leaf_counts,
+    "filter_approved": topic.filter_approved,
+    "approval_rate_by_day": topic.approval_rate_by_day,
+    "decisions_by_credit_mix": topic.decisions_by_credit_mix,
+    "top_borrowers_by_applications": topic.top_borrowers_by_applications,
+    "latest_contract": stored.latest_contract,
+    "borrower_decision_summary": topic.borrower_decision_summary,
 }
-ORDERED = {"decision_history", "preview_decisions"}
+ORDERED = {"decision_history", "preview_decisions", "top_borrowers_by_applications"}
 
 
 def test_every_sql_file_has_a_job():
