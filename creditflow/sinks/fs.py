@@ -40,6 +40,15 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def child_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
+    """Files directly inside a folder (not recursive) ending in ``suffix``."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [str(s.getPath()) for s in fs.listStatus(p)
+            if s.isFile() and s.getPath().getName().endswith(suffix)]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
     return str(fs.makeQualified(p))

@@ -31,10 +31,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
 
 
 def scan_parquet_dir(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``*.parquet`` data file directly inside a folder (not recursive),
-    each row tagged with the file it came from."""
+    """Every ``*.parquet`` data file directly inside a folder (not recursive:
+    sub-folders are left alone), each row tagged with the file it came from."""
     from pyspark.sql import functions as F
-    return (spark.read.option("pathGlobFilter", "*.parquet")
-            .option("recursiveFileLookup", "false")
-            .parquet(folder)
-            .withColumn("log_file", F.col("_metadata.file_name")))
+
+    from creditflow.sinks import fs
+
+    files = fs.child_files(spark, folder, ".parquet")
+    if not files:
+        raise FileNotFoundError(f"no .parquet files directly in {folder}")
+    return spark.read.parquet(*files).withColumn("log_file", F.col("_metadata.file_name"))

@@ -287,3 +287,15 @@ def test_documents_under_file_uri_stay_in_place(spark):
     assert mounted_path("file:///data/x") == "/data/x"
     with pytest.raises(ValueError):
         mounted_path("hdfs://nn/x")
+
+
+def test_parquet_folder_scan_is_not_recursive(spark):
+    from creditflow.sources.tables import scan_parquet_dir
+    folder = tempfile.mkdtemp(prefix="log-")
+    log = spark.read.parquet(os.path.join(_dir("sf0.001"), "decision_log.parquet")).drop("log_file")
+    log.coalesce(2).write.mode("append").parquet(folder)
+    log.limit(5).write.parquet(os.path.join(folder, "older", "x=1"))
+    open(os.path.join(folder, "notes.txt"), "w").write("not data")
+    got = scan_parquet_dir(spark, folder)
+    assert got.count() == log.count() and "x" not in got.columns
+    assert got.select("log_file").distinct().count() >= 1
