@@ -230,3 +230,30 @@ def test_id_variants_fold_ascii_only(spark):
     df = spark.createDataFrame(rows, "ID string")
     got = {r["normal_id"]: (r["variants"], r["records"], r["canonical_records"]) for r in id_variants(df).collect()}
     assert got == {"C1": (3, 3, 1)}
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    from creditflow.plans import stored as stored_plans
+    d = _dir("odd")
+    jobs_to_check = [topic.approval_rate_by_day, topic.message_quality_by_day,
+                     stored_plans.format_timestamp, stored_plans.count_decisions_by_day]
+
+    def snapshot():
+        out = []
+        for job in jobs_to_check:
+            rows = []
+            for r in job(spark, d).collect():
+                rows.append(tuple(v.isoformat() if hasattr(v, "isoformat") else v
+                                  for v in r))
+            out.append(sorted(rows, key=repr))
+        return out
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = snapshot()
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        other = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert utc == other
