@@ -35,8 +35,13 @@ def flatten_messages(messages: DataFrame, keep_value: bool = False) -> DataFrame
 
 
 def distinct_records(messages: DataFrame, keep_value: bool = False) -> DataFrame:
-    """One decoded row per distinct record."""
-    return flatten_messages(messages, keep_value).dropDuplicates(RECORD_KEY)
+    """One decoded row per distinct record.
+
+    Copies of a record are identical in every column, so removing duplicate
+    rows is the same as keeping one row per (topic, partition, offset). It
+    plans as a hash aggregation with map-side combining, where keeping the
+    first row per key would sort the whole topic."""
+    return flatten_messages(messages, keep_value).distinct()
 
 
 def scored_records(messages: DataFrame, policy: CreditPolicy = DEFAULT_POLICY,
