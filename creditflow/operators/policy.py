@@ -49,9 +49,12 @@ def policy_at(df: DataFrame, policies: DataFrame, ts: str = "proc_time") -> Data
         lo = F.floor(F.unix_micros("seg_start") / _DAY_US)
         hi_ts = F.coalesce(F.col("seg_end"), F.lit(df.agg(F.max(ts)).scalar()))
         hi = F.floor(F.unix_micros(hi_ts) / _DAY_US)
-        by_day = segs.withColumn("_day", F.explode(F.sequence(lo, hi)))
-        joined = df.withColumn("_day", day).join(by_day, (F.col("_day") == by_day["_day"]) & inside,
-                                                 "left").drop("_day")
+        # Segments that start after the newest record cover no record.
+        days = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
+        by_day = segs.withColumn("_seg_day", F.explode(days))
+        joined = (df.withColumn("_day", day)
+                  .join(by_day, (F.col("_day") == F.col("_seg_day")) & inside, "left")
+                  .drop("_day", "_seg_day"))
     return joined.select(*df.columns, "policy_code",
                          F.coalesce("rate_good", F.lit(DEFAULT_POLICY.rate_good)).alias("rate_good"),
                          F.coalesce("rate_standard", F.lit(DEFAULT_POLICY.rate_standard))

@@ -257,3 +257,16 @@ def test_results_do_not_depend_on_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert utc == other
+
+
+@pytest.mark.parametrize("sf", SETS)
+def test_policy_join_paths_agree(spark, sf, monkeypatch):
+    from creditflow.operators import policy as policy_ops
+    from creditflow.plans import stored as stored_plans
+    cols = ["partition", "offset", "policy_code", "offered_rate"]
+    broadcast = Counter(tuple(r[c] for c in cols)
+                        for r in stored_plans.policy_asof_decisions(spark, _dir(sf)).collect())
+    monkeypatch.setattr(policy_ops, "MAX_BROADCAST_SEGMENTS", 0)
+    bucketed = Counter(tuple(r[c] for c in cols)
+                       for r in stored_plans.policy_asof_decisions(spark, _dir(sf)).collect())
+    assert bucketed == broadcast
