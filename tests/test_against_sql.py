@@ -87,3 +87,17 @@ def test_matches_sql(spark, name, sf):
         assert got == expected
     else:
         assert Counter(got) == Counter(expected)
+
+
+@pytest.mark.parametrize("bucket_size", [7, 64, 1000])
+def test_late_messages_across_offset_buckets(spark, bucket_size):
+    import os
+    from pyspark.sql import functions as F
+
+    from creditflow.operators.analytics import late_records
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    names, expected = duck(data_dir, oracle.sql_for("late_messages"))
+    m = topic.messages_table(spark, data_dir).select(
+        "topic", "partition", "offset", F.col("timestamp").alias("proc_time")).distinct()
+    got = rows_of(late_records(m, bucket_size=bucket_size))
+    assert Counter(got) == Counter(expected)
