@@ -66,6 +66,7 @@ JOBS = {
     "approx_top_borrowers": topic.approx_top_borrowers,
     "compact_decision_log": jobs.compact_decision_log,
     "application_file_report": files.application_file_report,
+    "stream_message_rejects": streams.stream_message_rejects,
 }
 ORDERED = {"decision_history", "preview_decisions", "top_borrowers_by_applications"}
 

@@ -299,3 +299,11 @@ def test_parquet_folder_scan_is_not_recursive(spark):
     got = scan_parquet_dir(spark, folder)
     assert got.count() == log.count() and "x" not in got.columns
     assert got.select("log_file").distinct().count() >= 1
+
+
+def test_quarantine_is_exactly_once_across_restarts(spark):
+    job = tempfile.mkdtemp(prefix="job-")
+    first = Counter(rows_of(streams.stream_message_rejects(spark, _dir("odd"), job_dir=job)))
+    again = Counter(rows_of(streams.stream_message_rejects(spark, _dir("odd"), job_dir=job)))
+    want = Counter(rows_of(topic.message_rejects(spark, _dir("odd"))))
+    assert first == again == want
