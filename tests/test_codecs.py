@@ -231,3 +231,13 @@ def test_line_numbers_across_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == {i + 1: line for i, line in enumerate(lines)}
+
+
+def test_command_line_writes_a_job_result(spark, sf001, tmp_path, capsys):
+    from creditflow.__main__ import available_jobs, main
+    assert {"credit_decision", "stream_credit_decisions", "decision_history"} <= set(available_jobs())
+    out = str(tmp_path / "leaves")
+    assert main(["decision_leaf_counts", sf001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 9
+    assert main(["preview_decisions", sf001, "--show", "3"]) == 0
+    assert "entry_id" in capsys.readouterr().out
