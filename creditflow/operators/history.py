@@ -118,8 +118,10 @@ def confusion(log: DataFrame, policy: CreditPolicy = DEFAULT_POLICY) -> DataFram
     counts = r.groupBy(F.get(F.col("stored"), 0).alias("stored_class"),
                        F.coalesce(leaf_class(F.col("leaf")), F.lit("REJECT")).alias("current_class")
                        ).agg(F.count(F.lit(1)).alias("rows"))
-    total = log.agg(F.count(F.lit(1))).scalar()
-    return counts.withColumn("share", F.col("rows") / total)
+    # The grouped result has one row per class pair: the total comes from
+    # it, not from a second scan of the log.
+    from pyspark.sql import Window
+    return counts.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy()))
 
 
 def monitor_counts(table: Callable[[], DataFrame], every_seconds: float = 5.0,
