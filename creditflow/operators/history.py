@@ -141,3 +141,15 @@ def monitor_counts(table: Callable[[], DataFrame], every_seconds: float = 5.0,
             break
         time.sleep(max(0.0, every_seconds - (time.monotonic() - started)))
     return taken
+
+
+def drift_by_day(log: DataFrame, policy: CreditPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Per UTC day and stored class of the decision log: stored decisions,
+    how many today's tree would decide differently (a different array,
+    unscorable included), and that share."""
+    r = rescore_log(log, policy)
+    differs = ~F.col("stored").eqNullSafe(F.col("current"))
+    return (r.groupBy(utc_day(F.col("proc_time")).alias("day"),
+                      F.get(F.col("stored"), 0).alias("stored_class"))
+            .agg(F.count(F.lit(1)).alias("decisions"), F.count(F.when(differs, 1)).alias("changed"))
+            .withColumn("changed_share", F.col("changed") / F.col("decisions")))

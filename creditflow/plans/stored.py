@@ -174,6 +174,12 @@ def decision_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.confusion(_log(spark, data_dir))
 
 
+def decision_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and stored class, the share of stored decisions today's tree
+    would decide differently: where stored rules and current rules part."""
+    return hist.drift_by_day(_log(spark, data_dir))
+
+
 def backfill_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Parquet log's rows as the SQL table ``Decision`` stores them."""
     log = _log(spark, data_dir)

@@ -67,6 +67,7 @@ JOBS = {
     "compact_decision_log": jobs.compact_decision_log,
     "application_file_report": files.application_file_report,
     "stream_message_rejects": streams.stream_message_rejects,
+    "decision_drift_by_day": stored.decision_drift_by_day,
 }
 ORDERED = {"decision_history", "preview_decisions", "top_borrowers_by_applications"}
 
