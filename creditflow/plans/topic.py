@@ -117,10 +117,13 @@ def refused_then_approved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records older than an earlier offset of their partition, and by how much."""
+    """Records older than an earlier offset of their partition, and by how
+    much. Copies share offset and timestamp, so they cannot change any
+    record's earlier maximum: the scan runs on the rows as stored and only
+    the (small) result is de-duplicated."""
     m = messages_table(spark, data_dir).select("topic", "partition", "offset",
-                                          F.col("timestamp").alias("proc_time"))
-    return analytics.late_records(m.dropDuplicates(["topic", "partition", "offset"]))
+                                               F.col("timestamp").alias("proc_time"))
+    return analytics.late_records(m).distinct()
 
 
 def replayed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,9 +139,12 @@ def id_variants_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_borrowers_by_day(spark: SparkSession, data_dir: str,
                                      rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct borrowers per day."""
+    """HyperLogLog++ estimate of distinct borrowers per day. Replayed copies
+    cannot change a distinct count, so the records are not de-duplicated
+    first: the only shuffle is the sketches' partial aggregates."""
     from creditflow.functions.timefmt import utc_day
-    r = distinct_records(messages_table(spark, data_dir)).where(F.col("ID").isNotNull())
+    from creditflow.operators.messages import flatten_messages
+    r = flatten_messages(messages_table(spark, data_dir)).where(F.col("ID").isNotNull())
     return r.groupBy(utc_day(F.col("proc_time")).alias("day")).agg(
         F.approx_count_distinct("ID", rsd).alias("borrowers"))
 
