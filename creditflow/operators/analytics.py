@@ -194,3 +194,34 @@ def rejects_by_day(rejects: DataFrame) -> DataFrame:
     """Quarantined records per UTC day and reason."""
     return (rejects.groupBy(utc_day(F.col("proc_time")).alias("day"), "reason")
             .agg(F.count(F.lit(1)).alias("records")))
+
+
+def reapplication_gaps(decisions: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+    """For every scored record of a borrower after the first: the previous
+    record (by time, partition, offset), the gap in whole seconds, and
+    whether the class changed.
+
+    A window over one borrower would hold all of a hot borrower's records in
+    one task. Records are instead cut into (borrower, time bucket) groups:
+    each group finds predecessors locally, and its first record takes the
+    last record of the borrower's previous non-empty bucket, from a table
+    with one row per (borrower, bucket).
+    """
+    width = bucket_seconds * 1_000_000
+    d = (decisions.where(F.col("ID").isNotNull())
+         .select("ID", "partition", "offset", "proc_time",
+                 F.get(F.col("Decision"), 0).alias("credit_class"))
+         .withColumn("bucket", F.floor(F.unix_micros("proc_time") / width))
+         .withColumn("rec", F.struct(order_key().alias("k"), "credit_class")))
+    last = d.groupBy("ID", "bucket").agg(F.max_by("rec", F.col("rec.k")).alias("last"))
+    carry = last.select("ID", "bucket", F.lag("last").over(
+        Window.partitionBy("ID").orderBy("bucket")).alias("carry"))
+    inside = Window.partitionBy("ID", "bucket").orderBy(F.col("rec.k"))
+    prev = F.coalesce(F.lag("rec").over(inside), F.col("carry"))
+    return (d.join(carry, ["ID", "bucket"]).withColumn("prev", prev).where(F.col("prev").isNotNull())
+            .select("ID", "partition", "offset", "proc_time",
+                    F.col("prev.k.proc_time").alias("previous_time"),
+                    F.floor((F.unix_micros("proc_time") - F.unix_micros("prev.k.proc_time")) / 1_000_000)
+                    .cast("long").alias("gap_seconds"),
+                    F.col("prev.credit_class").alias("previous_class"), "credit_class",
+                    (F.col("credit_class") != F.col("prev.credit_class")).alias("changed")))

@@ -116,6 +116,12 @@ def refused_then_approved(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.refused_then_approved(scored_decisions(spark, data_dir))
 
 
+def borrower_reapplication_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time between a borrower's consecutive scored applications and whether
+    the decision changed, to see how refused borrowers come back."""
+    return analytics.reapplication_gaps(scored_decisions(spark, data_dir))
+
+
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records older than an earlier offset of their partition, and by how
     much. Copies share offset and timestamp, so they cannot change any

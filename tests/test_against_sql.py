@@ -68,6 +68,7 @@ JOBS = {
     "application_file_report": files.application_file_report,
     "stream_message_rejects": streams.stream_message_rejects,
     "decision_drift_by_day": stored.decision_drift_by_day,
+    "borrower_reapplication_gaps": topic.borrower_reapplication_gaps,
 }
 ORDERED = {"decision_history", "preview_decisions", "top_borrowers_by_applications"}
 

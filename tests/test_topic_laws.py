@@ -270,3 +270,22 @@ def test_policy_join_paths_agree(spark, sf, monkeypatch):
     bucketed = Counter(tuple(r[c] for c in cols)
                        for r in stored_plans.policy_asof_decisions(spark, _dir(sf)).collect())
     assert bucketed == broadcast
+
+
+@pytest.mark.parametrize("sf", SETS)
+@pytest.mark.parametrize("bucket_seconds", [60, 86_400])
+def test_reapplication_gaps_brute_force(spark, decisions, sf, bucket_seconds):
+    from creditflow.operators.analytics import reapplication_gaps
+    by_id = defaultdict(list)
+    for r in decisions[sf]:
+        if r["ID"] is not None:
+            by_id[r["ID"]].append(r)
+    want = Counter()
+    for i, rows in by_id.items():
+        rows.sort(key=lambda r: (r["proc_time"], r["partition"], r["offset"]))
+        for a, b in zip(rows, rows[1:]):
+            gap = int((b["proc_time"] - a["proc_time"]).total_seconds() // 1)
+            want[(i, b["partition"], b["offset"], gap, a["Decision"][0], b["Decision"][0])] += 1
+    got = Counter((r["ID"], r["partition"], r["offset"], r["gap_seconds"], r["previous_class"], r["credit_class"])
+                  for r in reapplication_gaps(topic.scored_decisions(spark, _dir(sf)), bucket_seconds).collect())
+    assert got == want
