@@ -307,3 +307,20 @@ def test_quarantine_is_exactly_once_across_restarts(spark):
     again = Counter(rows_of(streams.stream_message_rejects(spark, _dir("odd"), job_dir=job)))
     want = Counter(rows_of(topic.message_rejects(spark, _dir("odd"))))
     assert first == again == want
+
+
+def test_running_count_continues_after_restart(spark, topic_in_parts):
+    src = tempfile.mkdtemp(prefix="topic-")
+    os.makedirs(f"{src}/loan_messages.parquet")
+    parts = sorted(os.listdir(f"{topic_in_parts}/loan_messages.parquet"))
+    for p in parts[:3]:
+        shutil.copy(f"{topic_in_parts}/loan_messages.parquet/{p}", f"{src}/loan_messages.parquet/{p}")
+    job = tempfile.mkdtemp(prefix="job-")
+    first = streams.stream_running_count(spark, src, job_dir=job).first()
+    for p in parts[3:]:
+        shutil.copy(f"{topic_in_parts}/loan_messages.parquet/{p}", f"{src}/loan_messages.parquet/{p}")
+    final = streams.stream_running_count(spark, src, job_dir=job).first()
+    recs = topic.credit_decision(spark, topic_in_parts)
+    assert first["records"] < final["records"] == recs.count()
+    assert final["decisions"] == recs.where("leaf is not null").count()
+    assert final["records"] == final["decisions"] + final["rejected"]
