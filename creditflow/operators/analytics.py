@@ -1,8 +1,10 @@
 """Reports over scored topic records.
 
 Per-borrower results are plain aggregations (partial aggregation on the map
-side), never windows partitioned by borrower: one borrower may hold a large
-share of all records, and a window would put all of them in one task.
+side), never a window over all records of one borrower: one borrower may
+hold a large share of all records, and such a window would put all of them
+in one task. Where order within a borrower matters, records are cut into
+time buckets first and only a small per-bucket table is ordered per borrower.
 """
 
 from __future__ import annotations
@@ -11,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditflow.functions.timefmt import utc_day
-from creditflow.session import checkpoint_root
 from creditflow.policy import LEAVES
+from creditflow.session import checkpoint_root
 
 
 def _count_if(cond) -> F.Column:
