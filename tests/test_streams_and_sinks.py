@@ -324,3 +324,10 @@ def test_running_count_continues_after_restart(spark, topic_in_parts):
     assert first["records"] < final["records"] == recs.count()
     assert final["decisions"] == recs.where("leaf is not null").count()
     assert final["records"] == final["decisions"] + final["rejected"]
+
+
+def test_pdf_renderer_when_available():
+    pytest.importorskip("fpdf")
+    from creditflow.sinks.documents import pdf_renderer
+    data = pdf_renderer("Umowa o zawarcie kredytu\nPozyczkobiorca: Anna")
+    assert data[:4] == b"%PDF"
