@@ -61,14 +61,19 @@ def write_documents(contracts: DataFrame, root: str,
                     logo: bytes | None = None, signature: bytes | None = None) -> DataFrame:
     """Render ``contract_text`` of each row and write it at
     ``root/file_name``, replacing an earlier document; returns the manifest
-    (lazily: the documents are written when it is evaluated)."""
-    root = mounted_path(root)
+    (lazily: the documents are written when it is evaluated). Rows without a
+    file name or text, or whose path would leave ``root``, are listed as
+    skipped instead of written."""
+    root = os.path.abspath(mounted_path(root))
 
     def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             out = []
             for id_, name, text in zip(b["ID"], b["file_name"], b["contract_text"]):
-                path = os.path.join(root, name)
+                path = os.path.abspath(os.path.join(root, name)) if name else None
+                if path is None or text is None or os.path.commonpath([root, path]) != root:
+                    out.append((id_, name, path, 0, "skipped"))
+                    continue
                 os.makedirs(os.path.dirname(path), exist_ok=True)
                 data = renderer(text, logo, signature)
                 tmp = f"{path}.{uuid.uuid4().hex[:8]}.tmp"

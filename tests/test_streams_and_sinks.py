@@ -331,3 +331,14 @@ def test_pdf_renderer_when_available():
     from creditflow.sinks.documents import pdf_renderer
     data = pdf_renderer("Umowa o zawarcie kredytu\nPozyczkobiorca: Anna")
     assert data[:4] == b"%PDF"
+
+
+def test_documents_skip_unusable_rows(spark):
+    from creditflow.sinks.documents import write_documents
+    root = tempfile.mkdtemp(prefix="docs-")
+    # Made-up rows: one good, one without a file name, one escaping the folder.
+    rows = spark.createDataFrame([("1", "umowy/1_umowa.pdf", "text"), ("2", None, "text"),
+                                  ("3", "../outside.pdf", "text")], "ID string, file_name string, contract_text string")
+    got = {r["ID"]: r["status"] for r in write_documents(rows, root).collect()}
+    assert got == {"1": "written", "2": "skipped", "3": "skipped"}
+    assert not os.path.exists(os.path.join(os.path.dirname(root), "outside.pdf"))
