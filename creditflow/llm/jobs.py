@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditflow.llm import near_duplicates, quality_rules
+from creditflow.llm import (
+    bpe,
+    decontamination,
+    line_copies,
+    near_duplicates,
+    quality_rules,
+    sharding,
+    substring_copies,
+)
 from creditflow.sources.tables import read_table
 
 
@@ -20,3 +30,40 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     found = near_duplicates.grouped(docs, ["doc_id"])
     return found.select("doc_id", "n_shingles", "component_id",
                         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its lines that have an earlier copy in it or in another document."""
+    return line_copies.copied_lines(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the benchmark items that it holds."""
+    found = decontamination.contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "items", (F.size("items") > 0).alias("contaminated"))
+
+
+def vocabulary(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """The text of a vocabulary file; the folder defaults to TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the number of tokens and digests of its ids and its decoded text."""
+    found = bpe.encoded(read_table(spark, data_dir, "documents"), vocabulary())
+    return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def shard_plan(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+    """The shard and slot of every document in a uniform shuffle with equal row counts."""
+    body = F.coalesce("text", F.lit(""))
+    rows = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(body) + 8).cast("long").alias("size"), F.crc32(body.cast("binary")).alias("text_crc32"))
+    return sharding.shuffled(rows, shards).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the passages that stand in an earlier document too."""
+    return substring_copies.repeated_passages(read_table(spark, data_dir, "documents"))

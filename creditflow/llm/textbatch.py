@@ -54,6 +54,19 @@ def chunks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, list[bytes
         yield first, texts
 
 
+class Runs:
+    """Hashes of any runs of a sequence of byte or character codes."""
+
+    def __init__(self, codes: np.ndarray):
+        self._inverse = _power_table(_INVERSE, len(codes) + 1)
+        self._sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+        np.cumsum((codes + np.uint64(1)) * _power_table(_BASE, len(codes)), out=self._sums[1:])
+
+    def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Equal runs have equal hashes, wherever they begin."""
+        return mix((self._sums[end] - self._sums[start]) * self._inverse[start])
+
+
 class Words:
     """The words of a list of texts.
 
@@ -71,10 +84,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
-        n = len(self.data)
-        sums = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum((self.data + np.uint64(1)) * _power_table(_BASE, n), out=sums[1:])
-        return mix((sums[self.end] - sums[self.start]) * _power_table(_INVERSE, n)[self.start])
+        return Runs(self.data).hashes(self.start, self.end)
 
 
 def windows(hashes: np.ndarray, width: int) -> np.ndarray:
