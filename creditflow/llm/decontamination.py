@@ -26,17 +26,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.llm.staging import map_rows, text_bytes
-from creditflow.llm.textbatch import Words, chunks, distinct
+from creditflow.llm.textbatch import MARKS, Words, chunks, distinct
 
 TERMS, RANK = 1 << 15, 32
-MARKS = 0
+BARE = 0
 PASSAGE, STEP = 32, 8
 WINDOWS = (16, 24, 32, 48, 64)
 NEAR = 0.8
 SURE, REWORDED = 0.8, 0.5
 ITEMS_AT_ONCE = 4096
-_TRIM = b".,;:!?\"'()[]{}<>|*#$%&-"
-_TRIMMED = np.isin(np.arange(256), list(_TRIM))
 
 
 @dataclass
@@ -50,18 +48,16 @@ class Item:
 
 
 def plain_words(text: bytes) -> list[bytes]:
-    return [w for w in (w.strip(_TRIM) for w in text.lower().split()) if w]
+    return [w for w in (w.strip(MARKS) for w in text.lower().split()) if w]
 
 
 def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed term of each word, MARKS if it is punctuation only, and the
+    """The hashed term of each word, BARE if it is punctuation only, and the
     first word of each text."""
     words = Words([t.lower() for t in texts])
-    for _ in range(3):
-        words.start = words.start + (_TRIMMED[words.data[words.start]] & (words.start < words.end - 1))
-        words.end = words.end - (_TRIMMED[words.data[words.end - 1]] & (words.end - 1 > words.start))
+    words.trim()
     terms = (words.hashes() >> np.uint64(49)).astype(np.int64)
-    terms[_TRIMMED[words.data[words.start]] & (words.end - words.start == 1)] = MARKS
+    terms[np.isin(words.data[words.start], list(MARKS)) & (words.end - words.start == 1)] = BARE
     return terms, words.first
 
 
@@ -101,18 +97,17 @@ def _summed(docs: DataFrame, add, shape: tuple[int, ...], kind: type) -> np.ndar
     return _total(docs.mapInArrow(run, "piece int, values binary"), shape, kind)
 
 
-def _product(texts: list[bytes], weight: np.ndarray, test: np.ndarray, total: np.ndarray) -> None:
-    """Add A'A test to total, A being the TF-IDF matrix of the texts' passages."""
+def _product(texts: list[bytes], scaled_test: np.ndarray, total: np.ndarray) -> None:
+    """Add T'A test to total: T has the passages' term counts, A is T by rarity."""
     terms, first = _terms(texts)
     if not len(terms):
         return
     cuts = _cuts(first, PASSAGE)
-    scaled = weight[terms][:, None]
-    seen = np.add.reduceat(scaled * test[terms], cuts)
-    back = scaled * np.repeat(seen, np.diff(cuts, append=len(terms)), axis=0)
+    seen = np.add.reduceat(scaled_test[terms], cuts)
+    passage = np.repeat(np.arange(len(cuts)), np.diff(cuts, append=len(terms)))
     order = np.argsort(terms, kind="stable")
     starts = np.flatnonzero(np.diff(terms[order], prepend=-1))
-    total[terms[order[starts]]] += np.add.reduceat(back[order], starts)
+    total[terms[order[starts]]] += np.add.reduceat(seen[passage[order]], starts)
 
 
 def latent_space(docs: DataFrame, items: list[bytes]) -> np.ndarray:
@@ -126,14 +121,16 @@ def latent_space(docs: DataFrame, items: list[bytes]) -> np.ndarray:
     counts = _summed(docs, count, (TERMS + 1,), np.int64)
     weight = np.log((1 + counts[TERMS]) / (1 + counts[:TERMS])).astype(np.float32)
     weight += np.float32(1e-3)
-    weight[MARKS] = 0
+    weight[BARE] = 0
     test = np.linalg.qr(np.random.default_rng(0).standard_normal((TERMS, RANK)))[0].astype(np.float32)
-    total = _summed(docs, lambda texts, t: _product(texts, weight, test, t), (TERMS, RANK), np.float32).astype(np.float64)
+    scaled = weight[:, None] * test
+    total = _summed(docs, lambda texts, t: _product(texts, scaled, t), (TERMS, RANK), np.float32).astype(np.float64)
     own = np.zeros((TERMS, RANK), np.float32)
     for k in range(0, len(items), 256):
-        _product(items[k:k + 256], weight, test, own)
+        _product(items[k:k + 256], scaled, own)
     if own.any():
         total += own * (np.linalg.norm(total) / np.linalg.norm(own))
+    total *= weight[:, None]
     # Factor A'A from its product with the test matrix (the Nystroem method).
     shift = np.finfo(np.float32).eps * max(np.linalg.norm(total), 1.0)
     total += shift * test
@@ -183,24 +180,31 @@ class Search:
         self.by_window = [(size // STEP, np.flatnonzero(nearest == k), np.ascontiguousarray(places[nearest == k].T))
                           for k, size in enumerate(WINDOWS) if (nearest == k).any()]
 
-    def near(self, texts: list[bytes]) -> set[tuple[int, int, int]]:
-        """(text, item, word at which the window begins)."""
+    def near(self, texts: list[bytes]) -> list[tuple[int, int, int]]:
+        """(text, item, word at which the window begins). Of windows that follow each
+        other in one text and are near the same item, the nearest."""
         terms, first = _terms(texts)
         if not len(terms):
-            return set()
+            return []
         cuts = _cuts(first, STEP)
         sums = np.zeros((len(cuts) + 1, self.space.shape[1]))
         np.cumsum(np.add.reduceat(self.space[terms], cuts), axis=0, dtype=np.float64, out=sums[1:])
         text = np.searchsorted(first, cuts, side="right") - 1
         last = np.searchsorted(cuts, first[1:])[text]
-        found = set()
+        found = []
         for blocks, items, places in self.by_window:
             begin = np.arange(len(cuts))
             end = np.minimum(begin + blocks, last)
             windows = (sums[end] - sums[begin]).astype(np.float32)
             windows /= np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
-            at, which = np.nonzero(windows @ places >= NEAR)
-            found.update(zip(text[at].tolist(), items[which].tolist(), (cuts[at] - first[text[at]]).tolist(), strict=True))
+            likeness = windows @ places
+            which, at = np.nonzero(likeness.T >= NEAR)
+            run = np.cumsum((np.diff(which, prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1)
+                            | (np.diff(text[at], prepend=-1) != 0))
+            best = np.lexsort((-likeness[at, which], run))
+            best = best[np.diff(run[best], prepend=0) != 0]
+            at, which = at[best], which[best]
+            found.extend(zip(text[at].tolist(), items[which].tolist(), (cuts[at] - first[text[at]]).tolist(), strict=True))
         return found
 
     def matches(self, texts: list[bytes]) -> list[list[int]]:
@@ -212,7 +216,7 @@ class Search:
             if item.item_id in out[text]:
                 continue
             if text not in split:
-                split = {text: [w.strip(_TRIM) for w in texts[text].lower().split()]}
+                split = {text: [w.strip(MARKS) for w in texts[text].lower().split()]}
             size = len(item.words)
             region = [w for w in split[text][max(0, word - size // 2 - STEP):word + size + size // 2 + STEP] if w]
             if confirmed(item, region):

@@ -14,6 +14,7 @@ from creditflow.llm import (
     near_duplicates,
     quality_rules,
     sharding,
+    site_quality,
     substring_copies,
 )
 from creditflow.sources.tables import read_table
@@ -67,3 +68,11 @@ def shard_plan(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFram
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the passages that stand in an earlier document too."""
     return substring_copies.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def quality_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how likely it is of good quality and toxic, given its words and
+    its source; kept if it is good and not toxic."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    found = site_quality.judged(docs, labels, ("quality", "toxic"), F.col("source"), F.concat_ws("/", "source", "lang"))
+    return found.withColumn("kept", (F.col("quality") >= 0.5) & (F.col("toxic") < 0.5))

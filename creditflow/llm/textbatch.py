@@ -18,6 +18,8 @@ _BASE = np.uint64(0x9E3779B97F4A7C13)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C13, -1, 1 << 64))
 _powers: dict[int, np.ndarray] = {}
 _SPACE = np.zeros(256, dtype=bool)
+MARKS = b".,;:!?\"'()[]{}<>|*#$%&-"
+_MARK = np.isin(np.arange(256), list(MARKS))
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 
 
@@ -82,6 +84,12 @@ class Words:
         self.start, self.end = edges[::2], edges[1::2]
         self.first = np.searchsorted(self.start, self.offsets)
 
+    def trim(self) -> None:
+        """Leave out up to three marks at either end of a word, but one byte at least."""
+        for _ in range(3):
+            self.start = self.start + (_MARK[self.data[self.start]] & (self.start < self.end - 1))
+            self.end = self.end - (_MARK[self.data[self.end - 1]] & (self.end - 1 > self.start))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
         return Runs(self.data).hashes(self.start, self.end)
