@@ -63,6 +63,11 @@ class FragmentCoder:
         splits = [step for step in (spec["pre_tokenizer"] or {}).get("pretokenizers", []) if step["type"] == "Split"]
         self.plain = (regex.compile(splits[0]["pattern"]["Regex"])
                       if steps == ["NFC", "Replace", "Lowercase"] and len(splits) == 1 and splits[0]["invert"] else None)
+        # Certain cuts between printable ASCII characters, as one pattern.
+        printable = [chr(c) for c in range(33, 127)]
+        absent = {a: "".join(regex.escape(b) for b in printable if a + b not in self.joined) for a in printable}
+        self.cuts = regex.compile("|".join(f"{regex.escape(a)}[{b}]" for a, b in absent.items() if b) or "(?!)")
+        self.special = regex.compile("|".join(regex.escape(t) for t in self.added) or "(?!)")
         self.words: dict[bytes, Coded] = {}
         self.fragments: dict[tuple[str, bool], Coded] = {}
 
@@ -78,6 +83,9 @@ class FragmentCoder:
             pieces = [p for p, _ in self.whole.pre_tokenizer.pre_tokenize_str(self.whole.normalizer.normalize_str(word))]
         out = []
         for piece in pieces:
+            if piece.isascii() and not self.cuts.search(piece):
+                out.append((piece, True))
+                continue
             start = 0
             for i, pair in enumerate(self._pairs(piece), 1):
                 if pair not in self.joined:
@@ -100,7 +108,7 @@ class FragmentCoder:
             self.fragments.clear()
         for word in words.difference(self.words):
             text = word.decode("utf-8", "replace")
-            if any(mark in text for mark in self.added):
+            if self.special.search(text):
                 done = self.whole.encode(text, add_special_tokens=False)
                 self.words[word] = coded(done.ids, done.tokens)
                 continue

@@ -97,17 +97,39 @@ def _summed(docs: DataFrame, add, shape: tuple[int, ...], kind: type) -> np.ndar
     return _total(docs.mapInArrow(run, "piece int, values binary"), shape, kind)
 
 
+def _sums(vectors: np.ndarray, terms: np.ndarray, cuts: np.ndarray, size: int) -> np.ndarray:
+    """Sum of the terms' vectors in each block of at most size terms."""
+    ends = np.append(cuts[1:], len(terms))
+    out = np.take(vectors, terms[cuts], axis=0)
+    for k in range(1, size):
+        at = cuts + k
+        out += np.take(vectors, np.where(at < ends, terms[np.minimum(at, len(terms) - 1)], BARE), axis=0)
+    return out
+
+
 def _product(texts: list[bytes], scaled_test: np.ndarray, total: np.ndarray) -> None:
     """Add T'A test to total: T has the passages' term counts, A is T by rarity."""
     terms, first = _terms(texts)
     if not len(terms):
         return
     cuts = _cuts(first, PASSAGE)
-    seen = np.add.reduceat(scaled_test[terms], cuts)
+    seen = _sums(scaled_test, terms, cuts, PASSAGE)
     passage = np.repeat(np.arange(len(cuts)), np.diff(cuts, append=len(terms)))
-    order = np.argsort(terms, kind="stable")
-    starts = np.flatnonzero(np.diff(terms[order], prepend=-1))
-    total[terms[order[starts]]] += np.add.reduceat(seen[passage[order]], starts)
+    order = np.argsort(terms.astype(np.uint16), kind="stable")
+    terms, passage = terms[order], passage[order]
+    starts = np.flatnonzero(np.diff(terms, prepend=-1))
+    counts = np.diff(starts, append=len(terms))
+    # Common terms by a small matrix of counts, the others one occurrence at a time.
+    common = counts > 8
+    if common.any():
+        row = np.repeat(np.cumsum(common) - 1, counts)
+        held = np.repeat(common, counts)
+        table = np.bincount(row[held] * len(cuts) + passage[held], minlength=common.sum() * len(cuts))
+        total[terms[starts[common]]] += table.reshape(-1, len(cuts)).astype(np.float32) @ seen
+    starts, counts = starts[~common], counts[~common]
+    for k in range(counts.max(initial=0)):
+        at = starts[counts > k] + k
+        total[terms[at]] += np.take(seen, passage[at], axis=0)
 
 
 def latent_space(docs: DataFrame, items: list[bytes]) -> np.ndarray:
@@ -188,7 +210,7 @@ class Search:
             return []
         cuts = _cuts(first, STEP)
         sums = np.zeros((len(cuts) + 1, self.space.shape[1]))
-        np.cumsum(np.add.reduceat(self.space[terms], cuts), axis=0, dtype=np.float64, out=sums[1:])
+        np.cumsum(_sums(self.space, terms, cuts, STEP), axis=0, dtype=np.float64, out=sums[1:])
         text = np.searchsorted(first, cuts, side="right") - 1
         last = np.searchsorted(cuts, first[1:])[text]
         found = []

@@ -6,7 +6,10 @@ rows through to the join, which stays exact.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,3 +30,12 @@ def maybe_in(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Whether each value may be a member; a False is certain."""
     place = values.astype(np.int64) % BITS
     return (bits[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1) == 1
+
+
+def likely(df: DataFrame, column: str, bits: np.ndarray) -> DataFrame:
+    """The rows whose value may be a member."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(maybe_in(bits, batch[column].to_numpy())))
+
+    return df.mapInArrow(run, df.schema)

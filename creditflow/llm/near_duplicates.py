@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.llm.clusters import checked, connected, reach
+from creditflow.llm.filters import bits_of, likely
 from creditflow.llm.staging import map_rows, text_bytes, written
 from creditflow.llm.textbatch import chunks, mix, shingle_sets
 
@@ -48,14 +49,16 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return mix(least).astype(np.uint16)
 
 
-def _signed(batch: pa.RecordBatch):
+def _signed(text: str):
     """Adds to each row its number of shingles, its set's hash and its signature."""
-    for start, texts in chunks(batch["body"]):
-        sets = shingle_sets(texts)
-        yield {name: batch[name].slice(start, len(texts)) for name in batch.schema.names} | {
-            "n_shingles": [len(s) for s in sets],
-            "set_id": [int(mix(s).sum(dtype=np.uint64).view(np.int64)) if len(s) else None for s in sets],
-            "signature": [signature(s).tobytes() if len(s) else None for s in sets]}
+    def sign(batch: pa.RecordBatch):
+        for start, texts in chunks(batch[text]):
+            sets = shingle_sets(texts)
+            yield {name: batch[name].slice(start, len(texts)) for name in batch.schema.names} | {
+                "n_shingles": [len(s) for s in sets],
+                "set_id": [int(mix(s).sum(dtype=np.uint64).view(np.int64)) if len(s) else None for s in sets],
+                "signature": [signature(s).tobytes() if len(s) else None for s in sets]}
+    return sign
 
 
 def forest_links(rows: tuple[np.ndarray, np.ndarray, np.ndarray]) -> list[tuple[int, int]]:
@@ -157,11 +160,12 @@ def grouped(docs: DataFrame, keep: Sequence[str], doc_id: str = "doc_id", text:
     """The columns named in keep (none may be called as those below), and per row:
     n_shingles, component_id (the least doc_id of the group) and first (whether
     the row stands for its group: the least doc_id, and of equal ones one row)."""
-    signed = written(map_rows(
-        docs.select(*keep, F.col(doc_id).cast("long").alias("__doc"), F.monotonically_increasing_id().alias("__row"),
-                    text_bytes(text).alias("body")), _signed,
-        ", ".join(f"`{n}` {t}" for n, t in docs.select(*keep).dtypes)
-        + ", __doc long, __row long, body binary, n_shingles long, set_id long, signature binary"), "signed")
+    # The text is stored once, also if it is among the columns to keep.
+    inner = text if text in keep else "__text"
+    plain = docs.select(*keep, F.col(doc_id).cast("long").alias("__doc"), F.monotonically_increasing_id().alias("__row"),
+                        *([] if text in keep else [F.col(text).alias(inner)]))
+    signed = written(map_rows(plain, _signed(inner), ", ".join(f"`{n}` {t}" for n, t in plain.dtypes)
+                              + ", n_shingles long, set_id long, signature binary"), "signed")
     # Least doc_id, NULL ids last, then the first row.
     rank = F.struct(F.col("__doc").isNull().alias("none"), F.col("__doc").alias("doc"), F.col("__row").alias("row"))
     classes = written(signed.where("set_id is not null").groupBy(F.col("set_id").alias("node")).agg(
@@ -173,12 +177,13 @@ def grouped(docs: DataFrame, keep: Sequence[str], doc_id: str = "doc_id", text:
     clusters = loose.select("node", F.col("root").alias("cluster")).unionByName(
         loose.select(F.col("root").alias("node"), F.col("root").alias("cluster")).distinct())
     wanted = clusters.join(classes.select("node", "row"), "node")
-    members = signed.select(F.col("__row").alias("row"), "body").join(wanted, "row").select("cluster", "node", "body")
+    bodies = likely(signed.select(F.col("__row").alias("row"), text_bytes(inner).alias("body")), "row", bits_of(wanted, "row"))
+    members = bodies.join(wanted, "row").select("cluster", "node", "body")
     links = connected(checked(members, _similar))
     rooted = classes.select("node", "top").join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
     tops = rooted.groupBy("root").agg(F.min("top").alias("top"))
     labels = rooted.select("node", "root").join(tops, "root").select(F.col("node").alias("set_id"), "top")
-    return signed.drop("body", "signature").join(labels, "set_id", "left").select(
+    return signed.select(*keep, "__doc", "__row", "n_shingles", "set_id").join(labels, "set_id", "left").select(
         *keep, "n_shingles",
         F.when(F.col("top").isNull(), F.col("__doc")).otherwise(F.col("top.doc")).alias("component_id"),
         F.coalesce(F.col("top.row") == F.col("__row"), F.lit(True)).alias("first"))
