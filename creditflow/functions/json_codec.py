@@ -18,6 +18,8 @@ APPLICATION_SCHEMA = StructType([
 
 _CORRUPT = "_corrupt_record"
 _PARSE_SCHEMA = StructType(APPLICATION_SCHEMA.fields + [StructField(_CORRUPT, StringType())])
+# An object may end only where the text does; few payloads hold such a brace earlier.
+_TEXT_AFTER_BRACE = r"\}\s*\S"
 # A debt given as a JSON string: Spark would read "NaN" or "Infinity" there.
 _QUOTED_DEBT = r'"Outstanding_Debt"\s*:\s*"'
 
@@ -43,22 +45,29 @@ def with_decoded_application(df: DataFrame, value: str = "value", into: str = "a
     special_debt = F.isnan(raw_debt) | (F.abs(raw_debt) == F.lit(float("inf")))
     quoted_special = F.coalesce(special_debt & text.rlike(_QUOTED_DEBT), F.lit(False))
     empty = raw.isNull() | (F.length(raw) == 0)
+    # The parser stops at the end of the first object, so the text is also read inside
+    # brackets and inside an object: no tail closes both.
+    in_list = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<ID:string>>")
+    in_object = F.from_json(F.concat(F.lit('{"x":'), text, F.lit("}")), "x struct<ID:string>")
+    alone = F.coalesce((F.size(in_list) == 1) & in_object["x"].isNotNull(), F.lit(False))
+    trailing = F.when(text.rlike(_TEXT_AFTER_BRACE), ~alone).otherwise(F.lit(False))
     bad_field = j[_CORRUPT].isNotNull() | quoted_special
     all_null = (j["ID"].isNull() & raw_debt.isNull() & j["Credit_Mix"].isNull()
                 & j["Num_Credit_Card"].isNull() & j["Interest_Rate"].isNull())
     # Only payloads whose parse failed outright are re-checked for being an object.
-    malformed = F.when(empty, F.lit(False)).when(
+    malformed = F.when(empty, F.lit(False)).when(F.col("_trailing"), F.lit(True)).when(
         bad_field & all_null, F.json_object_keys(text).isNull()).otherwise(F.lit(False))
+    whole = ~F.col("_trailing")
     decoded = F.struct(
-        j["ID"].alias("ID"),
-        F.when(quoted_special, F.lit(None).cast("float")).otherwise(raw_debt).alias("Outstanding_Debt"),
-        j["Credit_Mix"].alias("Credit_Mix"),
-        j["Num_Credit_Card"].alias("Num_Credit_Card"),
-        j["Interest_Rate"].alias("Interest_Rate"),
-        F.when(empty, F.lit(False)).otherwise(bad_field).alias("corrupt"),
+        F.when(whole, j["ID"]).alias("ID"),
+        F.when(whole & ~quoted_special, raw_debt).alias("Outstanding_Debt"),
+        F.when(whole, j["Credit_Mix"]).alias("Credit_Mix"),
+        F.when(whole, j["Num_Credit_Card"]).alias("Num_Credit_Card"),
+        F.when(whole, j["Interest_Rate"]).alias("Interest_Rate"),
+        F.when(empty, F.lit(False)).otherwise(bad_field | F.col("_trailing")).alias("corrupt"),
         malformed.alias("malformed"),
     )
-    return parsed.withColumn(into, decoded).drop("_json")
+    return parsed.withColumn("_trailing", F.coalesce(trailing, F.lit(False))).withColumn(into, decoded).drop("_json", "_trailing")
 
 
 def encode_application(id_: Column, debt: Column, mix: Column, cards: Column,

@@ -15,7 +15,9 @@ FIELD_COUNT = 18
 FIELDS = [f"f{i}" for i in range(FIELD_COUNT)]
 _CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_QUOTED_FIELD = r'"(?:[^"]|"")*"'
+# Ends a line as one more field, so that the parser itself says how many came before.
+_MARK = "\u0001end"
+_MOST_FIELDS = 64
 
 
 def number_lines(raw: DataFrame) -> DataFrame:
@@ -76,16 +78,22 @@ def scan_application_lines(lines: DataFrame) -> DataFrame:
 
     The first line of each file and empty lines yield nothing. Empty fields
     and fields missing at the end of a short line are NULL; fields beyond the
-    eighteenth are dropped. Values are kept verbatim.
+    eighteenth are dropped. Values are kept verbatim. ``n_fields`` is what the
+    parser finds, counted up to 64.
     """
-    schema = ", ".join(f"{f} string" for f in FIELDS)
+    every = [f"f{i}" for i in range(_MOST_FIELDS)]
+    schema = ", ".join(f"{f} string" for f in every)
     data = lines.withColumn("line", clean_line(F.col("line"))).where(
         (F.col("line_no") != 1) & (F.col("line") != ""))
     # Parse once and expand the struct through a generator: the optimizer
     # would otherwise re-parse the line for every field it reads.
     parsed = data.select("source_file", "line_no", "line",
-                         F.inline(F.array(F.from_csv(F.col("line"), schema, _CSV_OPTIONS))))
-    n_fields = F.size(F.split(F.regexp_replace("line", _QUOTED_FIELD, ""), ";", -1))
+                         F.inline(F.array(F.from_csv(F.concat("line", F.lit(";" + _MARK)), schema, _CSV_OPTIONS))))
+    # An unclosed quote takes the mark into its field, which then is the last one.
+    n_fields = F.coalesce(*[F.when(F.col(f) == _MARK, F.lit(i)).when(F.endswith(F.col(f), F.lit(";" + _MARK)), F.lit(i + 1))
+                            for i, f in enumerate(every)], F.lit(_MOST_FIELDS))
+    values = [F.when(F.col(f) == _MARK, F.lit("")).when(F.endswith(F.col(f), F.lit(";" + _MARK)), F.expr(
+        f"left({f}, length({f}) - {len(_MARK) + 1})")).otherwise(F.col(f)) for f in FIELDS]
     return parsed.select("source_file", "line_no", "line",
-                         *[F.when(F.col(f) != "", F.col(f)).alias(f) for f in FIELDS],
+                         *[F.when(v != "", v).alias(f) for f, v in zip(FIELDS, values, strict=True)],
                          n_fields.alias("n_fields"))
