@@ -57,7 +57,7 @@ def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     words = Words([t.lower() for t in texts])
     words.trim()
     terms = (words.hashes() >> np.uint64(49)).astype(np.int64)
-    terms[np.isin(words.data[words.start], list(MARKS)) & (words.end - words.start == 1)] = BARE
+    terms[words.bare()] = BARE
     return terms, words.first
 
 
@@ -197,15 +197,15 @@ class Search:
         terms, first = _terms([b" ".join(i.words) for i in items])
         places = np.add.reduceat(space[terms], first[:-1])
         places /= np.maximum(np.linalg.norm(places, axis=1, keepdims=True), 1e-9)
+        self.terms = [set(terms[a:b].tolist()) for a, b in zip(first[:-1], first[1:], strict=True)]
         lengths = np.diff(first)
         nearest = np.abs(np.log(lengths[:, None] / np.array(WINDOWS))).argmin(axis=1)
-        self.by_window = [(size // STEP, np.flatnonzero(nearest == k), np.ascontiguousarray(places[nearest == k].T))
+        self.by_window = [(size // STEP, np.flatnonzero(nearest == k), places[nearest == k])
                           for k, size in enumerate(WINDOWS) if (nearest == k).any()]
 
-    def near(self, texts: list[bytes]) -> list[tuple[int, int, int]]:
+    def near(self, terms: np.ndarray, first: np.ndarray) -> list[tuple[int, int, int]]:
         """(text, item, word at which the window begins). Of windows that follow each
         other in one text and are near the same item, the nearest."""
-        terms, first = _terms(texts)
         if not len(terms):
             return []
         cuts = _cuts(first, STEP)
@@ -215,15 +215,14 @@ class Search:
         last = np.searchsorted(cuts, first[1:])[text]
         found = []
         for blocks, items, places in self.by_window:
-            begin = np.arange(len(cuts))
-            end = np.minimum(begin + blocks, last)
-            windows = (sums[end] - sums[begin]).astype(np.float32)
-            windows /= np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
-            likeness = windows @ places
-            which, at = np.nonzero(likeness.T >= NEAR)
+            end = np.minimum(np.arange(blocks, len(cuts) + blocks), last)
+            windows = (np.take(sums, end, axis=0) - sums[:-1]).astype(np.float32)
+            windows /= np.maximum(np.sqrt(np.einsum("ij,ij->i", windows, windows)), 1e-9)[:, None]
+            likeness = places @ windows.T
+            which, at = np.divmod(np.flatnonzero(likeness >= NEAR), len(windows))
             run = np.cumsum((np.diff(which, prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1)
                             | (np.diff(text[at], prepend=-1) != 0))
-            best = np.lexsort((-likeness[at, which], run))
+            best = np.lexsort((-likeness[which, at], run))
             best = best[np.diff(run[best], prepend=0) != 0]
             at, which = at[best], which[best]
             found.extend(zip(text[at].tolist(), items[which].tolist(), (cuts[at] - first[text[at]]).tolist(), strict=True))
@@ -233,14 +232,21 @@ class Search:
         """The ids of the items in each text, in order."""
         out: list[set[int]] = [set() for _ in texts]
         split: dict[int, list[bytes]] = {}
-        for text, k, word in sorted(self.near(texts)):
+        terms, first = _terms(texts)
+        flat, begins = terms.tolist(), first.tolist()
+        for text, k, word in sorted(self.near(terms, first)):
             item = self.items[k]
             if item.item_id in out[text]:
                 continue
-            if text not in split:
-                split = {text: [w.strip(MARKS) for w in texts[text].lower().split()]}
             size = len(item.words)
-            region = [w for w in split[text][max(0, word - size // 2 - STEP):word + size + size // 2 + STEP] if w]
+            start, end = max(0, word - size // 2 - STEP), word + size + size // 2 + STEP
+            # Equal words have equal terms: with too few of these, it can't be confirmed.
+            seen = flat[begins[text] + start:min(begins[text] + end, begins[text + 1])]
+            if size - len(self.terms[k].difference(seen)) < REWORDED * size:
+                continue
+            if text not in split:
+                split = {text: texts[text].lower().split()}
+            region = [w for w in (w.strip(MARKS) for w in split[text][start:end]) if w]
             if confirmed(item, region):
                 out[text].add(item.item_id)
         return [sorted(x) for x in out]

@@ -17,10 +17,8 @@ CHUNK_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C13)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C13, -1, 1 << 64))
 _powers: dict[int, np.ndarray] = {}
-_SPACE = np.zeros(256, dtype=bool)
 MARKS = b".,;:!?\"'()[]{}<>|*#$%&-"
 _MARK = np.isin(np.arange(256), list(MARKS))
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -80,15 +78,29 @@ class Words:
     def __init__(self, texts: list[bytes]):
         self.data = np.frombuffer(b"\n".join([*texts, b""]), dtype=np.uint8)
         self.offsets = np.cumsum([0, *(len(t) + 1 for t in texts)])
-        edges = np.flatnonzero(np.diff(_SPACE[self.data].view(np.int8), prepend=1, append=1))
+        # Space, or the five codes from tab to carriage return; the data ends with one.
+        blank = np.append(True, (self.data == 32) | (self.data - np.uint8(9) < 5))
+        edges = np.flatnonzero(blank[1:] != blank[:-1])
         self.start, self.end = edges[::2], edges[1::2]
         self.first = np.searchsorted(self.start, self.offsets)
 
     def trim(self) -> None:
-        """Leave out up to three marks at either end of a word, but one byte at least."""
+        """Leave out the marks at either end of each word, but one byte at least."""
+        some = np.flatnonzero(_MARK[self.data[self.start]] | _MARK[self.data[self.end - 1]])
+        start, end = self.start[some], self.end[some]
         for _ in range(3):
-            self.start = self.start + (_MARK[self.data[self.start]] & (self.start < self.end - 1))
-            self.end = self.end - (_MARK[self.data[self.end - 1]] & (self.end - 1 > self.start))
+            start += _MARK[self.data[start]] & (start < end - 1)
+            end -= _MARK[self.data[end - 1]] & (end - 1 > start)
+        # The few words with longer rows of marks, one by one.
+        for i in np.flatnonzero((_MARK[self.data[start]] | _MARK[self.data[end - 1]]) & (end - start > 1)):
+            word = self.data[start[i]:end[i]].tobytes()
+            start[i] += min(len(word) - len(word.lstrip(MARKS)), len(word) - 1)
+            end[i] = start[i] + max(len(word.strip(MARKS)), 1)
+        self.start[some], self.end[some] = start, end
+
+    def bare(self) -> np.ndarray:
+        """Whether each trimmed word is nothing but marks."""
+        return _MARK[self.data[self.start]]
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
