@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from creditflow.policy import DEFAULT_POLICY
 
-# Above this many segments the lookup is joined through day buckets
-# instead of being broadcast to every task.
-MAX_BROADCAST_SEGMENTS = 100_000
 _DAY_US = 86_400_000_000
 
 
@@ -42,19 +39,16 @@ def policy_at(df: DataFrame, policies: DataFrame, ts: str = "proc_time") -> Data
     segs = policy_segments(policies)
     inside = (F.col(ts) >= F.col("seg_start")) & (
         F.col("seg_end").isNull() | (F.col(ts) < F.col("seg_end")))
-    if segs.count() <= MAX_BROADCAST_SEGMENTS:
-        joined = df.join(F.broadcast(segs), inside, "left")
-    else:
-        day = F.floor(F.unix_micros(F.col(ts)) / _DAY_US)
-        lo = F.floor(F.unix_micros("seg_start") / _DAY_US)
-        hi_ts = F.coalesce(F.col("seg_end"), F.lit(df.agg(F.max(ts)).scalar()))
-        hi = F.floor(F.unix_micros(hi_ts) / _DAY_US)
-        # Segments that start after the newest record cover no record.
-        days = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
-        by_day = segs.withColumn("_seg_day", F.explode(days))
-        joined = (df.withColumn("_day", day)
-                  .join(by_day, (F.col("_day") == F.col("_seg_day")) & inside, "left")
-                  .drop("_day", "_seg_day"))
+    def day(t: F.Column) -> F.Column:
+        return F.floor(F.unix_micros(t) / _DAY_US)
+
+    # Records and segments meet by day. Nothing changes after the last boundary,
+    # so all later days count as one, and an open segment ends there.
+    later = day(F.lit(policies.select(F.max(F.greatest("valid_from", "valid_to"))).scalar())) + 1
+    by_day = segs.withColumn("_seg_day", F.explode(F.sequence(
+        day(F.col("seg_start")), F.coalesce(day(F.col("seg_end")), later))))
+    joined = (df.withColumn("_day", F.least(day(F.col(ts)), later))
+              .join(by_day, (F.col("_day") == F.col("_seg_day")) & inside, "left"))
     return joined.select(*df.columns, "policy_code",
                          F.coalesce("rate_good", F.lit(DEFAULT_POLICY.rate_good)).alias("rate_good"),
                          F.coalesce("rate_standard", F.lit(DEFAULT_POLICY.rate_standard))

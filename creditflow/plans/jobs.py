@@ -35,9 +35,7 @@ def _db(job_dir: str) -> str:
 # --- SQL tables -----------------------------------------------------------
 
 def _append_backfill(rows: DataFrame, url: str, table: str, num_partitions: int | None = None) -> None:
-    # The debt is stored as its exact text: SQL floats cannot hold NaN.
-    jdbc.append_rows(rows.withColumn("Outstanding_Debt", F.col("Outstanding_Debt").cast("string")),
-                     url, table, num_partitions=num_partitions)
+    jdbc.append_rows(jdbc.storable(rows, "Outstanding_Debt"), url, table, num_partitions=num_partitions)
 
 
 def backfill_folder_to_sql(spark: SparkSession, folder: str, url: str, table: str = "Decision",
@@ -58,18 +56,18 @@ def backfill_parquet_to_sql(spark: SparkSession, data_dir: str, url: str | None
     _append_backfill(stored.backfill_rows(spark, data_dir), url, table)
     t = jdbc.scan_jdbc(spark, url, table)
     return t.select(F.col("proc_time").cast("timestamp"), "ID",
-                    F.col("Outstanding_Debt").cast("float"), "Credit_Mix",
+                    jdbc.restored("Outstanding_Debt", "float"), "Credit_Mix",
                     F.col("Num_Credit_Card").cast("int"), F.col("Interest_Rate").cast("int"), "Decision")
 
 
 def _entries_to_sql(spark: SparkSession, data_dir: str, url: str, table: str) -> None:
-    jdbc.append_rows(read_table(spark, data_dir, "decision_entries"), url, table)
+    jdbc.append_rows(jdbc.storable(read_table(spark, data_dir, "decision_entries"), "Outstanding_Debt"), url, table)
 
 
 def _entries_readback(spark: SparkSession, url: str, table: str) -> DataFrame:
     t = jdbc.scan_jdbc(spark, url, table)
     return t.select(F.col("entry_id").cast("long"), F.col("proc_time").cast("timestamp"), "ID",
-                    F.col("Outstanding_Debt").cast("double"), "Credit_Mix",
+                    jdbc.restored("Outstanding_Debt", "double"), "Credit_Mix",
                     F.col("Num_Credit_Card").cast("int"), F.col("Interest_Rate").cast("double"),
                     "Decision")
 
@@ -80,15 +78,16 @@ def append_decision_rows(spark: SparkSession, data_dir: str, url: str | None = N
     name, each with a new ``entry_id`` above the table's largest."""
     url = url or _db(new_job_dir(spark, "append"))
     _entries_to_sql(spark, data_dir, url, table)
-    top = jdbc.scan_jdbc(spark, url, table).agg(F.max("entry_id")).first()[0]
+    # The database finds its largest id; one row comes back.
+    entry_id = jdbc.quote(spark, url, "entry_id")
+    top = jdbc.scan_jdbc(spark, url, f"(SELECT MAX({entry_id}) AS top FROM {table}) t").first()[0]
     log = read_table(spark, data_dir, "decision_log")
     given = log.select(
         (F.lit(int(top or 0) + 1) + F.monotonically_increasing_id()).alias("entry_id"),
         "proc_time", "ID", F.col("Outstanding_Debt").cast("double").alias("Outstanding_Debt"),
         "Credit_Mix", "Num_Credit_Card", F.col("Interest_Rate").cast("double").alias("Interest_Rate"),
         decision_comma(F.col("Decision")).alias("Decision"))
-    jdbc.append_rows(given.select("Decision", "Interest_Rate", "Num_Credit_Card", "Credit_Mix",
-                                  "Outstanding_Debt", "ID", "proc_time", "entry_id"), url, table)
+    jdbc.append_rows(jdbc.storable(given, "Outstanding_Debt"), url, table)
     return _entries_readback(spark, url, table)
 
 
@@ -171,11 +170,14 @@ def score_application_files(spark: SparkSession, data_dir: str, job_dir: str | N
 def write_contract_documents(spark: SparkSession, data_dir: str, job_dir: str | None = None,
                              renderer=None, logo: bytes | None = None,
                              signature: bytes | None = None) -> DataFrame:
-    """Render and write one document per contract row; returns the manifest."""
-    from creditflow.sinks.documents import text_renderer
+    """Render and write one document per contract row, as an HTML page with the
+    given images unless another renderer is passed; returns the manifest."""
+    from creditflow.sinks.documents import page_renderer
     job_dir = job_dir or new_job_dir(spark, "documents")
-    manifest = write_documents(stored.contract_rows(spark, data_dir), job_dir,
-                               renderer or text_renderer, logo, signature)
+    rows = stored.contract_rows(spark, data_dir)
+    if renderer is None:
+        rows = rows.withColumn("file_name", F.regexp_replace("file_name", r"\.pdf$", ".html"))
+    manifest = write_documents(rows, job_dir, renderer or page_renderer, logo, signature)
     manifest.write.parquet(f"{job_dir}/manifest")
     return spark.read.parquet(f"{job_dir}/manifest")
 
@@ -214,10 +216,12 @@ def train_credit_tree(spark: SparkSession, data_dir: str, model_dir: str | None
     model_dir = model_dir or f"{new_job_dir(spark, 'tree')}/model"
     rows = tree_model.training_rows(read_table(spark, data_dir, "decision_log"))
     cached = rows.persist()
-    model = tree_model.fit_tree(cached)
+    tree_model.mix_shares(cached).write.mode("overwrite").parquet(f"{model_dir}/mixes")
+    mixes = spark.read.parquet(f"{model_dir}/mixes")
+    model = tree_model.fit_tree(cached, mixes)
     cached.unpersist()
-    model.write().overwrite().save(model_dir)
-    out = tree_model.predict(model, rows).select("proc_time", "ID", "log_file", "stored_class",
+    model.write().overwrite().save(f"{model_dir}/tree")
+    out = tree_model.predict(model, mixes, rows).select("proc_time", "ID", "log_file", "stored_class",
                                                  "predicted_class")
     return out
 
@@ -228,12 +232,12 @@ def score_with_trained_tree(spark: SparkSession, data_dir: str, model_dir: str |
     if model_dir is None:
         model_dir = f"{new_job_dir(spark, 'tree')}/model"
         train_credit_tree(spark, data_dir, model_dir)
-    model = PipelineModel.load(model_dir)
+    model = PipelineModel.load(f"{model_dir}/tree")
     recs = scored_records(read_table(spark, data_dir, MESSAGE_TABLE))
     usable = recs.where(F.col("Outstanding_Debt").isNotNull() & ~F.isnan("Outstanding_Debt")
                         & F.col("Credit_Mix").isNotNull() & F.col("Num_Credit_Card").isNotNull()
                         & F.col("Interest_Rate").isNotNull())
-    return tree_model.predict(model, usable).select(
+    return tree_model.predict(model, spark.read.parquet(f"{model_dir}/mixes"), usable).select(
         "partition", "offset", "predicted_class", F.col("credit_class").alias("fixed_class"))
 
 

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from base64 import b64encode
 from collections.abc import Callable, Iterator
+from html import escape
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -38,22 +40,16 @@ def text_renderer(text: str, logo: bytes | None = None, signature: bytes | None
     return text.encode("utf-8")
 
 
-def pdf_renderer(text: str, logo: bytes | None = None, signature: bytes | None = None) -> bytes:
-    """Contract as PDF (Arial 12, logo top left, signature bottom right)
-    when the optional fpdf package is installed."""
-    import io
+def page_renderer(text: str, logo: bytes | None = None, signature: bytes | None = None) -> bytes:
+    """The contract as one self-contained HTML page: letterhead with the logo,
+    a paragraph per line, and the signature under the text."""
+    def picture(data: bytes | None, name: str) -> str:
+        return f'<img alt="{name}" src="data:;base64,{b64encode(data).decode()}">' if data else ""
 
-    from fpdf import FPDF
-
-    pdf = FPDF()
-    pdf.add_page()
-    pdf.set_font("Arial", size=12)
-    if logo:
-        pdf.image(io.BytesIO(logo), x=10, y=10, w=40)
-    if signature:
-        pdf.image(io.BytesIO(signature), x=pdf.w - 50, y=pdf.h - 40, w=35)
-    pdf.multi_cell(0, 10, text, align="L")
-    return bytes(pdf.output())
+    body = "".join(f"<p>{escape(line)}</p>" for line in text.split("\n"))
+    return (f'<!DOCTYPE html><html><head><meta charset="utf-8"><title>{escape(text.split(chr(10))[0])}</title></head>'
+            f"<body><header>{picture(logo, 'logo')}</header><main>{body}</main>"
+            f"<footer>{picture(signature, 'signature')}</footer></body></html>").encode()
 
 
 def write_documents(contracts: DataFrame, root: str,

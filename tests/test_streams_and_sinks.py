@@ -326,11 +326,40 @@ def test_running_count_continues_after_restart(spark, topic_in_parts):
     assert final["records"] == final["decisions"] + final["rejected"]
 
 
-def test_pdf_renderer_when_available():
-    pytest.importorskip("fpdf")
-    from creditflow.sinks.documents import pdf_renderer
-    data = pdf_renderer("Umowa o zawarcie kredytu\nPozyczkobiorca: Anna")
-    assert data[:4] == b"%PDF"
+def test_pages_hold_text_and_both_images(spark):
+    from base64 import b64encode
+
+    from creditflow.sinks.documents import page_renderer, write_documents
+    # Made-up contract and image bytes.
+    rows = spark.createDataFrame([("1", "umowy/1.html", "Umowa\n<Żółć> & syn")],
+                                 "ID string, file_name string, contract_text string")
+    done = write_documents(rows, tempfile.mkdtemp(prefix="docs-"), page_renderer, b"logo", b"signed").first()
+    with open(done["path"], encoding="utf-8") as page:
+        text = page.read()
+    assert "&lt;Żółć&gt; &amp; syn" in text
+    assert all(b64encode(image).decode() in text for image in (b"logo", b"signed"))
+
+
+def test_sql_tables_keep_special_debts_and_numbers(spark):
+    url = jdbc.embedded_url("specialdebts")
+    # Made-up debts, with all that a float can hold and SQL cannot.
+    debts = [1.5, None, float("nan"), float("inf"), float("-inf")]
+    jdbc.append_rows(jdbc.storable(spark.createDataFrame([(d,) for d in debts], "debt float"), "debt"), url, "debts")
+    table = jdbc.scan_jdbc(spark, url, "debts")
+    assert dict(table.dtypes)["debt"] == "double"
+    assert Counter(map(str, debts)) == Counter(str(r[0]) for r in table.select(jdbc.restored("debt", "float")).collect())
+
+
+def test_learned_tree_takes_any_number_of_mixes(spark):
+    from creditflow.operators import model
+    # Made-up log: 10,000 spellings, half of them always refused.
+    log = spark.range(20_000).selectExpr(
+        "cast(id as float) Outstanding_Debt", "concat('mix', id % 10000) Credit_Mix", "3 Num_Credit_Card",
+        "5 Interest_Rate", "array(if(id % 2 = 0, 'Poor', 'Good'), '') Decision")
+    rows = model.training_rows(log)
+    mixes = model.mix_shares(rows)
+    out = model.predict(model.fit_tree(rows, mixes), mixes, rows)
+    assert out.where("predicted_class = stored_class").count() >= 0.9 * 20_000
 
 
 def test_documents_skip_unusable_rows(spark):

@@ -259,17 +259,26 @@ def test_results_do_not_depend_on_session_time_zone(spark):
     assert utc == other
 
 
-@pytest.mark.parametrize("sf", SETS)
-def test_policy_join_paths_agree(spark, sf, monkeypatch):
-    from creditflow.operators import policy as policy_ops
-    from creditflow.plans import stored as stored_plans
-    cols = ["partition", "offset", "policy_code", "offered_rate"]
-    broadcast = Counter(tuple(r[c] for c in cols)
-                        for r in stored_plans.policy_asof_decisions(spark, _dir(sf)).collect())
-    monkeypatch.setattr(policy_ops, "MAX_BROADCAST_SEGMENTS", 0)
-    bucketed = Counter(tuple(r[c] for c in cols)
-                       for r in stored_plans.policy_asof_decisions(spark, _dir(sf)).collect())
-    assert bucketed == broadcast
+@pytest.mark.parametrize("open_end", [True, False])
+def test_policy_in_force_equals_brute_force(spark, open_end):
+    from datetime import datetime, timedelta
+
+    from creditflow.operators.policy import policy_at
+    start = datetime(2026, 3, 1)
+    # Made-up policies: overlapping, with a gap, and with or without an open end.
+    spans = [("A", 0, 50), ("B", 10, 30), ("C", 200, None if open_end else 300), ("D", 210, 215)]
+    policies = [(c, start + timedelta(hours=a), None if b is None else start + timedelta(hours=b), 0.1, 0.2)
+                for c, a, b in spans]
+    times = [start + timedelta(hours=h) for h in [*range(-30, 330, 5), 5000]] + [None]
+    rows = spark.createDataFrame([(t,) for t in times], "proc_time timestamp")
+    table = spark.createDataFrame(policies, "policy_code string, valid_from timestamp, valid_to timestamp, "
+                                            "rate_good double, rate_standard double")
+    want = Counter()
+    for t in times:
+        held = [(p[1], p[0]) for p in policies if t and p[1] <= t and (p[2] is None or t < p[2])]
+        want[(t, max(held)[1] if held else None)] += 1
+    assert Counter((r["proc_time"], r["policy_code"]) for r in policy_at(rows, table).collect()) == want
+    assert policy_at(rows, table.limit(0)).where("policy_code is null").count() == len(times)
 
 
 @pytest.mark.parametrize("sf", SETS)
