@@ -65,7 +65,7 @@ def _entries_to_sql(spark: SparkSession, data_dir: str, url: str, table: str) ->
 
 
 def _entries_readback(spark: SparkSession, url: str, table: str) -> DataFrame:
-    t = jdbc.scan_jdbc(spark, url, table)
+    t = jdbc.scan_in_ranges(spark, url, table, "entry_id")
     return t.select(F.col("entry_id").cast("long"), F.col("proc_time").cast("timestamp"), "ID",
                     jdbc.restored("Outstanding_Debt", "double"), "Credit_Mix",
                     F.col("Num_Credit_Card").cast("int"), F.col("Interest_Rate").cast("double"),
@@ -94,7 +94,7 @@ def append_decision_rows(spark: SparkSession, data_dir: str, url: str | None = N
 def repair_decision_table(spark: SparkSession, url: str, table: str) -> int:
     """Delete rows stored twice by retried appends, keeping the smallest
     ``entry_id`` of each group of copies; returns the rows deleted."""
-    entries = jdbc.scan_jdbc(spark, url, table)
+    entries = jdbc.scan_in_ranges(spark, url, table, "entry_id")
     return jdbc.delete_by_ids(hist.duplicate_entry_ids(entries), url, table, "entry_id")
 
 

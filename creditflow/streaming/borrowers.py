@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from creditflow.operators.analytics import latest_per_borrower, order_key
 from creditflow.operators.contracts import contracts, latest_approval
 from creditflow.operators.decision import filter_approved
-from creditflow.sinks.console import print_batch
+from creditflow.sinks.console import print_every_row
 from creditflow.sinks.documents import text_renderer, write_documents
 from creditflow.sinks.files import write_batch
 from creditflow.streaming.state import DeltaTable
@@ -62,18 +62,18 @@ class ContractIssuer:
 
     def __init__(self, table: DeltaTable, names: DataFrame, documents_root: str,
                  rejects_folder: str, manifest_folder: str, renderer=text_renderer,
-                 console_rows: int = 20):
+                 console: bool = True):
         self.table = table
         self.names = names
         self.documents_root = documents_root
         self.rejects_folder = rejects_folder
         self.manifest_folder = manifest_folder
         self.renderer = renderer
-        self.console_rows = console_rows
+        self.console = console
 
     def __call__(self, decisions: DataFrame, batch_id: int) -> None:
-        if self.console_rows:
-            print_batch(decisions, batch_id, self.console_rows)
+        if self.console:
+            print_every_row(decisions, batch_id)
         if self.table.has_delta(batch_id):
             return
         approved = filter_approved(decisions.select(

@@ -27,8 +27,11 @@ def test_empty_topic_gives_no_rows(spark, tmp_path):
     folder = str(tmp_path)
     spark.createDataFrame([], TOPIC).write.parquet(f"{folder}/loan_messages.parquet")
     for job in (streams.stream_credit_decisions, streams.stream_decisions_to_parquet, streams.stream_decisions_to_csv,
-                streams.stream_message_rejects):
+                streams.stream_message_rejects, streams.stream_decisions_to_sql, streams.stream_fanout,
+                streams.stream_hourly_class_counts, streams.stream_latest_per_borrower):
         assert job(spark, folder).count() == 0
+    totals = streams.stream_running_count(spark, folder)
+    assert all(row.records == row.decisions == row.rejected == 0 for row in totals.collect())
 
 
 def test_text_after_the_object_is_malformed(spark):
