@@ -30,6 +30,9 @@ def test_empty_topic_gives_no_rows(spark, tmp_path):
                 streams.stream_message_rejects, streams.stream_decisions_to_sql, streams.stream_fanout,
                 streams.stream_hourly_class_counts, streams.stream_latest_per_borrower):
         assert job(spark, folder).count() == 0
+    spark.createDataFrame([], "borrower_id string, full_name string, source_file string, line_no long").write.parquet(
+        f"{folder}/borrower_names.parquet")
+    assert streams.stream_contracts(spark, folder).count() == 0
     totals = streams.stream_running_count(spark, folder)
     assert all(row.records == row.decisions == row.rejected == 0 for row in totals.collect())
 
