@@ -1,13 +1,15 @@
 """Passages repeated across documents, by content-defined chunks.
 
-A gear hash rolls over the bytes of each text; where its top bits are zero, a
-chunk ends. The same passage is cut at the same places wherever it stands, so an
-insertion changes only the chunks it touches. Chunks are compared by a 64-bit
-digest together with their length. The first text with a chunk, by doc_id and
-row, keeps it. A run of copied chunks counts as a repeated passage once it is
-min_words long; runs may end a chunk short of the passage's true ends.
-
-NULL and empty texts have no chunks. Repeated rows are documents of their own.
+A hash rolls over the words of each text. Every run of min_words words is cut where
+it is least, so equal runs are cut at the same words wherever they stand. The runs in
+a row that share a cut are one chunk. Where all chunks with the same words at the cut
+are equal, they are compared as a whole; where they differ, near the ends of a passage,
+they are compared run by run. Of equal ones the first, by doc_id, row and position, is
+the original. What the others cover is a repeated passage: passages have their true
+ends, to the word.
+
+Chunks are compared by a 64-bit hash. Blank space between words does not count. Texts
+of fewer than min_words words have no chunks. Repeated rows are documents of their own.
 """
 
 from __future__ import annotations
@@ -19,79 +21,121 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditflow.llm.filters import bits_of, maybe_in
 from creditflow.llm.staging import map_rows, text_bytes, written
-from creditflow.llm.textbatch import Runs, chunks, mix
+from creditflow.llm.textbatch import Runs, Words, chunks
 
-MEAN_BYTES = 32
+CUT_WORDS = 8
 MIN_WORDS = 30
-_GEAR = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-def gear(data: np.ndarray) -> np.ndarray:
-    """The rolling hash at each byte: h = 2 h + gear[byte], over the last 32 bytes."""
-    total = _GEAR[data]
-    for width in (1, 2, 4, 8, 16):
-        total[width:] += total[:-width] << np.uint64(width)
-    return total
-
-
-def cut(texts: list[bytes], mean_bytes: int = MEAN_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For the chunks of all texts: text, begin and end in its bytes, and digest."""
-    data = np.frombuffer(b"".join(texts), dtype=np.uint8)
-    offsets = np.cumsum([0, *map(len, texts)])
-    marks = np.flatnonzero(gear(data) < np.uint64((1 << 64) // mean_bytes)) + 1 if len(data) else data
-    ends = np.unique(np.concatenate([marks, offsets[1:]]).astype(np.int64))
-    ends = ends[ends > 0]
-    starts = np.append(0, ends[:-1])[:len(ends)]
-    text = np.searchsorted(offsets, starts, side="right") - 1
-    digest = mix(Runs(data).hashes(starts, ends) + (ends - starts).astype(np.uint64)).view(np.int64)
-    return text, starts - offsets[text], ends - offsets[text], digest
+def _slide(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The best of each width values in a row."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values, done = best(values[:-step], values[step:]), done + step
+    return values
+
+
+class Chunks:
+    """The chunks of a list of texts: first and last + 1 of their words, the hash of
+    the words at the cut, and of all words."""
+
+    def __init__(self, texts: list[bytes], min_words: int):
+        self.words = Words(texts)
+        first, size = self.words.first, min(CUT_WORDS, min_words)
+        self.runs = Runs(self.words.hashes())
+        count = len(self.words.start)
+        last = np.repeat(first[1:], np.diff(first))
+        begin = np.flatnonzero(np.arange(count) + min_words <= last)
+        self.start = self.end = self.key = self.body = np.zeros(0, np.int64)
+        if len(begin):
+            place = np.arange(count - size + 1)
+            ahead = self.runs.hashes(place, place + size)
+            # The upper half of the hash, then the place: of equal ones, the first.
+            order = ahead >> np.uint64(32) << np.uint64(32) | place.astype(np.uint64)
+            cut = (_slide(np.minimum, order, min_words - size + 1)[begin] & np.uint64((1 << 32) - 1)).astype(np.int64)
+            opens = np.flatnonzero(np.diff(cut, prepend=-1))
+            self.start, self.end = begin[opens], begin[np.append(opens[1:], len(begin)) - 1] + min_words
+            self.key = ahead[cut[opens]].view(np.int64)
+            self.body = self.runs.hashes(self.start, self.end).view(np.int64)
 
 
 def repeated_passages(docs: DataFrame, keep: Sequence[str] = ("doc_id",), doc_id: str = "doc_id", text: str = "text",
-                      mean_bytes: int = MEAN_BYTES, min_words: int = MIN_WORDS) -> DataFrame:
-    """The columns in keep, n_chunks, copied_chunks, and passages: begin and end
-    (in UTF-8 bytes) of each passage with an earlier copy."""
+                      min_words: int = MIN_WORDS) -> DataFrame:
+    """The columns in keep, n_chunks, copied_chunks (those that begin in a passage),
+    and passages: begin and end (in UTF-8 bytes) of each passage with an earlier copy."""
     kinds = ", ".join(f"`{n}` {t}" for n, t in docs.select(*keep).dtypes)
 
-    def digests(batch: pa.RecordBatch):
+    def keys(batch: pa.RecordBatch):
+        for _, texts in chunks(batch["body"]):
+            found = Chunks(texts, min_words)
+            yield {"key": pa.array(found.key), "body": pa.array(found.body)}
+
+    cuts = written(map_rows(docs.select(text_bytes(text).alias("body")), keys, "key long, body long").groupBy("key").agg(
+        F.count("*").alias("n"), F.min("body").alias("low"), F.max("body").alias("high")).where("n > 1")
+        .selectExpr("key", "low <> high as differ"), "cuts")
+    shared, differing = bits_of(cuts, "key"), bits_of(cuts.where("differ"), "key")
+
+    def runs(batch: pa.RecordBatch):
         for start, texts in chunks(batch["body"]):
-            of, begin, end, digest = cut(texts, mean_bytes)
-            words = np.array([texts[t][a:b].count(b" ") + texts[t][a:b].count(b"\n") for t, a, b in
-                              zip(of.tolist(), begin.tolist(), end.tolist(), strict=True)], dtype=np.int32)
-            offsets = pa.array(np.searchsorted(of, np.arange(len(texts) + 1)), pa.int32())
+            found = Chunks(texts, min_words)
+            words, first = found.words, found.words.first
+            apart = maybe_in(differing, found.key)
+            whole = maybe_in(shared, found.key) & ~apart
+            count = (found.end - found.start - min_words + 1)[apart]
+            single = np.repeat(found.start[apart] - np.cumsum(count) + count, count) + np.arange(count.sum())
+            begin, end = np.append(found.start[whole], single), np.append(found.end[whole], single + min_words)
+            order = np.argsort(begin)
+            begin, end = begin[order], end[order]
+            run = found.runs.hashes(begin, end).view(np.int64)
+            of, chunk_of = (np.searchsorted(first, x, side="right") - 1 for x in (begin, found.start))
+            # Later ones in the same text are copies, whatever other texts hold.
+            order = np.lexsort((begin, run, of))
+            again = np.zeros(len(run), dtype=bool)
+            again[order[1:]] = (run[order[1:]] == run[order[:-1]]) & (of[order[1:]] == of[order[:-1]])
+            lists = {"runs": (run, pa.int64(), begin), "again": (again, pa.bool_(), begin),
+                     "begins": (words.start[begin] - words.offsets[of], pa.int32(), begin),
+                     "ends": (words.end[end - 1] - words.offsets[of], pa.int32(), begin),
+                     "chunks": (words.start[found.start] - words.offsets[chunk_of], pa.int32(), found.start)}
             yield {n: batch[n].slice(start, len(texts)) for n in batch.schema.names if n != "body"} | {
-                name: pa.ListArray.from_arrays(offsets, pa.array(values, kind)) for name, values, kind in
-                (("digests", digest, pa.int64()), ("ends", end, pa.int32()), ("words", words, pa.int32()))}
+                name: pa.ListArray.from_arrays(pa.array(np.searchsorted(place, first), pa.int32()), pa.array(values, kind))
+                for name, (values, kind, place) in lists.items()}
 
     split = written(map_rows(
         docs.select(*keep, F.col(doc_id).cast("long").alias("__doc"), F.monotonically_increasing_id().alias("__row"),
-                    text_bytes(text).alias("body")), digests,
-        kinds + ", __doc long, __row long, digests array<long>, ends array<int>, words array<int>"), "chunks")
-    single = split.select("__doc", "__row", F.posexplode("digests").alias("at", "digest"))
+                    text_bytes(text).alias("body")), runs,
+        kinds + ", __doc long, __row long, runs array<long>, again array<boolean>, begins array<int>, ends array<int>, chunks array<int>"),
+        "passages")
+    single = split.select("__doc", "__row", F.posexplode(F.arrays_zip("runs", "again")).alias("at", "r")).where("not r.again").select(
+        "__doc", "__row", "at", F.col("r.runs").alias("run"))
     # NULL ids last, then the lower id and row; longs only, so that the aggregation hashes.
     doc = F.coalesce("__doc", F.lit((1 << 63) - 1))
-    shared = single.groupBy("digest").agg(F.min(doc).alias("doc"), F.count("*").alias("n")).where("n > 1")
-    found = single.join(shared.select("digest", "doc"), "digest")
-    firsts = found.where(doc == F.col("doc")).groupBy("digest").agg(F.min("__row").alias("first"))
-    copies = (found.join(firsts, "digest").where("__row <> first")
-              .groupBy("__row").agg(F.sort_array(F.collect_list("at")).alias("copied")))
-    joined = split.join(copies, "__row", "left").select(*keep, "ends", "words", "copied")
-
-    def runs(batch: pa.RecordBatch):
-        passages, copied_chunks = [], []
-        for ends, words, copied in zip(*(batch[n].to_pylist() for n in ("ends", "words", "copied")), strict=True):
-            at = np.array(copied or [], dtype=np.int64)
-            found = []
-            for run in np.split(at, np.flatnonzero(np.diff(at) != 1) + 1) if len(at) else []:
-                if sum(words[run[0]:run[-1] + 1]) >= min_words:
-                    found.append({"begin": ends[run[0] - 1] if run[0] else 0, "end": ends[run[-1]]})
-            passages.append(found)
-            copied_chunks.append(len(at))
-        yield {n: batch[n] for n in keep} | {"n_chunks": [len(e) for e in batch["ends"].to_pylist()],
-                                             "copied_chunks": copied_chunks, "passages": passages}
-
-    return map_rows(joined, runs, kinds + ", n_chunks int, copied_chunks int, passages array<struct<begin:int,end:int>>")
+    several = single.groupBy("run").agg(F.min(doc).alias("doc"), F.count("*").alias("n")).where("n > 1")
+    found = single.join(several.select("run", "doc"), "run")
+    firsts = found.where(doc == F.col("doc")).groupBy("run").agg(F.min("__row").alias("first"))
+    copies = (found.join(firsts, "run").where("__row <> first")
+              .groupBy("__row").agg(F.collect_list("at").alias("copied")))
+    joined = split.join(copies, "__row", "left").select(*keep, "again", "begins", "ends", "chunks", "copied")
+
+    def passages(batch: pa.RecordBatch):
+        out, copied_chunks = [], []
+        for again, begins, ends, opens, copied in zip(
+                *(batch[n] for n in ("again", "begins", "ends", "chunks", "copied")), strict=True):
+            taken = np.zeros(len(again), dtype=bool)
+            taken[np.array(copied.as_py() or [], dtype=np.int64)] = True
+            begin, end = (x.values.to_numpy()[taken] for x in (begins, ends))
+            # Runs that overlap are one passage.
+            new = np.flatnonzero(np.append(True, begin[1:] >= end[:-1])) if len(begin) else np.zeros(0, np.int64)
+            begin, end = begin[new], end[np.append(new[1:], len(end)) - 1] if len(new) else end
+            out.append([{"begin": a, "end": b} for a, b in zip(begin.tolist(), end.tolist(), strict=True)])
+            places = opens.values.to_numpy()
+            copied_chunks.append(int((np.searchsorted(begin, places, side="right") - np.searchsorted(end, places, side="right")).sum()))
+        yield {n: batch[n] for n in keep} | {"n_chunks": [len(x) for x in batch["chunks"]],
+                                             "copied_chunks": copied_chunks, "passages": out}
+
+    return map_rows(joined, passages, kinds + ", n_chunks int, copied_chunks int, passages array<struct<begin:int,end:int>>")
 
 
 def without_passages(text: F.Column, passages: F.Column) -> F.Column:
