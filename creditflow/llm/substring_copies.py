@@ -1,4 +1,4 @@
-"""Passages repeated across documents, by content-defined chunks.
+"""Passages repeated across documents and within one, by content-defined chunks.
 
 A hash rolls over the words of each text. Every run of min_words words is cut where
 it is least, so equal runs are cut at the same words wherever they stand. The runs in
@@ -123,7 +123,7 @@ def repeated_passages(docs: DataFrame, keep: Sequence[str] = ("doc_id",), doc_id
         out, copied_chunks = [], []
         for again, begins, ends, opens, copied in zip(
                 *(batch[n] for n in ("again", "begins", "ends", "chunks", "copied")), strict=True):
-            taken = np.zeros(len(again), dtype=bool)
+            taken = np.array(again.as_py(), dtype=bool)
             taken[np.array(copied.as_py() or [], dtype=np.int64)] = True
             begin, end = (x.values.to_numpy()[taken] for x in (begins, ends))
             # Runs that overlap are one passage.

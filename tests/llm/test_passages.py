@@ -45,6 +45,16 @@ def test_passages_in_other_documents_have_their_true_ends(spark):
     assert found(spark, rows) == expected(rows)
 
 
+def test_passages_repeated_within_one_document(spark):
+    rng = random.Random(6)
+    passage, other = prose(rng, 51), prose(rng, 40)
+    text = " ".join(passage + prose(rng, 60) + passage + prose(rng, 9) + other + passage)
+    rows = [(1, text, 1), (2, " ".join(prose(rng, 20) + other), 2), (3, "one two " * 60, 3)]
+    result = found(spark, rows)
+    assert result == expected(rows)
+    assert result[1] == [" ".join(passage)] * 2 and result[2] == [" ".join(other)]
+
+
 def test_text_without_its_passages(spark):
     rng = random.Random(7)
     passage = " ".join(prose(rng, 51))
