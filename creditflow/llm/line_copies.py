@@ -239,20 +239,16 @@ def copied_lines(docs: DataFrame, keep: Sequence[str] = ("doc_id",), doc_id: str
         F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n).alias("chars"))
 
 
-def without_copied_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                         whole_share: float = 0.25) -> DataFrame:
+def without_copied_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without repeated lines, with their own columns.
 
-    A document with over whole_share of its characters in lines of other documents
-    is a copy of theirs rather than a text with boilerplate: only its own repeated
-    lines go, so that near-duplicate removal still sees it whole.
+    A near copy of another document loses most of its lines here, so that the two are
+    no longer alike: near-duplicates are best removed before.
     """
     names = [f"c{k}" for k in range(len(docs.columns))]
     body = names[docs.columns.index(text)]
     plain = docs.toDF(*names)
-    found = copied_lines(plain, names, names[docs.columns.index(doc_id)], body)
-    drop = F.concat("own", F.when(F.col("foreign_chars") <= whole_share * F.col("chars"), F.col("foreign"))
-                    .otherwise(F.array().cast("array<int>")))
+    found = copied_lines(plain, names, names[docs.columns.index(doc_id)], body).withColumn("drop", F.concat("own", "foreign"))
     cut = F.array_join(F.filter(F.split(body, "\n", -1), lambda line, i: ~F.array_contains(F.col("drop"), i)), "\n")
-    return found.withColumn("drop", drop).withColumn(
+    return found.withColumn(
         body, F.when(F.size("drop") > 0, cut).otherwise(F.col(body))).select(*names).toDF(*docs.columns)

@@ -1,6 +1,7 @@
 """Licences by path, archive audits, site posteriors and the whole pipeline."""
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -67,3 +68,21 @@ def test_pipeline_stages_keep_the_documents_columns(spark):
         assert after.columns == docs.columns, name
         assert 0 < after.count() <= before, name
     assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).count() == before
+
+
+def test_pipeline_removes_long_shared_headers_and_near_copies(spark):
+    import corpus_pipeline
+
+    rng = random.Random(8)
+
+    def lines(n):
+        return [" ".join("".join(rng.choice("abdeiklmnorstu") for _ in range(rng.randint(2, 9))) for _ in range(12)) for _ in range(n)]
+
+    header, bodies = lines(4), [lines(5) for _ in range(6)]
+    texts = ["\n".join(header + body) for body in bodies]
+    texts.append(texts[2] + " end")  # a near copy
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for name, stage in corpus_pipeline.STAGES[1:3]:
+        docs = stage(spark, docs, "")
+    left = {r.doc_id: r.text.split("\n") for r in docs.collect()}
+    assert left == {i: (header if i == 0 else []) + body for i, body in enumerate(bodies)}
