@@ -10,13 +10,15 @@
 3. A candidate counts if the longest common subsequence of words covers four
    fifths of the item, or half of it and the answer stands there word for word.
 
-An item without an answer column has its last line as answer. Items and texts
+An item without an answer column has its last line as answer, or if it is a single
+line, its last sentences of at least four words. Items and texts
 that are NULL or without words match nothing. Words are compared in lower case
 (A-Z), with punctuation at their ends left out.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -34,6 +36,7 @@ PASSAGE, STEP = 32, 8
 WINDOWS = (16, 24, 32, 48, 64)
 NEAR = 0.8
 SURE, REWORDED = 0.8, 0.5
+ANSWER_WORDS = 4
 ITEMS_AT_ONCE = 4096
 
 
@@ -51,6 +54,19 @@ def plain_words(text: bytes) -> list[bytes]:
     return [w for w in (w.strip(MARKS) for w in text.lower().split()) if w]
 
 
+def answer_of(text: bytes) -> bytes:
+    """The last line, or the end of a single line: as few sentences as have ANSWER_WORDS."""
+    *before, last = text.strip().split(b"\n")
+    if before:
+        return last
+    sentences = re.split(rb"(?<=[.!?])\s+", last)
+    for k in range(len(sentences) - 1, 0, -1):
+        end = b" ".join(sentences[k:])
+        if len(plain_words(end)) >= ANSWER_WORDS:
+            return end
+    return last
+
+
 def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hashed term of each word, BARE if it is punctuation only, and the
     first word of each text."""
@@ -263,7 +279,7 @@ def _items(benchmark: DataFrame, item_id: str, text: str, answer: str | None) ->
             body = bytes(row.text)
             words = plain_words(body)
             if words:
-                last = bytes(row.answer) if row.answer is not None else body.strip().split(b"\n")[-1]
+                last = bytes(row.answer) if row.answer is not None else answer_of(body)
                 block.append(Item(row.id, words, plain_words(last)))
         if block:
             yield block
