@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from creditflow.llm.staging import written
 
-BLOCK = 4096
+BLOCK, BLOCK_BYTES = 4096, 1 << 25
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -49,26 +49,33 @@ def _is_star(edges: DataFrame) -> bool:
         "up > 1 or up = 1 and down = 1").isEmpty()
 
 
+def in_blocks(members: DataFrame) -> DataFrame:
+    """The members (cluster, node, body) of clusters of two or more, each with its
+    own block and, row by row, every block to compare it with."""
+    sizes = members.groupBy("cluster").agg(F.count("*").alias("count"), F.sum(F.octet_length("body")).alias("bytes"))
+    blocks = sizes.where("count > 1").select(
+        "cluster", F.ceil(F.greatest(F.col("count") / BLOCK, F.col("bytes") / BLOCK_BYTES)).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    return members.join(blocks, "cluster").withColumn("own", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+
+
 def checked(members: DataFrame, link: Callable[[np.ndarray, list[bytes]], Iterator[tuple[int, int]]]) -> DataFrame:
     """Confirmed links (a, b) among the members of each loose cluster.
 
     members: cluster long, node long, body binary, one row a node. link gets the
     nodes and bodies of a cluster and yields index pairs that connect all that
-    belongs together. A cluster of over BLOCK members is cut into blocks and each
-    pair of blocks is checked on its own, so that no task holds more than two.
+    belongs together. A cluster of over BLOCK members or BLOCK_BYTES bytes is cut into
+    blocks and each pair of blocks is checked on its own, so that no task holds more
+    than two.
     """
-    sizes = members.groupBy("cluster").count().where(F.col("count") > 1)
-    blocks = sizes.select("cluster", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    others = F.sequence(F.lit(0), F.col("blocks") - 1)
-    dealt = (members.join(blocks, "cluster").withColumn("own", own)
-             .select("cluster", "node", "body", "own", F.explode(others).alias("other"))
-             .select(F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other")).alias("task"),
-                     "node", "body"))
+    dealt = (in_blocks(members).withColumn("task", F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other")))
+             .select("task", "node", "body"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for nodes, bodies in _groups(batches):
-            pairs = list(link(nodes, bodies))
+        for rows in by_task(batches):
+            nodes = rows["node"].to_numpy()
+            pairs = list(link(nodes, rows["body"].to_pylist()))
             if pairs:
                 a, b = np.array(pairs).T
                 yield pa.RecordBatch.from_arrays([pa.array(nodes[a]), pa.array(nodes[b])], names=["a", "b"])
@@ -76,19 +83,19 @@ def checked(members: DataFrame, link: Callable[[np.ndarray, list[bytes]], Iterat
     return dealt.repartition("task").sortWithinPartitions("task").mapInArrow(run, "a long, b long")
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    """Nodes and bodies of each task value; rows arrive sorted by it."""
-    task, nodes, bodies = None, [], []
+def by_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each task value, as one table; rows arrive sorted by task."""
+    kept: list[pa.RecordBatch] = []
     for batch in batches:
-        for key, node, body in zip(*(batch[c].to_pylist() for c in ("task", "node", "body")), strict=True):
-            if key != task and nodes:
-                yield np.array(nodes), bodies
-                nodes, bodies = [], []
-            task = key
-            nodes.append(node)
-            bodies.append(body)
-    if nodes:
-        yield np.array(nodes), bodies
+        task = batch["task"].to_numpy()
+        starts = np.flatnonzero(np.append(True, task[1:] != task[:-1])) if len(task) else task
+        for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(task)], strict=True):
+            if kept and kept[-1]["task"][0].as_py() != task[start]:
+                yield pa.Table.from_batches(kept)
+                kept = []
+            kept.append(batch.slice(start, end - start))
+    if kept:
+        yield pa.Table.from_batches(kept)
 
 
 def reach(count: int, matches: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:

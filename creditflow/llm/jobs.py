@@ -13,9 +13,12 @@ from creditflow.llm import (
     line_copies,
     near_duplicates,
     quality_rules,
+    ranked_search,
     sharding,
     site_quality,
     substring_copies,
+    vector_copies,
+    whitening,
 )
 from creditflow.sources.tables import read_table
 
@@ -76,3 +79,19 @@ def quality_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     found = site_quality.judged(docs, labels, ("quality", "toxic"), F.col("source"), F.concat_ws("/", "source", "lang"))
     return found.withColumn("kept", (F.col("quality") >= 0.5) & (F.col("toxic") < 0.5))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding on the four leading principal components, with unit variance."""
+    return whitening.whitened(read_table(spark, data_dir, "embeddings"), ["vec_id"])
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.best_documents(read_table(spark, data_dir, "benchmark"), read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every embedding; the least vec_id of a group is kept."""
+    found = vector_copies.grouped(read_table(spark, data_dir, "embeddings"), ["vec_id"])
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

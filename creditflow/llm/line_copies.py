@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.llm.clusters import checked, connected, reach
-from creditflow.llm.filters import bits_of, maybe_in
+from creditflow.llm.filters import filter_of
 from creditflow.llm.staging import map_rows, text_bytes, written
 from creditflow.llm.textbatch import Runs, chunks, mix
 
@@ -208,13 +208,13 @@ def copied_lines(docs: DataFrame, keep: Sequence[str] = ("doc_id",), doc_id: str
     classes = connected(_loose_links(bodies))
     clusters = classes.select("node", F.col("root").alias("cluster")).unionByName(
         classes.select(F.col("root").alias("node"), F.col("root").alias("cluster")).distinct())
-    wanted = bits_of(clusters, "node")
+    wanted = filter_of(clusters, "node")
 
     def bodies_of(batch: pa.RecordBatch):
         for _, texts in chunks(batch["body"]):
             lines = Lines(texts)
             node, first = np.unique(lines.node, return_index=True)
-            first = first[maybe_in(wanted, node) & (node != 0)]
+            first = first[wanted.may_hold(node) & (node != 0)]
             yield {"node": lines.node[first],
                    "body": [lines.chars[lines.start[i]:lines.end[i]].tobytes().decode("utf-32-le").encode() for i in first]}
 

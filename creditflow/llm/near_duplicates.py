@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.llm.clusters import checked, connected, reach
-from creditflow.llm.filters import bits_of, likely
+from creditflow.llm.filters import filter_of, likely
 from creditflow.llm.staging import map_rows, text_bytes, written
 from creditflow.llm.textbatch import chunks, mix, shingle_sets
 
@@ -176,8 +176,8 @@ def grouped(docs: DataFrame, keep: Sequence[str], doc_id: str = "doc_id", text:
                       .mapInArrow(_forest, "a long, b long"))
     clusters = loose.select("node", F.col("root").alias("cluster")).unionByName(
         loose.select(F.col("root").alias("node"), F.col("root").alias("cluster")).distinct())
-    wanted = clusters.join(classes.select("node", "row"), "node")
-    bodies = likely(signed.select(F.col("__row").alias("row"), text_bytes(inner).alias("body")), "row", bits_of(wanted, "row"))
+    wanted = written(clusters.join(classes.select("node", "row"), "node"), "clusters")
+    bodies = likely(signed.select(F.col("__row").alias("row"), text_bytes(inner).alias("body")), "row", filter_of(wanted, "row"))
     members = bodies.join(wanted, "row").select("cluster", "node", "body")
     links = connected(checked(members, _similar))
     rooted = classes.select("node", "top").join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.llm.filters import bits_of, maybe_in
+from creditflow.llm.filters import filter_of
 from creditflow.llm.staging import map_rows, text_bytes, written
 from creditflow.llm.textbatch import Runs, Words, chunks
 
@@ -76,14 +76,14 @@ def repeated_passages(docs: DataFrame, keep: Sequence[str] = ("doc_id",), doc_id
     cuts = written(map_rows(docs.select(text_bytes(text).alias("body")), keys, "key long, body long").groupBy("key").agg(
         F.count("*").alias("n"), F.min("body").alias("low"), F.max("body").alias("high")).where("n > 1")
         .selectExpr("key", "low <> high as differ"), "cuts")
-    shared, differing = bits_of(cuts, "key"), bits_of(cuts.where("differ"), "key")
+    shared, differing = filter_of(cuts, "key"), filter_of(cuts.where("differ"), "key")
 
     def runs(batch: pa.RecordBatch):
         for start, texts in chunks(batch["body"]):
             found = Chunks(texts, min_words)
             words, first = found.words, found.words.first
-            apart = maybe_in(differing, found.key)
-            whole = maybe_in(shared, found.key) & ~apart
+            apart = differing.may_hold(found.key)
+            whole = shared.may_hold(found.key) & ~apart
             count = (found.end - found.start - min_words + 1)[apart]
             single = np.repeat(found.start[apart] - np.cumsum(count) + count, count) + np.arange(count.sum())
             begin, end = np.append(found.start[whole], single), np.append(found.end[whole], single + min_words)
