@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.llm.staging import written
+from creditflow.llm.staging import dropped, written
 
 BLOCK, BLOCK_BYTES = 4096, 1 << 25
 
@@ -37,7 +37,8 @@ def connected(links: DataFrame) -> DataFrame:
         small = (large.join(least, "node").where("root <> least")
                  .select(F.col("root").alias("node"), F.col("least").alias("root"))
                  .unionByName(least.withColumnRenamed("least", "root")))
-        edges = written(small.distinct(), "links")
+        before, edges = edges, written(small.distinct(), "links")
+        dropped(before)
     return edges
 
 

@@ -29,6 +29,7 @@ from creditflow.llm.staging import map_rows, text_bytes, written
 from creditflow.llm.textbatch import Runs, chunks, mix
 
 CHARS_PER_EDIT, MOST_EDITS = 40, 2
+BUCKET_LINES = 1 << 16
 
 
 def allowed(length):
@@ -89,10 +90,11 @@ def _meet(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return pairs[pairs[:, 0] != pairs[:, 1]], order[np.append(True, ~same)] if len(order) else order
 
 
-def _loose_links(docs: DataFrame) -> DataFrame:
+def _loose_links(docs: DataFrame, lines: int) -> DataFrame:
     """Links (a, b) between nodes of lines that share a key. Equal keys within a
-    batch are linked there and travel once, so a common key stays small."""
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    batch are linked there and travel once, so a common key stays small. A task holds
+    one bucket at a time; their number follows that of the lines."""
+    buckets = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), lines // BUCKET_LINES)
 
     def look_up(batch: pa.RecordBatch):
         parts = [segment_keys(Lines(texts)) for _, texts in chunks(batch["body"])]
@@ -187,8 +189,6 @@ def copied_lines(docs: DataFrame, keep: Sequence[str] = ("doc_id",), doc_id: str
     """Per document: the columns in keep, n_lines (non-blank), and the numbers
     (from 0) of lines that have an earlier copy: own in the document itself,
     foreign in another; foreign_chars is the length of the latter, chars of all."""
-    bodies = docs.select(text_bytes(text).alias("body"))
-
     def number(batch: pa.RecordBatch):
         for start, texts in chunks(batch["body"]):
             lines = Lines(texts)
@@ -201,11 +201,14 @@ def copied_lines(docs: DataFrame, keep: Sequence[str] = ("doc_id",), doc_id: str
         docs.select(*keep, F.col(doc_id).cast("long").alias("__doc"), F.monotonically_increasing_id().alias("__row"),
                     text_bytes(text).alias("body")), number,
         kinds + ", __doc long, __row long, nodes array<long>, sizes array<int>"), "lines")
+    # Texts among the columns to keep are stored by now: docs need not be made again.
+    bodies = (numbered if text in keep else docs).select(text_bytes(text).alias("body"))
+    lines = numbered.agg(F.coalesce(F.sum(F.size("nodes")), F.lit(0))).first()[0]
     single = numbered.select("__doc", "__row", F.arrays_zip("nodes", "sizes").alias("l")).select(
         "__doc", "__row", F.posexplode("l").alias("line", "l")).select(
         "__doc", "__row", "line", F.col("l.nodes").alias("node"), F.col("l.sizes").alias("size")).where("node <> 0")
     place = F.struct(F.col("__doc").isNull().alias("none"), F.col("__doc").alias("doc"), F.col("__row").alias("row"), "line")
-    classes = connected(_loose_links(bodies))
+    classes = connected(_loose_links(bodies, lines))
     clusters = classes.select("node", F.col("root").alias("cluster")).unionByName(
         classes.select(F.col("root").alias("node"), F.col("root").alias("cluster")).distinct())
     wanted = filter_of(clusters, "node")

@@ -111,7 +111,7 @@ def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.frombuffer(b"".join(batch["place"].to_pylist()), dtype=np.uint8).reshape(len(batch), -1)
         head = np.ascontiguousarray(order[:, :5])
         rows = (head, batch["node"].to_numpy(),
-                np.frombuffer(b"".join(batch["sketch"].to_pylist()), dtype=np.uint8).reshape(len(batch), HASHES))
+                _opened(np.frombuffer(b"".join(batch["sketch"].to_pylist()), dtype=np.uint8).reshape(len(batch), -1)))
         if kept:
             rows = tuple(np.concatenate(x) for x in zip(kept, rows, strict=True))
         region = np.cumsum(np.append(0, (rows[0][1:] != rows[0][:-1]).any(axis=1)))
@@ -121,10 +121,20 @@ def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = tuple(x[-NEIGHBOURS:] for x in rows)
 
 
+def _closed(values: np.ndarray) -> np.ndarray:
+    """The last four bits of each value, two in a byte."""
+    half = values.astype(np.uint8) & 15
+    return half[:, ::2] << 4 | half[:, 1::2]
+
+
+def _opened(sketch: np.ndarray) -> np.ndarray:
+    return np.concatenate([sketch >> 4, sketch & 15], axis=1)
+
+
 def _spread(batch: pa.RecordBatch):
     """A row for each tree: its place (tree, then the tree's six values), node and sketch."""
     values = np.frombuffer(b"".join(batch["signature"].to_pylist()), dtype=np.uint16).reshape(-1, HASHES)
-    sketch = pa.array([x.tobytes() for x in values.astype(np.uint8)], pa.binary())
+    sketch = pa.array([x.tobytes() for x in _closed(values)], pa.binary())
     for tree in range(TREES):
         places = values[:, tree * DEPTH:(tree + 1) * DEPTH].astype(">u2")
         yield {"place": [bytes([tree]) + x.tobytes() for x in places], "node": batch["node"], "sketch": sketch}

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.session import new_job_dir
+from creditflow.sinks import fs
+
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -16,7 +20,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     later steps neither repeat its work nor depend on the executors that did it."""
     path = new_job_dir(df.sparkSession, f"corpus-{name}")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _paths[table] = path
+    return table
+
+
+def dropped(table: DataFrame) -> None:
+    """Remove the files of a table from written that nothing will read again."""
+    fs.delete_own(table.sparkSession, _paths.pop(table))
 
 
 def map_rows(df: DataFrame, make: Callable[[pa.RecordBatch], dict[str, object] | Iterator[dict[str, object]]],
