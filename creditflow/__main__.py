@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 
 from creditflow.plans import files, jobs, stored, streams, topic
 from creditflow.plans.jobs import TOPIC
-from creditflow.sources.kafka import read_topic_stream
+from creditflow.sources.kafka import read_topic_stream, without_repeats
 
 _MODULES = (topic, files, stored, streams, jobs)
 
@@ -41,7 +41,7 @@ def stream_options(spark: SparkSession, args: argparse.Namespace) -> dict:
     """The arguments of a stream job that the command line sets."""
     given = {}
     if args.servers:
-        given["envelopes"] = read_topic_stream(spark, args.servers, args.topic)
+        given["envelopes"] = without_repeats(read_topic_stream(spark, args.servers, args.topic))
     if args.every:
         given["trigger"] = {"processingTime": args.every}
     if args.job_dir:

@@ -18,6 +18,7 @@ APPLICATION_SCHEMA = StructType([
 
 _CORRUPT = "_corrupt_record"
 _PARSE_SCHEMA = StructType(APPLICATION_SCHEMA.fields + [StructField(_CORRUPT, StringType())])
+_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 # An object may end only where the text does; few payloads hold such a brace earlier.
 _TEXT_AFTER_BRACE = r"\}\s*\S"
 # A debt given as a JSON string: Spark would read "NaN" or "Infinity" there.
@@ -33,12 +34,12 @@ def with_decoded_application(df: DataFrame, value: str = "value", into: str = "a
     NULL. Integer fields take only integral JSON numbers that fit 32 bits; a
     quoted number is NULL in any numeric field. ``corrupt`` flags a non-empty
     payload that is not a JSON object (``malformed``) or has a field of the
-    wrong type; NULL and empty payloads are neither. The payload is parsed
-    once into its own column, so the fields never repeat the parse.
+    wrong type; NULL and empty payloads are neither, while one of blanks is both.
+    The struct leaves through a generator, which the optimizer does not look
+    through: filters and joins on the fields never repeat the parse.
     """
     raw = F.col(value)
-    parsed = df.withColumn("_json", F.from_json(
-        raw.cast("string"), _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}))
+    parsed = df.withColumn("_json", F.from_json(raw.cast("string"), _PARSE_SCHEMA, _OPTIONS))
     j = F.col("_json")
     text = raw.cast("string")
     raw_debt = j["Outstanding_Debt"]
@@ -51,12 +52,13 @@ def with_decoded_application(df: DataFrame, value: str = "value", into: str = "a
     in_object = F.from_json(F.concat(F.lit('{"x":'), text, F.lit("}")), "x struct<ID:string>")
     alone = F.coalesce((F.size(in_list) == 1) & in_object["x"].isNotNull(), F.lit(False))
     trailing = F.when(text.rlike(_TEXT_AFTER_BRACE), ~alone).otherwise(F.lit(False))
-    bad_field = j[_CORRUPT].isNotNull() | quoted_special
+    # Blanks alone give no struct at all.
+    bad_field = j.isNull() | j[_CORRUPT].isNotNull() | quoted_special
     all_null = (j["ID"].isNull() & raw_debt.isNull() & j["Credit_Mix"].isNull()
                 & j["Num_Credit_Card"].isNull() & j["Interest_Rate"].isNull())
     # Only payloads whose parse failed outright are re-checked for being an object.
     malformed = F.when(empty, F.lit(False)).when(F.col("_trailing"), F.lit(True)).when(
-        bad_field & all_null, F.json_object_keys(text).isNull()).otherwise(F.lit(False))
+        bad_field & all_null, j.isNull() | F.from_json(text, f"{_CORRUPT} string", _OPTIONS)[_CORRUPT].isNotNull()).otherwise(F.lit(False))
     whole = ~F.col("_trailing")
     decoded = F.struct(
         F.when(whole, j["ID"]).alias("ID"),
@@ -67,7 +69,8 @@ def with_decoded_application(df: DataFrame, value: str = "value", into: str = "a
         F.when(empty, F.lit(False)).otherwise(bad_field | F.col("_trailing")).alias("corrupt"),
         malformed.alias("malformed"),
     )
-    return parsed.withColumn("_trailing", F.coalesce(trailing, F.lit(False))).withColumn(into, decoded).drop("_json", "_trailing")
+    return parsed.withColumn("_trailing", F.coalesce(trailing, F.lit(False))).withColumn(
+        into, F.explode(F.array(decoded))).drop("_json", "_trailing")
 
 
 def encode_application(id_: Column, debt: Column, mix: Column, cards: Column,

@@ -12,7 +12,7 @@ from creditflow.functions.encodings import decision_comma
 from creditflow.operators import applications as apps
 from creditflow.operators import history as hist
 from creditflow.operators import model as tree_model
-from creditflow.operators.compaction import compact_folder
+from creditflow.operators.compaction import compact_table
 from creditflow.operators.decision import custom_scorer as _custom_scorer
 from creditflow.operators.decision import tree_row_function
 from creditflow.operators.messages import distinct_records, scored_records
@@ -112,14 +112,15 @@ def decision_table_duplicates(spark: SparkSession, data_dir: str, repair: bool =
 
 def compact_decision_log(spark: SparkSession, data_dir: str, small_files: int = 32,
                          job_dir: str | None = None) -> DataFrame:
-    """Copy the decision log into a folder of many small files, compact it,
-    and read the folder back."""
+    """Copy the decision log into a table of many small files, compact it, and read
+    the table back."""
     job_dir = job_dir or new_job_dir(spark, "compact")
     folder = f"{job_dir}/decision_log"
     log = read_table(spark, data_dir, "decision_log").select(*hist.LOG_COLUMNS)
-    log.repartition(small_files).write.parquet(folder)
-    compact_folder(spark, folder)
-    return spark.read.parquet(folder).select(*hist.LOG_COLUMNS)
+    table = job_dir.rsplit("/", 1)[1].replace("-", "_")
+    log.repartition(small_files).write.option("path", folder).saveAsTable(table)
+    compact_table(spark, table)
+    return spark.table(table).select(*hist.LOG_COLUMNS)
 
 
 # --- application files ---------------------------------------------------
@@ -146,7 +147,9 @@ def replay_application_files(spark: SparkSession, data_dir: str, job_dir: str |
         write_batch(apps.line_rejects(typed), f"{job_dir}/rejects", batch_id)
         if servers:
             from creditflow.sources.kafka import publish
-            publish(published, servers, topic)
+            # A batch repeated after a failure carries the same ids, which readers drop.
+            publish(published.withColumn("message_id", F.concat_ws(":", "source_file", "line_no")), servers, topic,
+                    message_id="message_id")
         else:
             publish_batch(published, f"{job_dir}/topic/loan_messages.parquet", topic, partitions, batch_id)
         write_batch(published, f"{job_dir}/published", batch_id)
@@ -170,14 +173,15 @@ def score_application_files(spark: SparkSession, data_dir: str, job_dir: str | N
 def write_contract_documents(spark: SparkSession, data_dir: str, job_dir: str | None = None,
                              renderer=None, logo: bytes | None = None,
                              signature: bytes | None = None) -> DataFrame:
-    """Render and write one document per contract row, as an HTML page with the
-    given images unless another renderer is passed; returns the manifest."""
-    from creditflow.sinks.documents import page_renderer
+    """Render and write one document per contract row, as an HTML page with logo and
+    signature unless another renderer is passed; without images of the lender's own,
+    plain ones are drawn. ``job_dir`` may be on any file system. Returns the manifest."""
+    from creditflow.sinks.documents import letterhead, page_renderer, printed_signature
     job_dir = job_dir or new_job_dir(spark, "documents")
     rows = stored.contract_rows(spark, data_dir)
     if renderer is None:
         rows = rows.withColumn("file_name", F.regexp_replace("file_name", r"\.pdf$", ".html"))
-    manifest = write_documents(rows, job_dir, renderer or page_renderer, logo, signature)
+    manifest = write_documents(rows, job_dir, renderer or page_renderer, logo or letterhead(), signature or printed_signature())
     manifest.write.parquet(f"{job_dir}/manifest")
     return spark.read.parquet(f"{job_dir}/manifest")
 

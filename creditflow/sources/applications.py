@@ -17,7 +17,7 @@ _CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # Ends a line as one more field, so that the parser itself says how many came before.
 _MARK = "\u0001end"
-_MOST_FIELDS = 64
+_MOST_FIELDS = 24
 
 
 def number_lines(raw: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def scan_application_lines(lines: DataFrame) -> DataFrame:
     The first line of each file and empty lines yield nothing. Empty fields
     and fields missing at the end of a short line are NULL; fields beyond the
     eighteenth are dropped. Values are kept verbatim. ``n_fields`` is what the
-    parser finds, counted up to 64.
+    parser finds, counted up to 24.
     """
     every = [f"f{i}" for i in range(_MOST_FIELDS)]
     schema = ", ".join(f"{f} string" for f in every)

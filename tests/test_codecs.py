@@ -28,6 +28,9 @@ PAYLOADS = [
     ('{"id": "x", "credit_mix": "Bad", "Extra": "long free text"}', None, None, None, None, None, False, False),
     ('{"ID": null, "Credit_Mix": null, "Num_Credit_Card": null}', None, None, None, None, None, False, False),
     ('{"ID": "C", "Outstanding_Debt": ', None, None, None, None, None, True, True),
+    ("{'ID': 'C'}", None, None, None, None, None, True, True),
+    (" \t ", None, None, None, None, None, True, True),
+    ('[{"ID": "C"}]', None, None, None, None, None, True, True),
     ("null", None, None, None, None, None, True, True),
     ("[]", None, None, None, None, None, True, True),
     ("", None, None, None, None, None, False, False),

@@ -76,7 +76,7 @@ def test_kafka_reader_options():
     given = kafka.read_topic_stream(reader, "host:9092", "applications", max_offsets_per_trigger=500,
                                     options={"kafka.security.protocol": "SSL"})
     assert given == {"format": "kafka", "kafka.bootstrap.servers": "host:9092", "subscribe": "applications",
-                     "startingOffsets": "earliest", "failOnDataLoss": "true", "maxOffsetsPerTrigger": 500,
+                     "startingOffsets": "earliest", "failOnDataLoss": "true", "includeHeaders": "true", "maxOffsetsPerTrigger": 500,
                      "kafka.security.protocol": "SSL"}
 
 
@@ -88,3 +88,23 @@ def test_kafka_writers_send_key_and_value(spark):
     assert sent.columns == ["key", "value"] and sent.first() == ("C1", "{}")
     kafka.publish_stream(messages, "host:9092", "applications", "/shared/checkpoint")
     assert messages.writeStream.given["checkpointLocation"] == "/shared/checkpoint"
+
+
+def test_a_batch_published_again_gives_no_second_decision(spark, tmp_path):
+    """The same made-up applications twice at other offsets, as after a repeated batch."""
+    from creditflow.plans import streams
+    payload = '{"ID":"C1","Outstanding_Debt":10.5,"Credit_Mix":"Good","Num_Credit_Card":2,"Interest_Rate":3}'
+    messages = Messages()
+    kafka.publish(messages, "host:9092", "applications", message_id="line")
+    sent = spark.createDataFrame([("C1", payload, f"a.csv:{k}") for k in range(5)], "msg_key string, value string, line string")
+    for batch in range(2):
+        sent.select(*messages.columns).coalesce(1).select(
+            F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), F.lit("t").alias("topic"),
+            F.lit(0).alias("partition"), (F.monotonically_increasing_id() + 100 * batch).alias("offset"),
+            F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"), "headers").write.mode("append").parquet(f"{tmp_path}/in")
+    plain = spark.read.parquet(f"{tmp_path}/in").where("offset = 0").withColumn("offset", F.lit(900).cast("long")).withColumn(
+        "headers", F.lit(None).cast("array<struct<key:string,value:binary>>"))
+    plain.write.mode("append").parquet(f"{tmp_path}/in")  # a message without an id
+    stream = spark.readStream.schema(spark.read.parquet(f"{tmp_path}/in").schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in")
+    found = streams.stream_credit_decisions(spark, str(tmp_path), f"{tmp_path}/job", envelopes=kafka.without_repeats(stream))
+    assert found.count() == 6

@@ -166,7 +166,7 @@ def test_compaction_keeps_rows(spark):
     out = jobs.compact_decision_log(spark, d, job_dir=job)
     cols = ["proc_time", "ID", "Outstanding_Debt", "Credit_Mix", "Num_Credit_Card", "Interest_Rate", "Decision"]
     assert Counter(rows_of(out, cols)) == Counter(rows_of(spark.read.parquet(f"{d}/decision_log.parquet"), cols))
-    assert len([f for f in os.listdir(f"{job}/decision_log") if f.endswith(".parquet")]) == 1
+    assert len(out.inputFiles()) == 1
 
 
 def test_learned_tree_quality(spark):
@@ -279,14 +279,45 @@ def test_sink_folder_compacts_and_keeps_appending(spark, topic_in_parts):
 
 
 def test_documents_under_file_uri_stay_in_place(spark):
-    from creditflow.sinks.documents import mounted_path, write_documents
+    from creditflow.sinks.documents import opened, write_documents
     root = tempfile.mkdtemp(prefix="docs-")
     rows = stored.contract_rows(spark, _dir("sf0.001")).limit(3)
-    manifest = write_documents(rows, "file:" + root).collect()
-    assert manifest and all(m["path"].startswith(root) and os.path.isfile(m["path"]) for m in manifest)
-    assert mounted_path("file:///data/x") == "/data/x"
-    with pytest.raises(ValueError):
-        mounted_path("hdfs://nn/x")
+    for uri in ("file:" + root, "file://" + root, root):
+        manifest = write_documents(rows, uri).collect()
+        assert manifest and all(m["path"].startswith(root) and os.path.isfile(m["path"]) for m in manifest)
+    with pytest.raises(ValueError, match="nosuchstore"):
+        opened("nosuchstore://bucket/x")
+
+
+def test_contract_documents_hold_logo_and_signature(spark):
+    done = jobs.write_contract_documents(spark, _dir("sf0.001")).where("status = 'written'").collect()
+    assert done
+    page = open(done[0]["path"], encoding="utf-8").read()
+    assert page.count("data:image/svg+xml;base64,") == 2 and 'alt="logo"' in page and 'alt="signature"' in page
+
+
+def test_table_is_readable_during_compaction_and_keeps_late_files(spark, monkeypatch):
+    from creditflow.operators import compaction
+    folder = tempfile.mkdtemp(prefix="table-") + "/log"
+    spark.range(1000).repartition(20).write.option("path", folder).saveAsTable("compacted_log")
+    switched, counts = spark.sql, []
+
+    def sql(text):
+        counts.append(spark.table("compacted_log").count())
+        if text.startswith("ALTER"):
+            result = switched(text)
+            spark.range(2000, 2010).write.mode("append").parquet(folder)  # a writer that still has the old location
+            return result
+        if not counts[1:]:
+            spark.range(1000, 1010).write.mode("append").parquet(folder)
+        return switched(text)
+
+    monkeypatch.setattr(spark, "sql", sql)
+    old = compaction.compact_table(spark, "compacted_log")
+    assert old.endswith("/log") and set(counts) <= {1000, 1010}
+    table = spark.table("compacted_log")
+    assert table.count() == table.distinct().count() == 1020
+    assert len(table.inputFiles()) < 20
 
 
 def test_parquet_folder_scan_is_not_recursive(spark):
