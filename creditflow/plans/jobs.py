@@ -15,11 +15,12 @@ from creditflow.operators import model as tree_model
 from creditflow.operators.compaction import compact_table
 from creditflow.operators.decision import custom_scorer as _custom_scorer
 from creditflow.operators.decision import tree_row_function
-from creditflow.operators.messages import distinct_records, scored_records
+from creditflow.operators.messages import distinct_records, message_rejects, scored_records
+from creditflow.operators.recovery import missing_decisions, recovered
 from creditflow.plans import files as file_plans
-from creditflow.plans import stored
+from creditflow.plans import stored, topic as topic_plans
 from creditflow.session import checkpoint_root, new_job_dir
-from creditflow.sinks import jdbc
+from creditflow.sinks import fs, jdbc
 from creditflow.sinks.documents import write_documents
 from creditflow.sinks.files import read_batches, write_batch
 from creditflow.sources.tables import MESSAGE_TABLE, read_table, scan_parquet_dir, stream_table
@@ -253,3 +254,43 @@ def score_replayed_files(spark: SparkSession, data_dir: str, job_dir: str | None
     job_dir = job_dir or new_job_dir(spark, "replay-and-score")
     replay_application_files(spark, data_dir, job_dir=f"{job_dir}/replay")
     return stream_credit_decisions(spark, f"{job_dir}/replay/topic", job_dir=f"{job_dir}/score")
+
+
+# --- after an outage ---------------------------------------------------------
+
+def repair_decision_log(spark: SparkSession, data_dir: str, log_folder: str | None = None,
+                        job_dir: str | None = None) -> DataFrame:
+    """Append the scored applications that never reached the decision log, and return
+    them. ``log_folder`` is repaired in place; without it a copy of the stored log is.
+    What is stored is looked up anew in each run, so a repeated or broken-off run
+    appends nothing twice."""
+    job_dir = job_dir or new_job_dir(spark, "repair-log")
+    folder = log_folder or f"{job_dir}/decision_log"
+    if not fs.exists(spark, folder):
+        read_table(spark, data_dir, "decision_log").select(*hist.LOG_COLUMNS).write.parquet(folder)
+    found = f"{new_job_dir(spark, 'missing-decisions')}/found"
+    missing_decisions(topic_plans.scored_decisions(spark, data_dir), spark.read.parquet(folder)).write.parquet(found)
+    missing = spark.read.parquet(found)
+    missing.select(*hist.LOG_COLUMNS).write.mode("append").parquet(folder)
+    return missing
+
+
+def reprocess_rejected_messages(spark: SparkSession, data_dir: str, decisions_folder: str | None = None,
+                                job_dir: str | None = None) -> DataFrame:
+    """Read the quarantined records again, more leniently. Decisions that can be made
+    are added to ``decisions_folder`` (those already there are not added again), all
+    other records stay in ``<job_dir>/rejects`` as they were. Returns the recovered decisions."""
+    job_dir = job_dir or new_job_dir(spark, "reprocess")
+    folder = decisions_folder or f"{job_dir}/decisions"
+    run = new_job_dir(spark, "reprocessed")
+    rejects = message_rejects(read_table(spark, data_dir, MESSAGE_TABLE)).withColumnRenamed("reason", "reason_given")
+    recovered(rejects).write.parquet(f"{run}/read")
+    read = spark.read.parquet(f"{run}/read")
+    read.where("Decision is null").select("partition", "offset", "proc_time", "value", F.col("reason_given").alias("reason")).write.mode(
+        "overwrite").parquet(f"{job_dir}/rejects")
+    found = read.where("Decision is not null").select("partition", "offset", *hist.LOG_COLUMNS)
+    new = found
+    if fs.exists(spark, folder):
+        new = found.join(spark.read.parquet(folder).select("partition", "offset"), ["partition", "offset"], "left_anti")
+    new.write.mode("append").parquet(folder)
+    return found

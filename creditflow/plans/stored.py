@@ -13,8 +13,10 @@ from creditflow.functions.text import rate_percent as _percent
 from creditflow.operators import contracts as ct
 from creditflow.operators import history as hist
 from creditflow.operators.decision import filter_approved as _approved
+from creditflow.operators.loan_book import in_force_by_day
 from creditflow.operators.policy import policy_at, rate_for_class
-from creditflow.plans.topic import filter_approved, messages_table, scored_records
+from creditflow.operators.stability import stability_by_month
+from creditflow.plans.topic import filter_approved, messages_table, scored_decisions, scored_records
 from creditflow.sources.tables import read_table
 
 
@@ -223,3 +225,15 @@ def stored_rate_policy_check(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"), F.first("policy_rate").alias("policy_rate"))
             .withColumn("matches", F.when(F.col("stored_rate").isNotNull(),
                                           F.col("stored_rate") == F.col("policy_rate"))))
+
+
+def contracts_in_force_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loan book by day: contracts started and in force, money lent, mean rate."""
+    named = names_last_wins(spark, data_dir).select(F.col("borrower_id").alias("ID"))
+    return in_force_by_day(latest_contract(spark, data_dir).join(named, "ID", "left_semi"))
+
+
+def application_stability_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's applicants are from those of the decision log, field by
+    field, to tell when the tree needs a review."""
+    return stability_by_month(decision_log_dedup(spark, data_dir), scored_decisions(spark, data_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from creditflow.functions.encodings import decision_comma, decision_comma_space
 from creditflow.functions.text import rate_text
 from creditflow.operators import analytics
+from creditflow.operators.class_history import class_periods
 from creditflow.operators.decision import filter_approved as _approved
 from creditflow.operators.messages import (decision_rows, distinct_records, message_rejects as _rejects,
                                            scored_records)
@@ -179,3 +180,10 @@ def approx_top_borrowers(spark: SparkSession, data_dir: str, share: float = 0.01
     counts = r.groupBy("ID").agg(F.count(F.lit(1)).alias("records"))
     total = r.agg(F.count(F.lit(1))).scalar()
     return counts.where(F.col("records") >= total * F.lit(share)).select("ID", "records")
+
+
+def borrower_class_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each borrower's periods of unchanged credit class, to look up the class held at
+    any past moment."""
+    return class_periods(scored_decisions(spark, data_dir)).select(
+        "ID", "period_no", "credit_class", "valid_from", "valid_to", "applications")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 MESSAGE_TABLE = "loan_messages"
+PORTAL_TABLE = "portal_messages"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
