@@ -5,15 +5,18 @@
    task multiplies its passages with one random matrix, the products are summed
    by Spark, and the driver factors the sum, whose size does not depend on the
    data. Benchmark items take part in it, so the space can tell them apart.
-2. Windows of 16 to 64 words slide over every document. Those near an item
-   in the latent space are candidates.
+2. Windows of 8 to 64 words slide over every document. Those near an item in the
+   latent space are candidates; a longer item is looked for by each of its passages,
+   and where one is found, the place of the whole item follows.
 3. A candidate counts if the longest common subsequence of words covers four
-   fifths of the item, or half of it and the answer stands there word for word.
+   fifths of the item, or half of it and the answer stands there word for word. Of
+   items of fewer than ten words only exact copies count.
 
 An item without an answer column has its last line as answer, or if it is a single
 line, its last sentences of at least four words. Items and texts
 that are NULL or without words match nothing. Words are compared in lower case
-(A-Z), with punctuation at their ends left out.
+(A-Z), with punctuation at their ends left out. Texts may have any length: they are
+worked on in blocks of passages.
 """
 
 from __future__ import annotations
@@ -33,10 +36,12 @@ from creditflow.llm.textbatch import MARKS, Words, chunks, distinct
 TERMS, RANK = 1 << 15, 32
 BARE = 0
 PASSAGE, STEP = 32, 8
-WINDOWS = (16, 24, 32, 48, 64)
-NEAR = 0.8
+WINDOWS = (8, 16, 24, 32, 48, 64)
+NEAR, NEAR_SHORT = 0.8, 0.6  # a short item may fill little over half of its window
+PASSAGES_AT_ONCE, WINDOWS_AT_ONCE = 1 << 11, 1 << 13
 SURE, REWORDED = 0.8, 0.5
 ANSWER_WORDS = 4
+SHORT = 10
 ITEMS_AT_ONCE = 4096
 
 
@@ -128,7 +133,13 @@ def _product(texts: list[bytes], scaled_test: np.ndarray, total: np.ndarray) ->
     terms, first = _terms(texts)
     if not len(terms):
         return
-    cuts = _cuts(first, PASSAGE)
+    cuts = np.append(_cuts(first, PASSAGE), len(terms))
+    for k in range(0, len(cuts) - 1, PASSAGES_AT_ONCE):
+        some = cuts[k:k + PASSAGES_AT_ONCE + 1]
+        _add_passages(terms[some[0]:some[-1]], some[:-1] - some[0], scaled_test, total)
+
+
+def _add_passages(terms: np.ndarray, cuts: np.ndarray, scaled_test: np.ndarray, total: np.ndarray) -> None:
     seen = _sums(scaled_test, terms, cuts, PASSAGE)
     passage = np.repeat(np.arange(len(cuts)), np.diff(cuts, append=len(terms)))
     order = np.argsort(terms.astype(np.uint16), kind="stable")
@@ -194,15 +205,20 @@ def common_words(a: Sequence[bytes], b: Sequence[bytes]) -> int:
 
 
 def confirmed(item: Item, region: list[bytes]) -> bool:
-    """Whether the region holds the item's words in order, or most and its answer."""
+    """Whether the region holds the item's words in order, or most and its answer. A
+    short item must stand there word for word."""
+    if len(item.words) < SHORT:
+        return _holds(region, item.words)
     if len(item.words) - len(item.distinct.difference(region)) < REWORDED * len(item.words):
         return False
     shared = common_words(item.words, region)
     if shared >= SURE * len(item.words):
         return True
-    n = len(item.answer)
-    return shared >= REWORDED * len(item.words) and n > 0 and any(
-        region[i:i + n] == item.answer for i in range(len(region) - n + 1))
+    return shared >= REWORDED * len(item.words) and _holds(region, item.answer)
+
+
+def _holds(region: list[bytes], words: list[bytes]) -> bool:
+    return len(words) > 0 and any(region[i:i + len(words)] == words for i in range(len(region) - len(words) + 1))
 
 
 class Search:
@@ -211,37 +227,47 @@ class Search:
     def __init__(self, items: list[Item], space: np.ndarray):
         self.items, self.space = items, space
         terms, first = _terms([b" ".join(i.words) for i in items])
-        places = np.add.reduceat(space[terms], first[:-1])
-        places /= np.maximum(np.linalg.norm(places, axis=1, keepdims=True), 1e-9)
         self.terms = [set(terms[a:b].tolist()) for a, b in zip(first[:-1], first[1:], strict=True)]
-        lengths = np.diff(first)
+        # The passages of each item: one, unless it is longer than the largest window.
+        cuts = _cuts(first, WINDOWS[-1])
+        self.item = np.searchsorted(first, cuts, side="right") - 1
+        self.offset = cuts - first[self.item]
+        places = np.add.reduceat(space[terms], cuts)
+        places /= np.maximum(np.linalg.norm(places, axis=1, keepdims=True), 1e-9)
+        lengths = np.diff(cuts, append=len(terms))
         nearest = np.abs(np.log(lengths[:, None] / np.array(WINDOWS))).argmin(axis=1)
-        self.by_window = [(size // STEP, np.flatnonzero(nearest == k), places[nearest == k])
+        self.by_window = [(size, np.flatnonzero(nearest == k), places[nearest == k])
                           for k, size in enumerate(WINDOWS) if (nearest == k).any()]
 
     def near(self, terms: np.ndarray, first: np.ndarray) -> list[tuple[int, int, int]]:
-        """(text, item, word at which the window begins). Of windows that follow each
-        other in one text and are near the same item, the nearest."""
+        """(text, item, word at which the item may begin). Of windows that follow each
+        other in one text and are near the same passage, the nearest."""
         if not len(terms):
             return []
-        cuts = _cuts(first, STEP)
-        sums = np.zeros((len(cuts) + 1, self.space.shape[1]))
-        np.cumsum(_sums(self.space, terms, cuts, STEP), axis=0, dtype=np.float64, out=sums[1:])
-        text = np.searchsorted(first, cuts, side="right") - 1
-        last = np.searchsorted(cuts, first[1:])[text]
         found = []
-        for blocks, items, places in self.by_window:
-            end = np.minimum(np.arange(blocks, len(cuts) + blocks), last)
-            windows = (np.take(sums, end, axis=0) - sums[:-1]).astype(np.float32)
-            windows /= np.maximum(np.sqrt(np.einsum("ij,ij->i", windows, windows)), 1e-9)[:, None]
-            likeness = places @ windows.T
-            which, at = np.divmod(np.flatnonzero(likeness >= NEAR), len(windows))
-            run = np.cumsum((np.diff(which, prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1)
-                            | (np.diff(text[at], prepend=-1) != 0))
-            best = np.lexsort((-likeness[which, at], run))
-            best = best[np.diff(run[best], prepend=0) != 0]
-            at, which = at[best], which[best]
-            found.extend(zip(text[at].tolist(), items[which].tolist(), (cuts[at] - first[text[at]]).tolist(), strict=True))
+        for step in (STEP // 2, STEP):  # short windows take smaller steps
+            sizes = [w for w in self.by_window if (w[0] < 2 * STEP) == (step < STEP)]
+            if not sizes:
+                continue
+            cuts = _cuts(first, step)
+            sums = np.zeros((len(cuts) + 1, self.space.shape[1]))
+            np.cumsum(_sums(self.space, terms, cuts, step), axis=0, dtype=np.float64, out=sums[1:])
+            text = np.searchsorted(first, cuts, side="right") - 1
+            last = np.searchsorted(cuts, first[1:])[text]
+            for start in range(0, len(cuts), WINDOWS_AT_ONCE):
+                begin = np.arange(start, min(start + WINDOWS_AT_ONCE, len(cuts)))
+                for size, passages, places in sizes:
+                    windows = (sums[np.minimum(begin + size // step, last[begin])] - sums[begin]).astype(np.float32)
+                    windows /= np.maximum(np.sqrt(np.einsum("ij,ij->i", windows, windows)), 1e-9)[:, None]
+                    likeness = places @ windows.T
+                    which, at = np.divmod(np.flatnonzero(likeness >= (NEAR if step == STEP else NEAR_SHORT)), len(windows))
+                    run = np.cumsum((np.diff(which, prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1)
+                                    | (np.diff(text[begin[at]], prepend=-1) != 0))
+                    best = np.lexsort((-likeness[which, at], run))
+                    best = best[np.diff(run[best], prepend=0) != 0]
+                    at, passage = begin[at[best]], passages[which[best]]
+                    word = cuts[at] - first[text[at]] - self.offset[passage]
+                    found.extend(zip(text[at].tolist(), self.item[passage].tolist(), word.tolist(), strict=True))
         return found
 
     def matches(self, texts: list[bytes]) -> list[list[int]]:
