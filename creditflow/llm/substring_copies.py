@@ -1,12 +1,14 @@
 """Passages repeated across documents and within one, by content-defined chunks.
 
-A hash rolls over the words of each text. Every run of min_words words is cut where
-it is least, so equal runs are cut at the same words wherever they stand. The runs in
-a row that share a cut are one chunk. Where all chunks with the same words at the cut
-are equal, they are compared as a whole; where they differ, near the ends of a passage,
-they are compared run by run. Of equal ones the first, by doc_id, row and position, is
-the original. What the others cover is a repeated passage: passages have their true
-ends, to the word.
+A gear hash rolls over the words of each text and cuts it into chunks that do not
+overlap, four words long on average. Cuts depend on the words just before them alone,
+so an insertion moves no cut but those beside it, and equal passages have equal chunks.
+Chunks are deduplicated by digest. Every run of min_words words is looked up under the
+least digest of the chunks inside it (a run without a whole chunk, under its own hash).
+Where a chunk has the same surroundings everywhere, these are compared as a whole; where
+they differ, near the ends of a passage, they are compared run by run. Of equal ones the
+first, by doc_id, row and position, is the original. What the others cover is a repeated
+passage: passages are extended to their true ends, to the word.
 
 Chunks are compared by a 64-bit hash. Blank space between words does not count. Texts
 of fewer than min_words words have no chunks. Repeated rows are documents of their own.
@@ -25,46 +27,61 @@ from creditflow.llm.filters import filter_of
 from creditflow.llm.staging import map_rows, text_bytes, written
 from creditflow.llm.textbatch import Runs, Words, chunks
 
-CUT_WORDS = 8
+GEAR_BITS = 2  # a cut follows where so many last bits of the hash are zero
 MIN_WORDS = 30
 
 
-def _slide(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """The best of each width values in a row."""
-    done = 1
-    while done < width:
-        step = min(done, width - done)
-        values, done = best(values[:-step], values[step:]), done + step
-    return values
+def gear_cuts(words: np.ndarray) -> np.ndarray:
+    """Where chunks begin. The hash is doubled and a word's value added at each step, so
+    its last bits depend on as many last words."""
+    rolled = words.copy()
+    for k in range(1, GEAR_BITS):
+        rolled[k:] += words[:-k] << np.uint64(k)
+    return np.flatnonzero(rolled & np.uint64((1 << GEAR_BITS) - 1) == 0) + 1
+
+
+def least_between(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The least of values[low:high + 1] for each pair, none of them empty."""
+    level = np.log2(high - low + 1).astype(np.int64)
+    out = np.zeros(len(low), dtype=values.dtype)
+    for k in range(int(level.max(initial=-1)) + 1):
+        some = level == k
+        out[some] = np.minimum(values[low[some]], values[high[some] - (1 << k) + 1])
+        values = np.minimum(values[:-(1 << k)], values[1 << k:])
+    return out
 
 
 class Chunks:
-    """The chunks of a list of texts: first and last + 1 of their words, the hash of
-    the words at the cut, and of all words."""
+    """What the runs of a list of texts are looked up by: for runs in a row with the same
+    chunk, the first and last + 1 of their words, the chunk's digest, and the hash of all
+    their words."""
 
     def __init__(self, texts: list[bytes], min_words: int):
         self.words = Words(texts)
-        first, size = self.words.first, min(CUT_WORDS, min_words)
-        self.runs = Runs(self.words.hashes())
-        count = len(self.words.start)
+        first, word = self.words.first, self.words.hashes()
+        self.runs = Runs(word)
         last = np.repeat(first[1:], np.diff(first))
-        begin = np.flatnonzero(np.arange(count) + min_words <= last)
-        self.start = self.end = self.key = self.body = np.zeros(0, np.int64)
-        if len(begin):
-            place = np.arange(count - size + 1)
-            ahead = self.runs.hashes(place, place + size)
-            # The upper half of the hash, then the place: of equal ones, the first.
-            order = ahead >> np.uint64(32) << np.uint64(32) | place.astype(np.uint64)
-            cut = (_slide(np.minimum, order, min_words - size + 1)[begin] & np.uint64((1 << 32) - 1)).astype(np.int64)
-            opens = np.flatnonzero(np.diff(cut, prepend=-1))
-            self.start, self.end = begin[opens], begin[np.append(opens[1:], len(begin)) - 1] + min_words
-            self.key = ahead[cut[opens]].view(np.int64)
-            self.body = self.runs.hashes(self.start, self.end).view(np.int64)
+        begin = np.flatnonzero(np.arange(len(word)) + min_words <= last)
+        cuts = gear_cuts(word)
+        digest = self.runs.hashes(cuts[:-1], cuts[1:])
+        # Chunks inside a run, with the words that their first cut depends on.
+        low = np.searchsorted(cuts, begin + GEAR_BITS)
+        high = np.searchsorted(cuts, begin + min_words, side="right") - 2
+        held = low <= high
+        # The upper half of the digest, then the place: of equal ones, the first.
+        order = digest >> np.uint64(32) << np.uint64(32) | np.arange(len(digest), dtype=np.uint64)
+        chunk = -1 - begin
+        chunk[held] = (least_between(order, low[held], high[held]) & np.uint64((1 << 32) - 1)).astype(np.int64)
+        opens = np.flatnonzero(np.append(True, chunk[1:] != chunk[:-1])) if len(begin) else begin
+        self.start, self.end = begin[opens], begin[np.append(opens[1:], len(begin)) - 1] + min_words if len(begin) else begin
+        body = self.runs.hashes(self.start, self.end)
+        self.key = np.where(held[opens], digest[np.maximum(chunk[opens], 0)] if len(digest) else body, body).view(np.int64)
+        self.body = body.view(np.int64)
 
 
 def repeated_passages(docs: DataFrame, keep: Sequence[str] = ("doc_id",), doc_id: str = "doc_id", text: str = "text",
                       min_words: int = MIN_WORDS) -> DataFrame:
-    """The columns in keep, n_chunks, copied_chunks (those that begin in a passage),
+    """The columns in keep, n_chunks and copied_chunks (of those that runs are looked up by: all, and those in a passage),
     and passages: begin and end (in UTF-8 bytes) of each passage with an earlier copy."""
     kinds = ", ".join(f"`{n}` {t}" for n, t in docs.select(*keep).dtypes)
 
