@@ -1,12 +1,15 @@
 """Which licence each file of a source tree is under.
 
-Runs of lines that use licence words are compared with template notices by the
-cosine of their TF-IDF vectors; term rarity is counted over all files. A file
-without a notice of its own gets the licence of the nearest directory above it
-that has a licence file.
-
-Files without text have no notice; a NULL path has no directory. If a directory
-has several licence files, the one first by path counts.
+Paragraphs and runs of lines that use licence words are compared with the paragraphs
+that tell licences apart (standard file headers, the permission, and the titles of full
+texts) by the cosine of their TF-IDF vectors; term rarity is counted over all files. A
+file without a notice of its own gets the licence of the nearest directory above it that
+has a licence file. If that file is of no known licence, neither is what lies below it:
+its licence is "unknown".
+
+Files without text have no notice; a NULL path has no directory. Texts may be of any
+length. If a directory has several licence files, the first recognised one by path
+counts. Columns in keep must not be called as the result's.
 """
 
 from __future__ import annotations
@@ -21,26 +24,64 @@ from pyspark.sql import functions as F
 from creditflow.llm.staging import map_rows, text_bytes, written
 from creditflow.llm.textbatch import Words, chunks, distinct
 
-# Short notices as projects write them, by SPDX identifier.
+# By SPDX identifier: how projects name the licence, the standard header of a file, and
+# the title or the permission by which the full text is known.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license",
-    "CC-BY-4.0": "Licensed under CC BY 4.0 Creative Commons Attribution 4.0 International",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "GPL-3.0-only": "This work is licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "Apache-2.0": [
+        "Licensed under the Apache License, Version 2.0",
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+        with the License. You may obtain a copy of the License at""",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"],
+    "BSD-2-Clause": [
+        """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+        the following conditions are met:"""],
+    "BSD-3-Clause": [
+        "Use of this source code is governed by a BSD-style license",
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+        """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+        products derived from this software without specific prior written permission."""],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0 Creative Commons Attribution 4.0 International"],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
+    "GPL-2.0-or-later": [
+        """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General
+        Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option)
+        any later version.""",
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"],
+    "GPL-3.0-only": ["This work is licensed under the GNU General Public License, version 3"],
+    "GPL-3.0-or-later": [
+        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
+        Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)
+        any later version.""",
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
+    "MIT": [
+        "Released under the MIT License",
+        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including without limitation
+        the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to
+        permit persons to whom the Software is furnished to do so, subject to the following conditions:"""],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+        distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+        "Mozilla Public License Version 2.0"],
 }
+# A text that has the paragraph of both is under the second.
+REFINED = {"BSD-2-Clause": "BSD-3-Clause"}
+UNKNOWN = "unknown"
 LICENCE_FILE = r"(?i)^(un)?(licen[sc]e|copying|notice)([.-].*)?$"
+NOTICE_FILE = r"(?i)^notice([.-].*)?$"  # credits, mostly: says nothing if no licence is recognised
+MARKS = (b"licen", b"copyright", b"released under", b"redistribut", b"permission", b"mozilla")
+COMMENT = b" \t\r/*#;%\"'!<>-"
 ALIKE = 0.7
 
 
 class Notices:
     """Scores lines against the templates."""
 
-    def __init__(self, templates: dict[str, str]):
-        self.names = sorted(templates)
-        texts = [self.words(templates[n].encode()) for n in self.names]
+    def __init__(self, templates: dict[str, list[str]]):
+        given = [(n, text) for n in sorted(templates) for text in [*templates[n], f"SPDX-License-Identifier: {n}"]]
+        self.names = [n for n, _ in given]
+        texts = [self.words(text.encode()) for _, text in given]
         self.terms = sorted({w for words in texts for w in words})
         self.vocabulary = np.sort(Words([b" ".join(self.terms)]).hashes())
         self.texts = texts
@@ -50,20 +91,23 @@ class Notices:
         return [w.strip(b".,;:()\"'*#/-") for w in line.lower().split()]
 
     def candidates(self, texts: list[bytes]) -> list[list[bytes]]:
-        """Each text's runs of lines with a licence word that templates share."""
-        marks = (b"licen", b"copyright", b"released under")
+        """Each text's runs of lines with a licence word, and its paragraphs with one,
+        without the marks that make a line a comment."""
         out = []
         for text in texts:
-            low, runs, last = text.lower(), [], -2
-            if any(m in low for m in marks):
-                for k, line in enumerate(low.split(b"\n")):
-                    if any(m in line for m in marks):
-                        if k == last + 1:
-                            runs[-1] += b" " + line
-                        else:
-                            runs.append(line)
-                        last = k
-            out.append(runs)
+            low, found = text.lower(), []
+            if any(m in low for m in MARKS):
+                run, paragraph = [], []
+                for line in [*low.split(b"\n"), b""]:
+                    line = line.strip(COMMENT)
+                    marked = any(m in line for m in MARKS)
+                    for part, ends in ((run, not marked), (paragraph, not line)):
+                        if not ends:
+                            part.append(line)
+                        elif part:
+                            found.append(b" ".join(part))
+                            part.clear()
+            out.append([f for f in dict.fromkeys(found) if any(m in f for m in MARKS)])
         return out
 
     def counts(self, texts: list[bytes]) -> np.ndarray:
@@ -75,27 +119,30 @@ class Notices:
         text = np.searchsorted(words.first, hit, side="right") - 1
         return np.bincount(distinct(text * len(self.vocabulary) + at[hit]) % len(self.vocabulary), minlength=len(self.vocabulary))
 
-    def best(self, run: bytes, rarity: dict[bytes, float], unseen: float) -> tuple[str | None, float]:
+    def best(self, parts: list[bytes], rarity: dict[bytes, float], unseen: float) -> tuple[str | None, float]:
+        """The licence whose template is most like one of the parts, and how much."""
         def vector(words: list[bytes]) -> dict[bytes, float]:
             out: dict[bytes, float] = {}
             for w in words:
                 out[w] = out.get(w, 0.0) + rarity.get(w, unseen)
             return out
 
-        own = vector(self.words(run))
-        size = sum(v * v for v in own.values()) ** 0.5
-        found: tuple[str | None, float] = (None, 0.0)
-        for name, words in zip(self.names, self.texts, strict=True):
-            other = vector(words)
-            dot = sum(v * other.get(w, 0.0) for w, v in own.items())
-            score = dot / max(size * sum(v * v for v in other.values()) ** 0.5, 1e-9)
-            if score > found[1]:
-                found = (name, score)
-        return found
+        others = [vector(words) for words in self.texts]
+        sizes = [sum(v * v for v in other.values()) ** 0.5 for other in others]
+        scores: dict[str, float] = {}
+        for own in map(vector, map(self.words, parts)):
+            size = sum(v * v for v in own.values()) ** 0.5
+            for name, other, length in zip(self.names, others, sizes, strict=True):
+                score = sum(v * own.get(w, 0.0) for w, v in other.items()) / max(size * length, 1e-9)
+                scores[name] = max(scores.get(name, 0.0), score)
+        name = max(scores, key=lambda n: scores[n], default=None)
+        if scores.get(REFINED.get(name), 0.0) >= ALIKE:
+            name = REFINED[name]
+        return name, scores.get(name, 0.0)
 
 
 def scanned(files: DataFrame, keep: Sequence[str] = (), path: str = "path", text: str = "text",
-            templates: dict[str, str] | None = None) -> DataFrame:
+            templates: dict[str, list[str]] | None = None) -> DataFrame:
     """The columns in keep, path, licence, score of the file's own notice, and
     origin: notice, the directory it is inherited from, or NULL."""
     notices = Notices(templates or TEMPLATES)
@@ -117,16 +164,17 @@ def scanned(files: DataFrame, keep: Sequence[str] = (), path: str = "path", text
 
     def score(batch: pa.RecordBatch):
         for start, texts in chunks(batch["body"]):
-            best = [max((notices.best(run, rarity, unseen) for run in runs), key=lambda x: x[1], default=(None, 0.0))
-                    for runs in notices.candidates(texts)]
+            best = [notices.best(parts, rarity, unseen) if parts else (None, 0.0) for parts in notices.candidates(texts)]
             yield {n: batch[n].slice(start, len(texts)) for n in batch.schema.names if n != "body"} | {
                 "__own": [name if s >= ALIKE else None for name, s in best], "score": [s for _, s in best]}
 
     own = written(map_rows(files.select(*keep, F.col(path).alias("__path"), text_bytes(text).alias("body")), score,
                            (kinds + ", " if kinds else "") + "__path string, __own string, score double"), "notices")
     folder = F.regexp_extract("__path", r"^(.*)/[^/]*$", 1)
-    named = own.where(F.regexp_extract("__path", r"([^/]*)$", 1).rlike(LICENCE_FILE) & F.col("__own").isNotNull())
-    stated = named.groupBy(folder.alias("above")).agg(F.min_by("__own", "__path").alias("given"))
+    name = F.regexp_extract("__path", r"([^/]*)$", 1)
+    named = own.where(name.rlike(LICENCE_FILE) & (F.col("__own").isNotNull() | ~name.rlike(NOTICE_FILE)))
+    stated = named.groupBy(folder.alias("above")).agg(F.coalesce(
+        F.min_by("__own", F.struct(F.col("__own").isNull(), "__path")), F.lit(UNKNOWN)).alias("given"))
     # Only distinct directories look upwards, however many files they hold.
     folders = own.select(folder.alias("folder")).distinct()
     parts = F.split("folder", "/")

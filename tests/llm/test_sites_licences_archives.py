@@ -21,6 +21,66 @@ def test_licences_come_from_notices_or_the_nearest_directory(spark):
     assert licenses.scanned(files.limit(0)).count() == 0
 
 
+# Files as projects have them.
+APACHE = """/*
+ * Copyright 2021 The Authors
+ *
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ * You may obtain a copy of the License at
+ *
+ *     http://www.apache.org/licenses/LICENSE-2.0
+ *
+ * Unless required by applicable law or agreed to in writing, software
+ * distributed under the License is distributed on an "AS IS" BASIS.
+ */
+int main() { return 0; }"""
+GPL = """# This file is part of a tool.
+#
+# It is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+
+import os"""
+MIT = """MIT License
+
+Copyright (c) 2020 Someone
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice shall be included in all copies."""
+BSD = """Copyright (c) 2019, Someone. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice.
+2. Redistributions in binary form must reproduce the above copyright notice."""
+BSD3 = BSD + """
+
+3. Neither the name of the organization nor the names of its contributors
+may be used to endorse or promote products derived from this software
+without specific prior written permission."""
+
+
+def test_standard_headers_and_texts_below_another_licence(spark):
+    cases = {"a.c": (APACHE, "Apache-2.0"), "b.py": (GPL, "GPL-3.0-or-later"), "c/LICENSE": (BSD, "BSD-2-Clause"),
+             "d/LICENSE.txt": (BSD3, "BSD-3-Clause"), "e.rs": ("// SPDX-License-Identifier: MPL-2.0\nfn main() {}", "MPL-2.0"),
+             "f/COPYING": ("GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nPreamble " + "words " * 5000, "GPL-3.0-or-later"),
+             "g/LICENSE": ("All rights reserved. Ask us before any use.", "unknown"), "g/h/i.c": ("int x;", "unknown"),
+             "j/NOTICE": ("Thanks to everyone.", "MIT"), "c/x.c": ("int y;", "BSD-2-Clause"), "LICENSE": (MIT, "MIT"), "k.c": ("int z;", "MIT")}
+    filler = [(f"top/many/{i}.txt", f"some other words {i}") for i in range(300)]
+    files = spark.createDataFrame([("top/" + path, text) for path, (text, _) in cases.items()] + filler, "path string, text string")
+    found = {r.path: r.licence for r in licenses.scanned(files).collect()}
+    assert {p: found["top/" + p] for p in cases} == {p: licence for p, (_, licence) in cases.items()}
+
+
 def test_audit_finds_exactly_the_damaged_records(spark):
     pages = spark.range(3000).selectExpr("if(id = 5, null, id) as page_id", "concat('http://h/', id) as url",
                                          "if(id = 9, null, repeat(cast(id as string), cast(id % 200 as int))) as html")
