@@ -4,7 +4,7 @@ A gear hash rolls over the words of each text and cuts it into chunks that do no
 overlap, four words long on average. Cuts depend on the words just before them alone,
 so an insertion moves no cut but those beside it, and equal passages have equal chunks.
 Chunks are deduplicated by digest. Every run of min_words words is looked up under the
-least digest of the chunks inside it (a run without a whole chunk, under its own hash).
+digest of the longest chunk inside it (a run without a whole chunk, under its own hash).
 Where a chunk has the same surroundings everywhere, these are compared as a whole; where
 they differ, near the ends of a passage, they are compared run by run. Of equal ones the
 first, by doc_id, row and position, is the original. What the others cover is a repeated
@@ -68,8 +68,9 @@ class Chunks:
         low = np.searchsorted(cuts, begin + GEAR_BITS)
         high = np.searchsorted(cuts, begin + min_words, side="right") - 2
         held = low <= high
-        # The upper half of the digest, then the place: of equal ones, the first.
-        order = digest >> np.uint64(32) << np.uint64(32) | np.arange(len(digest), dtype=np.uint64)
+        # The longest chunk, as short ones are common; of these the least digest, then the first.
+        short = np.uint64(63) - np.minimum(np.diff(cuts), 63).astype(np.uint64)
+        order = short << np.uint64(58) | digest >> np.uint64(38) << np.uint64(32) | np.arange(len(digest), dtype=np.uint64)
         chunk = -1 - begin
         chunk[held] = (least_between(order, low[held], high[held]) & np.uint64((1 << 32) - 1)).astype(np.int64)
         opens = np.flatnonzero(np.append(True, chunk[1:] != chunk[:-1])) if len(begin) else begin
