@@ -9,24 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.functions.encodings import decision_comma
+from creditflow.functions.json_codec import APPLICATION_FIELDS, with_decoded_application
 from creditflow.operators import applications as apps
 from creditflow.operators import history as hist
 from creditflow.operators import model as tree_model
 from creditflow.operators.compaction import compact_table
 from creditflow.operators.decision import custom_scorer as _custom_scorer
-from creditflow.operators.decision import tree_row_function
+from creditflow.operators.decision import decision_array, score, tree_row_function
 from creditflow.operators.messages import distinct_records, message_rejects, scored_records
 from creditflow.operators.recovery import missing_decisions, recovered
 from creditflow.plans import files as file_plans
 from creditflow.plans import stored, topic as topic_plans
 from creditflow.session import checkpoint_root, new_job_dir
 from creditflow.sinks import fs, jdbc
-from creditflow.sinks.documents import write_documents
+from creditflow.sinks.documents import letterhead, printed_signature, write_documents, write_pages
 from creditflow.sinks.files import read_batches, write_batch
 from creditflow.sources.tables import MESSAGE_TABLE, read_table, scan_parquet_dir, stream_table
-from creditflow.streaming.scoring import start
+from creditflow.streaming.scoring import parquet_sink, start
 
 TOPIC = "credit-applications"
+FILE_DECISION_SCHEMA = ("source_file string, line_no bigint, ID string, Outstanding_Debt float, Credit_Mix string, "
+                        "Num_Credit_Card int, Interest_Rate int, Decision array<string>")
 
 
 def _db(job_dir: str) -> str:
@@ -128,14 +131,13 @@ def compact_decision_log(spark: SparkSession, data_dir: str, small_files: int =
 
 def replay_application_files(spark: SparkSession, data_dir: str, job_dir: str | None = None,
                              servers: str | None = None, topic: str = TOPIC,
-                             raw_folder: str | None = None, partitions: int = 4) -> DataFrame:
+                             raw_folder: str | None = None) -> DataFrame:
     """Stream the application file lines as they arrive: publish one keyed
     JSON message per valid data line and quarantine the rest. Messages go to
-    Kafka when ``servers`` is given, else to the envelope folder
-    ``<job_dir>/topic/loan_messages.parquet``, which the scoring streams read
-    like a topic. The lines come from the line table, or from raw ``*.csv``
-    files dropped into ``raw_folder``. Returns the published rows."""
-    from creditflow.sinks.topic_folder import publish_batch
+    Kafka when ``servers`` is given, and always to ``<job_dir>/published``,
+    which ``score_replayed_files`` reads as a stream. The lines come from the
+    line table, or from raw ``*.csv`` files dropped into ``raw_folder``.
+    Returns the published rows."""
     from creditflow.sources.applications import number_lines, stream_text_lines
     job_dir = job_dir or new_job_dir(spark, "replay")
     lines = (stream_text_lines(spark, raw_folder) if raw_folder
@@ -151,8 +153,6 @@ def replay_application_files(spark: SparkSession, data_dir: str, job_dir: str |
             # A batch repeated after a failure carries the same ids, which readers drop.
             publish(published.withColumn("message_id", F.concat_ws(":", "source_file", "line_no")), servers, topic,
                     message_id="message_id")
-        else:
-            publish_batch(published, f"{job_dir}/topic/loan_messages.parquet", topic, partitions, batch_id)
         write_batch(published, f"{job_dir}/published", batch_id)
         typed.unpersist()
 
@@ -177,12 +177,12 @@ def write_contract_documents(spark: SparkSession, data_dir: str, job_dir: str |
     """Render and write one document per contract row, as an HTML page with logo and
     signature unless another renderer is passed; without images of the lender's own,
     plain ones are drawn. ``job_dir`` may be on any file system. Returns the manifest."""
-    from creditflow.sinks.documents import letterhead, page_renderer, printed_signature
     job_dir = job_dir or new_job_dir(spark, "documents")
     rows = stored.contract_rows(spark, data_dir)
     if renderer is None:
-        rows = rows.withColumn("file_name", F.regexp_replace("file_name", r"\.pdf$", ".html"))
-    manifest = write_documents(rows, job_dir, renderer or page_renderer, logo or letterhead(), signature or printed_signature())
+        manifest = write_pages(rows, job_dir, logo, signature)
+    else:
+        manifest = write_documents(rows, job_dir, renderer, logo or letterhead(), signature or printed_signature())
     manifest.write.parquet(f"{job_dir}/manifest")
     return spark.read.parquet(f"{job_dir}/manifest")
 
@@ -194,7 +194,7 @@ def reissue_contracts_from_table(spark: SparkSession, data_dir: str,
     job_dir = job_dir or new_job_dir(spark, "reissue")
     checkpoint_root(spark)
     rows = stored.reissue_contract_rows(spark, data_dir).checkpoint()
-    write_documents(rows, f"{job_dir}/documents").write.parquet(f"{job_dir}/manifest")
+    write_pages(rows, f"{job_dir}/documents").write.parquet(f"{job_dir}/manifest")
     stored.reissue_contract_rejects(spark, data_dir).write.parquet(f"{job_dir}/rejects")
     return rows
 
@@ -247,13 +247,18 @@ def score_with_trained_tree(spark: SparkSession, data_dir: str, model_dir: str |
 
 
 def score_replayed_files(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
-    """The whole pipeline without a broker: replay the application files
-    into a topic folder, then score that topic as a stream. Returns the
-    decision log of the replayed messages."""
-    from creditflow.plans.streams import stream_credit_decisions
+    """The whole pipeline without a broker: replay the application files, then
+    score the published messages as a stream. Returns the decisions with the
+    file and line that each came from."""
     job_dir = job_dir or new_job_dir(spark, "replay-and-score")
     replay_application_files(spark, data_dir, job_dir=f"{job_dir}/replay")
-    return stream_credit_decisions(spark, f"{job_dir}/replay/topic", job_dir=f"{job_dir}/score")
+    messages = (spark.readStream.schema("source_file string, line_no bigint, value string, batch_id bigint")
+                .parquet(f"{job_dir}/replay/published"))
+    decoded = with_decoded_application(messages, into="_p").select("source_file", "line_no", "_p.*")
+    decisions = score(decoded).where("leaf is not null").select(
+        "source_file", "line_no", *APPLICATION_FIELDS, decision_array().alias("Decision"))
+    start(decisions, parquet_sink(f"{job_dir}/decisions"), f"{job_dir}/checkpoint").awaitTermination()
+    return read_batches(spark, f"{job_dir}/decisions", schema=FILE_DECISION_SCHEMA)
 
 
 # --- after an outage ---------------------------------------------------------

@@ -1,2 +1,2 @@
-"""Writers: atomic per-batch file folders, SQL tables over JDBC, console,
-contract documents and the message topic."""
+"""Writers: atomic per-batch file folders, SQL tables over JDBC, console
+and contract documents."""

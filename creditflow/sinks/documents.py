@@ -19,6 +19,7 @@ from html import escape
 import pandas as pd
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creditflow.policy import DEFAULT_TEMPLATE, ContractTemplate
 
@@ -100,3 +101,10 @@ def write_documents(contracts: DataFrame, root: str,
             yield pd.DataFrame(out, columns=["ID", "file_name", "path", "bytes", "status"])
 
     return contracts.select("ID", "file_name", "contract_text").mapInPandas(render, MANIFEST_SCHEMA)
+
+
+def write_pages(contracts: DataFrame, root: str, logo: bytes | None = None, signature: bytes | None = None) -> DataFrame:
+    """``write_documents`` with HTML pages, named for what they are: ``.html`` in place
+    of ``.pdf``. Images that are not given are drawn."""
+    named = contracts.withColumn("file_name", F.regexp_replace("file_name", r"\.pdf$", ".html"))
+    return write_documents(named, root, page_renderer, logo or letterhead(), signature or printed_signature())

@@ -1,105 +1,57 @@
-"""Per-borrower tables kept current by a stream: the latest decision of each
-borrower, and the latest approval that decides each contract."""
+"""Each borrower's latest decision, and the latest approval that decides the contract,
+kept current by streaming aggregations.
+
+Spark's state store holds one row per borrower. A micro-batch hands on the borrowers
+it touched, and the sink appends those rows. Both aggregations only move forward, so
+the current table is the same aggregation over all rows handed on.
+"""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.operators.analytics import latest_per_borrower, order_key
-from creditflow.operators.contracts import contracts, latest_approval
-from creditflow.operators.decision import filter_approved
-from creditflow.sinks.console import print_every_row
-from creditflow.sinks.documents import text_renderer, write_documents
+from creditflow.operators.contracts import contract_rejects, contracts, latest_approval
+from creditflow.operators.decision import filter_approved, score
+from creditflow.operators.messages import flatten_messages
+from creditflow.policy import DEFAULT_POLICY, CreditPolicy
+from creditflow.sinks.documents import write_pages
 from creditflow.sinks.files import write_batch
-from creditflow.streaming.state import DeltaTable
-
-DECISION_STATE = ["proc_time", "partition", "offset", "credit_class", "Decision"]
-APPROVAL_STATE = ["proc_time", "partition", "offset", "credit_class", "offered_rate"]
-
-
-def merge_latest_decisions(rows: DataFrame) -> DataFrame:
-    """One row per ID: the latest decision, applications summed."""
-    return (rows.groupBy("ID")
-            .agg(F.max_by(F.struct(*DECISION_STATE), order_key()).alias("w"),
-                 F.sum("applications").alias("applications"))
-            .select("ID", *[F.col(f"w.{c}").alias(c) for c in DECISION_STATE], "applications"))
-
 
-def merge_latest_approvals(rows: DataFrame) -> DataFrame:
-    """One row per ID: the latest approval."""
-    return (rows.groupBy("ID").agg(F.max_by(F.struct(*APPROVAL_STATE), order_key()).alias("w"))
-            .select("ID", *[F.col(f"w.{c}").alias(c) for c in APPROVAL_STATE]))
+BORROWER_SCHEMA = ("ID string, proc_time timestamp, partition int, offset bigint, credit_class string, "
+                   "Decision array<string>, applications bigint")
+APPROVAL_SCHEMA = ("ID string, proc_time timestamp, partition int, offset bigint, credit_class string, "
+                   "offered_rate double")
 
 
-def borrower_table(spark: SparkSession, root: str) -> DeltaTable:
-    return DeltaTable(spark, root, merge_latest_decisions)
+def current_borrowers(updates: DataFrame) -> DataFrame:
+    """The borrower table: of the rows handed on for an ID, the one that counts most
+    applications is the last."""
+    values = [c for c in updates.columns if c != "ID"]
+    return updates.groupBy("ID").agg(F.max_by(F.struct(*values), "applications").alias("w")).select("ID", "w.*")
 
 
-def approval_table(spark: SparkSession, root: str) -> DeltaTable:
-    return DeltaTable(spark, root, merge_latest_approvals)
-
-
-class LatestPerBorrower:
-    """``foreachBatch`` sink: each batch's latest decision per borrower
-    becomes a delta of the borrower table."""
-
-    def __init__(self, table: DeltaTable):
-        self.table = table
-
-    def __call__(self, decisions: DataFrame, batch_id: int) -> None:
-        self.table.append(latest_per_borrower(decisions), batch_id)
+def approvals(envelopes: DataFrame, policy: CreditPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The latest approval of each borrower in a stream of messages. Copies of a record
+    cannot change which one is the latest, so they are not looked for."""
+    return latest_approval(filter_approved(score(flatten_messages(envelopes), policy)))
 
 
 class ContractIssuer:
-    """``foreachBatch`` sink for contracts. The batch's latest approval per
-    borrower is compared with the stored one (reading only the key buckets
-    of the batch); where it is newer, the document is rendered again or the
-    borrower recorded as a reject, and the new winners become the batch's
-    delta. The delta is written last, so a replayed batch either redoes all
-    steps (documents are replaced, rejects skipped) or none."""
+    """``foreachBatch`` sink for ``approvals``: writes the contract of each borrower
+    handed on, replacing an earlier one, and sets aside those without a line in the name
+    lookup. Every step can be repeated, so a replayed batch changes nothing."""
 
-    def __init__(self, table: DeltaTable, names: DataFrame, documents_root: str,
-                 rejects_folder: str, manifest_folder: str, renderer=text_renderer,
-                 console: bool = True):
-        self.table = table
+    def __init__(self, names: DataFrame, job_dir: str):
         self.names = names
-        self.documents_root = documents_root
-        self.rejects_folder = rejects_folder
-        self.manifest_folder = manifest_folder
-        self.renderer = renderer
-        self.console = console
-
-    def __call__(self, decisions: DataFrame, batch_id: int) -> None:
-        if self.console:
-            print_every_row(decisions, batch_id)
-        if self.table.has_delta(batch_id):
-            return
-        approved = filter_approved(decisions.select(
-            "partition", "offset", "proc_time", "ID",
-            F.get(F.col("Decision"), 0).alias("credit_class"),
-            F.get(F.col("Decision"), 1).try_cast("double").alias("offered_rate")))
-        batch = latest_approval(approved).persist(StorageLevel.MEMORY_AND_DISK)
-        # At most one entry per bucket: a bounded list for partition pruning.
-        buckets = [r[0] for r in batch.select(self.table.bucket_of(F.col("ID"))).distinct().collect()]
-        prev = self.table.read(before=batch_id, buckets=buckets)
-        if prev is None:
-            changed = batch
-        else:
-            n, p = batch.alias("n"), prev.withColumn("_stored", F.lit(True)).alias("p")
-            newer = F.col("p._stored").isNull() | (
-                F.struct("n.proc_time", "n.partition", "n.offset")
-                > F.struct("p.proc_time", "p.partition", "p.offset"))
-            changed = (n.join(p, F.col("n.ID").eqNullSafe(F.col("p.ID")), "left")
-                       .where(newer).select("n.*"))
-        changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
-        lookup = self.names.select(F.col("borrower_id").alias("ID"))
-        write_batch(changed.join(lookup, "ID", "left_anti")
-                    .select("ID", "proc_time", "partition", "offset", F.lit("no_name").alias("reason")),
-                    self.rejects_folder, batch_id)
-        manifest = write_documents(contracts(changed, self.names), self.documents_root, self.renderer)
-        write_batch(manifest, self.manifest_folder, batch_id)
-        self.table.append(changed, batch_id)
-        changed.unpersist()
-        batch.unpersist()
+        self.job_dir = job_dir
+
+    def __call__(self, latest: DataFrame, batch_id: int) -> None:
+        latest = latest.persist()
+        try:
+            write_batch(contract_rejects(latest, self.names), f"{self.job_dir}/unnamed", batch_id)
+            write_batch(write_pages(contracts(latest, self.names), f"{self.job_dir}/documents"),
+                        f"{self.job_dir}/manifest", batch_id)
+            write_batch(latest, f"{self.job_dir}/approvals", batch_id)
+        finally:
+            latest.unpersist()

@@ -197,5 +197,5 @@ def test_live_service_handles_later_records_and_restarts(spark, tmp_path):
     assert found.select("topic", "partition", "offset").distinct().count() == rejects + decisions
     joined = topic.filter_approved(spark, _dir()).join(stored.names_last_wins(spark, _dir()).withColumnRenamed("borrower_id", "ID"), "ID")
     assert counts["contract"] == joined.count() and counts["contract"] + counts["no_name"] == topic.filter_approved(spark, _dir()).count()
-    documents = sum(f.endswith(".pdf") for _, _, files in os.walk(f"{job}/documents") for f in files)
+    documents = sum(f.endswith(".html") for _, _, files in os.walk(f"{job}/documents") for f in files)
     assert documents == stored.contract_rows(spark, _dir()).count()

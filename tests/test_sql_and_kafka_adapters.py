@@ -56,14 +56,20 @@ def test_replayed_and_overlapping_batches_add_each_record_once(spark):
     assert sorted(map(tuple, read.collect())) == sorted(map(tuple, rows.collect()))
 
 
-def test_a_task_repeated_after_its_commit_adds_nothing(spark):
+def test_a_task_repeated_after_its_commit_adds_nothing(spark, monkeypatch):
     url = jdbc.embedded_url("repeatedtask")
-    row = spark.range(1).select(F.lit(0).alias("partition"), F.col("id").alias("offset"))
-    with pytest.raises(Exception, match="duplicate key"):
-        jdbc.append_new_records(row.unionAll(row), url, "records")
-    assert jdbc.scan_jdbc(spark, url, "records").count() == 0
-    jdbc.append_new_records(row, url, "records")
-    assert jdbc.scan_jdbc(spark, url, "records").count() == 1
+    rows = spark.range(50).select((F.col("id") % 2).cast("int").alias("partition"), F.col("id").alias("offset"),
+                                  F.concat(F.lit("made up "), "id").alias("note"))
+    load = jdbc.append_rows
+
+    def load_twice(df, to, table, properties=None):
+        load(df, to, table, properties)
+        load(df, to, table, properties)
+
+    monkeypatch.setattr(jdbc, "append_rows", load_twice)
+    for batch in (rows.where("offset < 30"), rows):
+        jdbc.append_new_records(batch, url, "records")
+    assert sorted(map(tuple, jdbc.scan_jdbc(spark, url, "records").collect())) == sorted(map(tuple, rows.collect()))
 
 
 def test_a_failed_connection_is_not_a_missing_table(spark):

@@ -2,9 +2,11 @@
 round-trip what they write."""
 
 import os
+import re
 import shutil
 import tempfile
 from collections import Counter
+from html import unescape
 
 import pytest
 from pyspark.sql import functions as F
@@ -125,8 +127,11 @@ def test_stream_contracts_equal_batch_and_documents(spark):
     b = stored.contract_rows(spark, d)
     assert s == Counter(rows_of(b, cols))
     one = b.where("ID is not null").first()
-    with open(os.path.join(job, "documents", one["file_name"]), encoding="utf-8") as fh:
-        assert fh.read() == one["contract_text"]
+    with open(os.path.join(job, "documents", one["file_name"].replace(".pdf", ".html")), encoding="utf-8") as fh:
+        lines = re.findall("<p>(.*?)</p>", fh.read(), re.DOTALL)
+    assert unescape("\n".join(lines)) == one["contract_text"]
+    unnamed = spark.read.parquet(f"{job}/unnamed").drop("batch_id")
+    assert Counter(rows_of(unnamed)) == Counter(rows_of(stored.contract_rejects(spark, d), unnamed.columns))
 
 
 def test_documents_job_writes_every_row(spark):
@@ -234,28 +239,52 @@ def topic_in_parts(spark):
 def test_multi_batch_borrower_table_and_contracts(spark, topic_in_parts):
     d = topic_in_parts
     cols = ["ID", "proc_time", "partition", "offset", "credit_class", "Decision", "applications"]
-    s = streams.stream_latest_per_borrower(spark, d, max_files_per_trigger=1, compact_every=2)
+    s = streams.stream_latest_per_borrower(spark, d, max_files_per_trigger=1)
     assert Counter(rows_of(s, cols)) == Counter(rows_of(topic.latest_decision_per_borrower(spark, d), cols))
     job = tempfile.mkdtemp(prefix="job-")
     ccols = ["ID", "full_name", "offered_rate", "file_name", "contract_text"]
-    c = streams.stream_contracts(spark, d, job_dir=job, max_files_per_trigger=1, compact_every=2)
-    assert Counter(rows_of(c, ccols)) == Counter(rows_of(stored.contract_rows(spark, d), ccols))
-    assert len(os.listdir(f"{job}/approvals/deltas")) >= 5
-    assert os.path.isdir(f"{job}/approvals/base")
+    c = streams.stream_contracts(spark, d, job_dir=job, max_files_per_trigger=1)
+    want = stored.contract_rows(spark, d)
+    assert Counter(rows_of(c, ccols)) == Counter(rows_of(want, ccols))
+    assert len([b for b in os.listdir(f"{job}/approvals") if b.startswith("batch_id=")]) >= 5
+    # Each document was written again whenever a later approval changed its rate.
+    for row in want.collect():
+        with open(os.path.join(job, "documents", row["file_name"].replace(".pdf", ".html")), encoding="utf-8") as page:
+            assert unescape("\n".join(re.findall("<p>(.*?)</p>", page.read(), re.DOTALL))) == row["contract_text"]
+
+
+def test_borrower_table_goes_on_after_a_restart(spark, topic_in_parts):
+    src, job = tempfile.mkdtemp(prefix="topic-"), tempfile.mkdtemp(prefix="job-")
+    os.makedirs(f"{src}/loan_messages.parquet")
+    parts = sorted(os.listdir(f"{topic_in_parts}/loan_messages.parquet"))
+    for some in (parts[3:], parts[:3], []):  # the older records arrive last; the third run has nothing new
+        for p in some:
+            shutil.copy(f"{topic_in_parts}/loan_messages.parquet/{p}", f"{src}/loan_messages.parquet/{p}")
+        table = streams.stream_latest_per_borrower(spark, src, job_dir=job)
+    assert Counter(rows_of(table)) == Counter(rows_of(topic.latest_decision_per_borrower(spark, topic_in_parts), table.columns))
+
+
+def test_a_failed_stream_stops_those_beside_it(spark):
+    from creditflow.streaming.scoring import run_together, start
+
+    def fail(batch, batch_id):
+        raise ValueError("made-up failure")
+
+    rate = spark.readStream.format("rate").load()
+    every = {"processingTime": "1 second"}
+    good, bad = (start(rate, sink, tempfile.mkdtemp(prefix="job-"), every) for sink in (lambda batch, batch_id: None, fail))
+    with pytest.raises(Exception, match="made-up failure"):
+        run_together(good, bad)
+    assert not good.isActive
 
 
 def test_replayed_files_score_like_the_files(spark):
     d = _dir("sf0.001")
     job = tempfile.mkdtemp(prefix="job-")
-    published = jobs.replay_application_files(spark, d, job_dir=job)
-    topic_dir = f"{job}/topic"
-    env = spark.read.parquet(f"{topic_dir}/loan_messages.parquet")
-    assert env.count() == published.count()
-    assert env.select("partition", "offset").distinct().count() == env.count()
-    scored = streams.stream_credit_decisions(spark, topic_dir)
-    cols = ["ID", "Credit_Mix", "Num_Credit_Card", "Interest_Rate", "Decision"]
     want = jobs.score_application_files(spark, d)
-    assert Counter(rows_of(scored, cols)) == Counter(rows_of(want, cols))
+    for _ in range(2):  # the second run resumes and finds nothing new
+        scored = jobs.score_replayed_files(spark, d, job_dir=job)
+        assert scored.columns == want.columns and Counter(rows_of(scored)) == Counter(rows_of(want))
 
 
 def test_sink_folder_compacts_and_keeps_appending(spark, topic_in_parts):
