@@ -1,39 +1,35 @@
 """Borrowers who send a refused application again, unchanged, within minutes.
 
 Only refused records matter: equal fields get equal decisions. Each is kept under its
-fields and the ten-minute span it falls into, and once more under the next span, so
-that the state of a key holds all that can come before its records and no more. A
-record that arrives late is put in its place by time; if it changes which refusal came
-last before another record, that record's alert is sent again. The last refusal before
-a record only ever moves closer, so the largest ``refused_at`` sent is the final one.
+fields and the hour it falls into, and under the next hour too if that begins within
+the ten minutes after it, so that the state of a key holds all that can come before its
+records and little more. A record that arrives late is put in its place by time; if it
+changes which refusal came last before another record, that record's alert is sent
+again. The last refusal before a record only ever moves closer, so the largest
+``refused_at`` sent is the final one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditflow.functions.json_codec import APPLICATION_FIELDS
 from creditflow.operators.decision import score
 from creditflow.operators.messages import flatten_messages
 from creditflow.policy import DEFAULT_POLICY, CreditPolicy
 
 WITHIN_SECONDS = 600
+SPAN = 3_600_000_000  # microseconds
 ALERT_SCHEMA = "topic string, partition int, offset long, proc_time timestamp, ID string, refused_at timestamp"
-_SENT = "topic string, partition int, offset long, at long, ID string, refused long"
-_STATE = ("at array<long>, topic array<string>, partition array<int>, offset array<long>, own array<boolean>, "
-          "refused array<long>")
-_COLUMNS = ["at", "topic", "partition", "offset", "own", "refused"]
 
 
 def refused_applications(envelopes: DataFrame, policy: CreditPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Refused records with an ID, and one text that is equal for equal fields."""
-    fields = F.to_json(F.struct((F.col("Outstanding_Debt") + F.lit(0.0).cast("float")).alias("debt"),
-                                "Credit_Mix", "Num_Credit_Card", "Interest_Rate"))
+    """Refused records with an ID: their fields, coordinates and time in microseconds."""
     return score(flatten_messages(envelopes), policy).where((F.col("credit_class") == "Poor") & F.col("ID").isNotNull()).select(
-        "topic", "partition", "offset", F.unix_micros("proc_time").alias("at"), "ID", fields.alias("fields"))
+        "topic", "partition", "offset", F.unix_micros("proc_time").alias("at"), *APPLICATION_FIELDS)
 
 
 def reapplication_alerts(envelopes: DataFrame, within_seconds: int = WITHIN_SECONDS) -> DataFrame:
@@ -41,25 +37,35 @@ def reapplication_alerts(envelopes: DataFrame, within_seconds: int = WITHIN_SECO
     seconds before them, and the time of the last such refusal known so far."""
     within = within_seconds * 1_000_000
 
-    def place(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        parts = [pd.DataFrame(dict(zip(_COLUMNS, map(list, state.get), strict=True)))] if state.exists else []
-        parts += [b.assign(refused=-1) for b in batches]
-        # Copies of a record count once; the one in the state knows what was sent.
-        known = pd.concat(parts)[_COLUMNS].drop_duplicates(["topic", "partition", "offset"])
-        known = known.sort_values(["at", "topic", "partition", "offset"], ignore_index=True)
-        before = known["at"].shift(fill_value=-1)
-        near = known["own"].astype(bool) & (known.index > 0) & (known["at"] - before <= within)
-        news = near & (known["refused"] != before)
-        known.loc[near, "refused"] = before[near]
-        state.update(tuple(known[c].tolist() for c in _COLUMNS))
-        yield known[news].assign(ID=key[0])[["topic", "partition", "offset", "at", "ID", "refused"]]
-
-    span = F.floor(F.col("at") / within)
-    spread = refused_applications(envelopes).withColumn("step", F.explode(F.array(F.lit(0), F.lit(1)))).select(
-        "ID", "fields", (span + F.col("step")).alias("span"), "at", "topic", "partition", "offset", (F.col("step") == 0).alias("own"))
-    sent = spread.groupBy("ID", "fields", "span").applyInPandasWithState(place, _SENT, _STATE, "update", "NoTimeout")
-    return sent.select("topic", "partition", "offset", F.timestamp_micros("at").alias("proc_time"), "ID",
-                       F.timestamp_micros("refused").alias("refused_at"))
+    def span(at: F.Column) -> F.Column:
+        return F.floor(at / SPAN)
+
+    # The time of a micro-batch is the same for all its rows, also when it is repeated.
+    now = F.current_timestamp()
+    record = F.struct("at", "topic", "partition", "offset", "seen")
+    kept = refused_applications(envelopes).withColumn("seen", now).withColumn(
+        "span", F.explode(F.sequence(span(F.col("at")), span(F.col("at") + within)))).groupBy(
+        *APPLICATION_FIELDS, "span").agg(F.sort_array(F.collect_set(record)).alias("all"))
+
+    def with_previous(records: str, pair: Callable[[F.Column, F.Column], F.Column]) -> F.Column:
+        others = F.size(records) - 1
+        return F.zip_with(F.slice(records, 2, others), F.slice(records, 1, others), pair)
+
+    def place(r: F.Column) -> F.Column:
+        return F.struct(r["at"], r["topic"], r["partition"], r["offset"])
+
+    # Copies of a record count once: the one seen first, which stands before the others.
+    again = with_previous("all", lambda r, before: F.when(place(r) != place(before), r))
+    once = F.concat(F.slice("all", 1, 1), F.filter(again, lambda r: r.isNotNull()))
+    pairs = with_previous("once", lambda r, before: F.struct(
+        r.alias("r"), before["at"].alias("refused"), before["seen"].alias("before_seen")))
+    # A pair is news if one of the two is: else its alert has been sent.
+    news = F.filter("pairs", lambda p: (span(p["r"]["at"]) == F.col("span")) & (p["r"]["at"] - p["refused"] <= within)
+                    & ((p["r"]["seen"] == F.col("now")) | (p["before_seen"] == F.col("now"))))
+    sent = kept.where(F.size("all") > 1).withColumn("once", once).select(
+        "ID", "span", pairs.alias("pairs"), now.alias("now")).select("ID", F.explode(news).alias("p"))
+    return sent.select("p.r.topic", "p.r.partition", "p.r.offset", F.timestamp_micros("p.r.at").alias("proc_time"), "ID",
+                       F.timestamp_micros("p.refused").alias("refused_at"))
 
 
 def final_alerts(sent: DataFrame) -> DataFrame:

@@ -184,6 +184,18 @@ def test_alerts_do_not_depend_on_arrival_order_or_restarts(spark, tmp_path):
         assert len(want) > 100 and {tuple(r)[:3]: (r.refused_at, r.wait_seconds) for r in found.collect()} == want
 
 
+def test_alerts_are_sent_once(spark, tmp_path):
+    """Made-up refusals of one borrower; the second run brings a copy and one more."""
+    value = json.dumps({"ID": "A", "Outstanding_Debt": 2000.5, "Credit_Mix": "Bad", "Num_Credit_Card": 1, "Interest_Rate": 30}).encode()
+    rows = [(None, value, "t", 0, k, datetime(2026, 4, 1, 0, 58) + timedelta(minutes=k), 0) for k in range(4)]
+    spark.createDataFrame([], TOPIC).write.parquet(f"{tmp_path}/portal_messages.parquet")
+    for some in (rows[:3], rows[2:]):
+        spark.createDataFrame(some, TOPIC).coalesce(1).write.mode("append").parquet(f"{tmp_path}/loan_messages.parquet")
+        streams.stream_reapplication_alerts(spark, str(tmp_path), f"{tmp_path}/job")
+    sent = spark.read.parquet(f"{tmp_path}/job/alerts")
+    assert sorted(r.offset for r in sent.collect()) == [1, 2, 3]
+
+
 def test_live_service_handles_later_records_and_restarts(spark, tmp_path):
     data, job = f"{tmp_path}/data", f"{tmp_path}/job"
     messages = spark.read.parquet(f"{_dir()}/loan_messages.parquet")
