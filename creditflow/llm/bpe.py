@@ -26,6 +26,7 @@ from creditflow.llm.staging import map_rows, text_bytes
 from creditflow.llm.textbatch import chunks
 
 MEMORY = 400_000  # distinct words a task remembers
+SHORT = 20  # characters of a piece that is not worth cutting
 
 # Number of ids, the ids and the decoded symbols, each joined with spaces.
 Coded = tuple[int, str, str]
@@ -83,7 +84,7 @@ class FragmentCoder:
             pieces = [p for p, _ in self.whole.pre_tokenizer.pre_tokenize_str(self.whole.normalizer.normalize_str(word))]
         out = []
         for piece in pieces:
-            if piece.isascii() and not self.cuts.search(piece):
+            if piece.isascii() and (len(piece) <= SHORT or not self.cuts.search(piece)):
                 out.append((piece, True))
                 continue
             start = 0
@@ -106,9 +107,14 @@ class FragmentCoder:
         if len(self.words) > MEMORY:
             self.words.clear()
             self.fragments.clear()
-        for word in words.difference(self.words):
-            text = word.decode("utf-8", "replace")
-            if self.special.search(text):
+        new = list(words.difference(self.words))
+        if not new:
+            return
+        texts = b"\n".join(new).decode("utf-8", "replace").split("\n")
+        # Special tokens are rare: one look at all words at once mostly settles it.
+        special = self.special.search("\n".join(texts))
+        for word, text in zip(new, texts, strict=True):
+            if special and self.special.search(text):
                 done = self.whole.encode(text, add_special_tokens=False)
                 self.words[word] = coded(done.ids, done.tokens)
                 continue

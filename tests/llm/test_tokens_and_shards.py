@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+import types
 
 import numpy as np
 import pytest
@@ -28,6 +29,15 @@ def test_ids_and_decoded_text_equal_the_library(spark):
         assert row.decoded == whole.decode(want, skip_special_tokens=False)
 
 
+def test_plain_words_cost_one_search_for_special_tokens():
+    pytest.importorskip("tokenizers")
+    coder, searched = bpe.FragmentCoder(jobs.vocabulary()), []
+    found = coder.special.search
+    coder.special = types.SimpleNamespace(search=lambda text: searched.append(text) or found(text))
+    coder.encode([b"some plain words", b"", b"and a few more"])
+    assert len(searched) == 1
+
+
 def test_shuffle_is_complete_even_and_repeatable(spark):
     rows = spark.range(5003).selectExpr("id % 4000 as at", "if(id % 7 = 0, null, id) as block")
     found = sharding.shuffled(rows, 24, seed=3, block_rows=100)
