@@ -21,9 +21,13 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without their repeated lines. Near copies go first, while their
-    texts are whole; the next stage finds those that differed in shared lines only."""
-    return line_copies.without_copied_lines(near_duplicates.without_copies(docs))
+    """The documents without their repeated lines, which are looked for in all documents.
+    Near copies are found first, while their texts are whole, and left out at the end: what
+    remains of them are fragments. No line that stays is given up for one of theirs. The
+    next stage finds the documents that differed in shared lines only."""
+    used: list[DataFrame] = []
+    marked = near_duplicates.marked(docs, "near_copy", used)
+    return line_copies.without_copied_lines(marked, last="near_copy", used=used).where("not near_copy").drop("near_copy")
 
 
 def copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from creditflow.llm.clusters import checked, connected, reach
 from creditflow.llm.filters import filter_of
+from creditflow.llm.staging import dropped as drop_table
 from creditflow.llm.staging import map_rows, text_bytes, written
 from creditflow.llm.textbatch import Runs, chunks, mix
 
@@ -185,10 +186,13 @@ def _alike(nodes: np.ndarray, bodies: list[bytes]) -> Iterator[tuple[int, int]]:
 
 
 def copied_lines(docs: DataFrame, keep: Sequence[str] = ("doc_id",), doc_id: str = "doc_id",
-                 text: str = "text") -> DataFrame:
+                 text: str = "text", last: str | None = None, used: Sequence[DataFrame] = ()) -> DataFrame:
     """Per document: the columns in keep, n_lines (non-blank), and the numbers
     (from 0) of lines that have an earlier copy: own in the document itself,
-    foreign in another; foreign_chars is the length of the latter, chars of all."""
+    foreign in another; foreign_chars is the length of the latter, chars of all.
+
+    Documents for which the column last is true come after all others. The tables in
+    used are dropped once the lines are stored; the text must then be among keep."""
     def number(batch: pa.RecordBatch):
         for start, texts in chunks(batch["body"]):
             lines = Lines(texts)
@@ -199,15 +203,17 @@ def copied_lines(docs: DataFrame, keep: Sequence[str] = ("doc_id",), doc_id: str
     kinds = ", ".join(f"`{n}` {t}" for n, t in docs.select(*keep).dtypes)
     numbered = written(map_rows(
         docs.select(*keep, F.col(doc_id).cast("long").alias("__doc"), F.monotonically_increasing_id().alias("__row"),
-                    text_bytes(text).alias("body")), number,
-        kinds + ", __doc long, __row long, nodes array<long>, sizes array<int>"), "lines")
+                    (F.col(last) if last else F.lit(False)).alias("__last"), text_bytes(text).alias("body")), number,
+        kinds + ", __doc long, __row long, __last boolean, nodes array<long>, sizes array<int>"), "lines")
+    for table in used:
+        drop_table(table)
     # Texts among the columns to keep are stored by now: docs need not be made again.
     bodies = (numbered if text in keep else docs).select(text_bytes(text).alias("body"))
     lines = numbered.agg(F.coalesce(F.sum(F.size("nodes")), F.lit(0))).first()[0]
-    single = numbered.select("__doc", "__row", F.arrays_zip("nodes", "sizes").alias("l")).select(
-        "__doc", "__row", F.posexplode("l").alias("line", "l")).select(
-        "__doc", "__row", "line", F.col("l.nodes").alias("node"), F.col("l.sizes").alias("size")).where("node <> 0")
-    place = F.struct(F.col("__doc").isNull().alias("none"), F.col("__doc").alias("doc"), F.col("__row").alias("row"), "line")
+    single = numbered.select("__last", "__doc", "__row", F.arrays_zip("nodes", "sizes").alias("l")).select(
+        "__last", "__doc", "__row", F.posexplode("l").alias("line", "l")).select(
+        "__last", "__doc", "__row", "line", F.col("l.nodes").alias("node"), F.col("l.sizes").alias("size")).where("node <> 0")
+    place = F.struct(F.col("__last").alias("last"), F.col("__doc").isNull().alias("none"), F.col("__doc").alias("doc"), F.col("__row").alias("row"), "line")
     classes = connected(_loose_links(bodies, lines))
     clusters = classes.select("node", F.col("root").alias("cluster")).unionByName(
         classes.select(F.col("root").alias("node"), F.col("root").alias("cluster")).distinct())
@@ -242,16 +248,19 @@ def copied_lines(docs: DataFrame, keep: Sequence[str] = ("doc_id",), doc_id: str
         F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n).alias("chars"))
 
 
-def without_copied_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def without_copied_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", last: str | None = None,
+                         used: Sequence[DataFrame] = ()) -> DataFrame:
     """The documents without repeated lines, with their own columns.
 
     A near copy of another document loses most of its lines here, so that the two are
-    no longer alike: near-duplicates are best removed before.
+    no longer alike: near-duplicates are best found before. If they are marked in the
+    column last, no other document loses a line to them. For used see copied_lines.
     """
     names = [f"c{k}" for k in range(len(docs.columns))]
     body = names[docs.columns.index(text)]
     plain = docs.toDF(*names)
-    found = copied_lines(plain, names, names[docs.columns.index(doc_id)], body).withColumn("drop", F.concat("own", "foreign"))
+    found = copied_lines(plain, names, names[docs.columns.index(doc_id)], body,
+                         names[docs.columns.index(last)] if last else None, used).withColumn("drop", F.concat("own", "foreign"))
     cut = F.array_join(F.filter(F.split(body, "\n", -1), lambda line, i: ~F.array_contains(F.col("drop"), i)), "\n")
     return found.withColumn(
         body, F.when(F.size("drop") > 0, cut).otherwise(F.col(body))).select(*names).toDF(*docs.columns)

@@ -166,10 +166,12 @@ def _similar(nodes: np.ndarray, texts: list[bytes]) -> Iterator[tuple[int, int]]
     return ((int(order[a]), int(order[b])) for a, b in reach(len(sets), matches))
 
 
-def grouped(docs: DataFrame, keep: Sequence[str], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def grouped(docs: DataFrame, keep: Sequence[str], doc_id: str = "doc_id", text: str = "text",
+            used: list[DataFrame] | None = None) -> DataFrame:
     """The columns named in keep (none may be called as those below), and per row:
     n_shingles, component_id (the least doc_id of the group) and first (whether
-    the row stands for its group: the least doc_id, and of equal ones one row)."""
+    the row stands for its group: the least doc_id, and of equal ones one row).
+    The written tables that the result is read from are added to used."""
     # The text is stored once, also if it is among the columns to keep.
     inner = text if text in keep else "__text"
     plain = docs.select(*keep, F.col(doc_id).cast("long").alias("__doc"), F.monotonically_increasing_id().alias("__row"),
@@ -192,6 +194,8 @@ def grouped(docs: DataFrame, keep: Sequence[str], doc_id: str = "doc_id", text:
     links = connected(checked(members, _similar))
     rooted = classes.select("node", "top").join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
     tops = rooted.groupBy("root").agg(F.min("top").alias("top"))
+    if used is not None:
+        used += [signed, classes, loose, wanted, links]
     labels = rooted.select("node", "root").join(tops, "root").select(F.col("node").alias("set_id"), "top")
     return signed.select(*keep, "__doc", "__row", "n_shingles", "set_id").join(labels, "set_id", "left").select(
         *keep, "n_shingles",
@@ -199,6 +203,14 @@ def grouped(docs: DataFrame, keep: Sequence[str], doc_id: str = "doc_id", text:
         F.coalesce(F.col("top.row") == F.col("__row"), F.lit(True)).alias("first"))
 
 
+def marked(docs: DataFrame, mark: str, used: list[DataFrame], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """All documents, with a column that says whether they are a near copy of one that
+    stays. The tables added to used may be dropped once the result is stored."""
+    names = [f"c{k}" for k in range(len(docs.columns))]
+    found = grouped(docs.toDF(*names), names, names[docs.columns.index(doc_id)], names[docs.columns.index(text)], used)
+    return found.select(*names, ~F.col("first")).toDF(*docs.columns, mark)
+
+
 def without_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each group, with its own columns."""
     names = [f"c{k}" for k in range(len(docs.columns))]

@@ -146,3 +146,23 @@ def test_pipeline_removes_long_shared_headers_and_near_copies(spark):
         docs = stage(spark, docs, "")
     left = {r.doc_id: r.text.split("\n") for r in docs.collect()}
     assert left == {i: (header if i == 0 else []) + body for i, body in enumerate(bodies)}
+
+
+def test_pipeline_looks_for_repeated_lines_in_near_copies_too(spark):
+    import corpus_pipeline
+
+    rng = random.Random(9)
+
+    def line():
+        return " ".join("".join(rng.choice("abdeiklmnorstu") for _ in range(6)) for _ in range(9))
+
+    body, shared, own = [line() for _ in range(12)], line(), line()
+    # One edit apart each, so that the first and the last are linked only by the near copy's line.
+    shared_in_copy, shared_in_last = "x" + shared[1:], "xy" + shared[2:]
+    only_in_copy = line()
+    texts = ["\n".join([shared, *body]), "\n".join([shared_in_copy, *body, only_in_copy]),
+             "\n".join([shared_in_last, own, only_in_copy])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in corpus_pipeline.lines(spark, docs, "").collect()}
+    # The line that stands elsewhere in a near copy only is not lost with it.
+    assert left == {0: texts[0], 2: "\n".join([own, only_in_copy])}
