borrower_class_history: read the topic once and drop the closing aggregation

Symptom: The class history shuffled about five times the size of the topic, and read and decoded every message twice.
Evidence: On 1.2 million records it wrote 252 MB of shuffle and read 2,414,264 rows; its plan had 13 exchanges, and both uses of a borrower's runs started again from the Parquet files because the join filtered only one of them.
Fix: Ask for a time bucket before the runs are used, so that both uses share one decoding and its shuffles. Each group of records is now told when the next period starts and how many records its last run still gets, so periods are complete after the join and need no further aggregation.
Effect: at 1 GB of input CPU 700 -> 452 s, shuffle 2.66 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.32 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 822 -> 352 MB; at 6 GB of input CPU 3240 -> 2092 s, shuffle 16.33 -> 7.94 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 1.96 GB, longest task 28 -> 32 s, peak JVM execution memory of a task 721 -> 604 MB; with hot keys, at 1 GB of input CPU 874 -> 561 s, shuffle 2.66 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.32 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 822 -> 352 MB.

@@ -16,31 +16,41 @@ def class_periods(decisions: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     No task sees all records of a borrower. Records are cut into (borrower, time
     bucket) groups, in which changes of class are numbered. A table with one row per
     group, as many as the log has buckets of time, tells each group how many periods
-    came before it and whether its first run goes on from there; runs with the same
-    number are then added up.
+    came before it, whether its first run goes on from there, and what comes after it:
+    when the next period starts and how many records its last run still gets.
     """
     width = bucket_seconds * 1_000_000
     d = decisions.where(F.col("ID").isNotNull()).select(
-        "ID", "proc_time", F.get("Decision", 0).alias("credit_class"), order_key().alias("k"),
-        F.floor(F.unix_micros("proc_time") / width).alias("bucket"))
-    inside = Window.partitionBy("ID", "bucket").orderBy("k")
-    changed = F.coalesce((F.lag("credit_class").over(inside) != F.col("credit_class")).cast("long"), F.lit(0))
-    runs = (d.withColumn("changed", changed).withColumn("run", F.sum("changed").over(inside))
-            .groupBy("ID", "bucket", "run").agg(F.min("proc_time").alias("valid_from"), F.max("credit_class").alias("credit_class"),
+        "ID", F.get("Decision", 0).alias("credit_class"), order_key().alias("k"),
+        F.floor(F.unix_micros("proc_time") / width).alias("bucket")).where(F.col("bucket").isNotNull())
+    # Runs are used twice below. The join needs a bucket on both sides: asked for here, it
+    # leaves both uses alike, so that records are read, decoded and shuffled once.
+    inside = Window.partitionBy("ID", "bucket")
+    changed = F.coalesce((F.lag("credit_class").over(inside.orderBy("k")) != F.col("credit_class")).cast("long"), F.lit(0))
+    runs = (d.withColumn("changed", changed).withColumn("run", F.sum("changed").over(inside.orderBy("k")))
+            .groupBy("ID", "bucket", "run").agg(F.min("k.proc_time").alias("valid_from"), F.max("credit_class").alias("credit_class"),
                                                 F.count("*").alias("applications")))
-    along = Window.partitionBy("ID").orderBy("bucket")
     groups = runs.groupBy("ID", "bucket").agg(
-        F.max("run").alias("changes"), F.min_by("credit_class", "run").alias("first"), F.max_by("credit_class", "run").alias("last"))
-    fresh = F.coalesce((F.lag("last").over(along) != F.col("first")).cast("long"), F.lit(1))
+        F.max("run").alias("changes"), F.min_by("credit_class", "run").alias("first"), F.max_by("credit_class", "run").alias("last"),
+        F.min_by("applications", "run").alias("first_applications"), F.min("valid_from").alias("start"),
+        F.min(F.when(F.col("run") > 0, F.col("valid_from"))).alias("first_change"))
+    along = Window.partitionBy("ID").orderBy("bucket")
+    fresh = F.coalesce(F.lag("last").over(along) != F.col("first"), F.lit(True))
     groups = groups.withColumn("fresh", fresh).select(
-        "ID", "bucket", "fresh", (F.sum(F.col("fresh") + F.col("changes")).over(along) - F.col("changes")).alias("number"))
-    placed = runs.join(groups, ["ID", "bucket"]).withColumn("period_no", F.col("number") + F.col("run")).withColumn(
-        "opens", (F.col("run") > 0) | (F.col("fresh") == 1))
-    # The start of a period is also the end of the one before it.
-    ends = placed.where(F.col("opens") & (F.col("period_no") > 1)).select(
-        "ID", (F.col("period_no") - 1).alias("period_no"), F.col("valid_from").alias("valid_to"))
-    return (placed.select("ID", "period_no", "credit_class", F.when(F.col("opens"), F.col("valid_from")).alias("valid_from"),
-                          F.lit(None).cast("timestamp").alias("valid_to"), "applications")
-            .unionByName(ends, allowMissingColumns=True).groupBy("ID", "period_no").agg(
-                F.max("credit_class").alias("credit_class"), F.max("valid_from").alias("valid_from"),
-                F.max("valid_to").alias("valid_to"), F.sum("applications").alias("applications")))
+        "ID", "bucket", "fresh",
+        (F.sum(F.col("fresh").cast("long") + F.col("changes")).over(along) - F.col("changes")).alias("number"),
+        F.when(F.col("fresh"), F.col("start")).otherwise(F.col("first_change")).alias("opening"),
+        # Records so far that went on with the last run of the group before theirs.
+        F.sum(F.when(F.col("fresh"), 0).otherwise(F.col("first_applications"))).over(along).alias("carried"))
+    # Read backwards, the groups after a row are those before it, and the sums need one pass.
+    back = Window.partitionBy("ID").orderBy(F.desc("bucket"))
+    opened = F.when(F.col("opening").isNotNull(), F.struct("opening", "carried"))
+    groups = (groups.withColumn("next", F.last(opened, ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, -1)))
+              .withColumn("all_carried", F.first("carried").over(back)).where(F.col("opening").isNotNull())
+              .select("ID", "bucket", "fresh", "number", F.col("next.opening").alias("next_opening"),
+                      (F.coalesce("next.carried", "all_carried") - F.col("carried")).alias("still_to_come")))
+    change = F.lead("valid_from").over(inside.orderBy("run"))
+    return (runs.withColumn("change", change).join(groups, ["ID", "bucket"]).where((F.col("run") > 0) | F.col("fresh"))
+            .select("ID", (F.col("number") + F.col("run")).alias("period_no"), "credit_class", "valid_from",
+                    F.coalesce("change", "next_opening").alias("valid_to"),
+                    (F.col("applications") + F.when(F.col("change").isNull(), F.col("still_to_come")).otherwise(0)).alias("applications")))

@@ -47,6 +47,19 @@ def test_class_periods_of_a_hot_borrower(spark):
     assert sorted(found, key=str) == sorted(want, key=str)
 
 
+def test_class_periods_with_quiet_times_and_without_ids(spark):
+    """Made-up records: runs that go on over several minutes, with changes within a minute and between two."""
+    schema = "ID string, proc_time timestamp, partition int, offset long, Decision array<string>"
+    at = [datetime(2026, 4, 1) + timedelta(seconds=s) for s in (0, 1, 70, 200, 201, 202, 400, 9000, 9001)]
+    rows = [("A", t, 0, i, [c, ""]) for i, (t, c) in enumerate(zip(at, "GGGGPGGGP"))]
+    rows += [(None, at[0], 0, 20, ["G", ""]), ("", at[1], 0, 21, ["P", ""]), ("", at[1], 1, 21, ["P", ""])]
+    found = rows_of(class_periods(spark.createDataFrame(rows, schema)), ["ID", "period_no", "credit_class", "valid_from", "valid_to", "applications"])
+    assert sorted(found, key=str) == sorted([
+        ("", 1, "P", at[1], None, 2), ("A", 1, "G", at[0], at[4], 4), ("A", 2, "P", at[4], at[5], 1),
+        ("A", 3, "G", at[5], at[8], 3), ("A", 4, "P", at[8], None, 1)], key=str)
+    assert class_periods(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_class_periods_cover_all_decisions(spark):
     found = topic.borrower_class_history(spark, _dir())
     assert found.agg(F.sum("applications")).first()[0] == topic.scored_decisions(spark, _dir()).where("ID is not null").count()
